@@ -88,14 +88,19 @@ def render_mailbox(entry: Column) -> Column:
     return F.when(addr == "", F.lit(None).cast("string")).otherwise(rendered)
 
 
+def mailbox_source(from_values: Column, sender_values: Column) -> Column:
+    """The address list the sender comes from: all From values, else all Sender values."""
+    return (F.when(F.size(from_values) > 0, F.array_join(from_values, ","))
+            .when(F.size(sender_values) > 0, F.array_join(sender_values, ",")))
+
+
 def first_mailbox(from_values: Column, sender_values: Column) -> Column:
     """The first From address (the Sender header when there is no From), rendered.
 
     NULL when neither header is present, when the list is empty, or when it is not a
-    well-formed address list.
+    well-formed address list. (The parser stages the same steps in separate projections.)
     """
-    source = (F.when(F.size(from_values) > 0, F.array_join(from_values, ","))
-              .when(F.size(sender_values) > 0, F.array_join(sender_values, ",")))
+    source = mailbox_source(from_values, sender_values)
     first = F.get(entries(source), 0)
     return F.when(is_well_formed(source), render_mailbox(first))
 

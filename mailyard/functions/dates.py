@@ -44,25 +44,37 @@ def _zone_offset() -> Column:
         (F.lit(name), F.lit(offset)) for name, offset in NAMED_ZONES.items()))
 
 
-def _group(value: Column, index: int) -> Column:
-    return F.regexp_extract(value, DATE_PATTERN, index)
+# Marks a value the date pattern matched, ahead of its groups joined by '|'.
+_MATCHED = "\u0001"
 
 
-def parse_date(value: Column) -> Column:
-    """The instant a ``Date`` header value names, or NULL."""
-    matched = value.rlike(DATE_PATTERN)
-    day = _group(value, 1).try_cast("int")
-    month = F.try_element_at(_month_number(), F.lower(_group(value, 2)))
-    year_text = _group(value, 3)
+def date_fields(value: Column) -> Column:
+    """The date pattern's groups as an array of 7 strings, or NULL when it does not match.
+
+    One regular-expression pass extracts every group, instead of one pass per group.
+    """
+    groups = _MATCHED + "|".join(f"${i}" for i in range(1, 8))
+    replaced = F.regexp_replace(value, DATE_PATTERN, groups)
+    return F.when(F.startswith(replaced, F.lit(_MATCHED)),
+                  F.split(F.substring(replaced, 2, 1 << 20), r"\|", -1))
+
+
+def instant_from_fields(fields: Column) -> Column:
+    """The instant named by :func:`date_fields`, or NULL for impossible dates and unknown zones."""
+    def group(i: int) -> Column:
+        return F.get(fields, i - 1)
+    day = group(1).try_cast("int")
+    month = F.try_element_at(_month_number(), F.lower(group(2)))
+    year_text = group(3)
     year_digits = year_text.try_cast("int")
     year = (F.when(F.length(year_text) == 2,
                    F.when(year_digits < 50, year_digits + 2000).otherwise(year_digits + 1900))
             .when(F.length(year_text) == 3, year_digits + 1900)
             .otherwise(year_digits))
-    hour = _group(value, 4).try_cast("int")
-    minute = _group(value, 5).try_cast("int")
-    second = F.coalesce(F.nullif(_group(value, 6), F.lit("")).try_cast("int"), F.lit(0))
-    zone = _group(value, 7)
+    hour = group(4).try_cast("int")
+    minute = group(5).try_cast("int")
+    second = F.coalesce(F.nullif(group(6), F.lit("")).try_cast("int"), F.lit(0))
+    zone = group(7)
     numeric = zone.rlike(r"^[+-]\d{4}$")
     zone_minutes = F.substring(zone, 4, 2).try_cast("int")
     numeric_offset = F.when(
@@ -71,4 +83,9 @@ def parse_date(value: Column) -> Column:
     offset = F.when(numeric, numeric_offset).otherwise(F.try_element_at(_zone_offset(), F.upper(zone)))
     instant = F.try_make_timestamp(year, month, day, hour, minute,
                                    second.cast("decimal(16,6)"), offset)
-    return F.when(matched & offset.isNotNull() & (second < 60), instant)
+    return F.when(fields.isNotNull() & offset.isNotNull() & (second < 60), instant)
+
+
+def parse_date(value: Column) -> Column:
+    """The instant a ``Date`` header value names, or NULL."""
+    return instant_from_fields(date_fields(value))

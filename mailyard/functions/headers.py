@@ -25,20 +25,48 @@ FOLDED_BREAK = r"\r?\n(?=[ \t])"
 EDGE_CONTROL = r"^[\x00-\x20]+|[\x00-\x20]+$"
 
 
-def split_raw(raw: Column) -> Column:
-    """``[header_text_latin1, content_latin1]``; the second element is NULL without an empty line."""
+# Bytes searched for the end of the header block before the whole message is decoded.
+# Header blocks almost always end well inside it; when one does not (a long header or
+# none at all), the whole message is searched, so the result never depends on it.
+HEADER_WINDOW = 16384
+
+
+def _split_latin1(raw: Column) -> Column:
     return F.split(F.decode(raw, "ISO-8859-1"), HEADER_END, 2)
 
 
+def split_raw(raw: Column) -> Column:
+    """``struct(header, size)``: the header block (ISO-8859-1 text) and the content size in bytes.
+
+    The content size counts the bytes after the empty line that ends the header block,
+    and is 0 when the message has no empty line. The end of the header block is looked
+    for in the first :data:`HEADER_WINDOW` bytes; a match there is the same match the
+    whole message gives (the separator has no look-ahead), so the content itself is
+    never decoded. Messages without a match in the window are split whole.
+    """
+    window = _split_latin1(F.substring(raw, 1, HEADER_WINDOW))
+    in_window = F.size(window) == 2
+    head_in_window = F.get(window, 0)
+    window_bytes = F.least(F.octet_length(raw), F.lit(HEADER_WINDOW))
+    separator = window_bytes - F.length(head_in_window) - F.length(F.get(window, 1))
+    size_in_window = F.octet_length(raw) - F.length(head_in_window) - separator
+
+    whole = _split_latin1(raw)
+    head = F.when(in_window, head_in_window).otherwise(F.get(whole, 0))
+    size = F.when(in_window, size_in_window).otherwise(
+        F.coalesce(F.length(F.get(whole, 1)), F.lit(0)))
+    return F.struct(head.alias("header"), size.cast("long").alias("size"))
+
+
 def header_block(parts: Column) -> Column:
     """The header block of :func:`split_raw` as UTF-8 text, folded lines joined."""
-    as_utf8 = F.make_valid_utf8(F.encode(F.get(parts, 0), "ISO-8859-1").cast("string"))
+    as_utf8 = F.make_valid_utf8(F.encode(parts["header"], "ISO-8859-1").cast("string"))
     return F.regexp_replace(as_utf8, FOLDED_BREAK, "")
 
 
 def content_size(parts: Column) -> Column:
     """Bytes after the empty line that ends the header block; 0 when there is none."""
-    return F.coalesce(F.length(F.get(parts, 1)).cast("long"), F.lit(0).cast("long"))
+    return parts["size"]
 
 
 def header_values(header: Column, name: str) -> Column:

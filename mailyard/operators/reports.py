@@ -24,7 +24,8 @@ def _numbered(rows: DataFrame, order: list[Column], *columns: str) -> DataFrame:
     return rows.select(position, *columns)
 
 
-def _top(counts: DataFrame, name: str, k: int) -> DataFrame:
+def rank_counts(counts: DataFrame, name: str, k: int) -> DataFrame:
+    """Top k of a (name, n) count table as (position, name, value); ties by name ascending."""
     order = [F.col("value").desc(), F.col("name").asc()]
     top = (counts.select(F.col(name).alias("name"), F.col("n").cast("long").alias("value"))
            .orderBy(*order).limit(k))
@@ -33,17 +34,17 @@ def _top(counts: DataFrame, name: str, k: int) -> DataFrame:
 
 def top_senders(messages: DataFrame, k: int = 50) -> DataFrame:
     """The k busiest senders, largest first; ties by sender text ascending."""
-    return _top(stats.count_sent(messages), "sender", k)
+    return rank_counts(stats.count_sent(messages), "sender", k)
 
 
 def top_recipients(messages: DataFrame, k: int = 50) -> DataFrame:
     """The k addresses with the most To entries."""
-    return _top(stats.count_received(messages), "recipient", k)
+    return rank_counts(stats.count_received(messages), "recipient", k)
 
 
 def top_threads(messages: DataFrame, k: int = 50) -> DataFrame:
     """The k longest threads by message count, without per-sender rows."""
-    return _top(stats.count_by_thread(messages), "thread", k)
+    return rank_counts(stats.count_by_thread(messages), "thread", k)
 
 
 def _histogram(counts: DataFrame, order_col: str, label: Column) -> DataFrame:

@@ -8,6 +8,8 @@
 
 from __future__ import annotations
 
+import uuid
+
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
@@ -77,9 +79,24 @@ def parse_messages(mails: DataFrame) -> DataFrame:
     return parse_with_diagnostics(mails).drop("to_headers")
 
 
+def spread_small_input(df: DataFrame) -> DataFrame:
+    """Round-robin a DataFrame over the cluster's cores when it arrives in fewer partitions.
+
+    Parsing costs CPU per message. A large table is read in many splits already and is
+    left alone (no shuffle); a small table stored as one Parquet row group would
+    otherwise be parsed by a single task.
+    """
+    cores = df.sparkSession.sparkContext.defaultParallelism
+    try:
+        partitions = df.rdd.getNumPartitions()
+    except Exception:
+        return df
+    return df.repartition(cores) if partitions < cores else df
+
+
 def parse_with_diagnostics(mails: DataFrame) -> DataFrame:
     """:func:`parse_messages` plus ``to_headers``, the number of To headers present."""
-    split = (mails.where(F.octet_length("raw") > 0)
+    split = (spread_small_input(mails.where(F.octet_length("raw") > 0))
              .select("id", "person", "folder", headers.split_raw(F.col("raw")).alias("_parts")))
     block = split.select(
         "id", "person", "folder",
@@ -89,21 +106,39 @@ def parse_with_diagnostics(mails: DataFrame) -> DataFrame:
     fields = block.select(
         "id", "person", "folder",
         headers.first_header(h, "message-id").alias("_message_id"),
-        headers.header_values(h, "from").alias("_from"),
-        headers.header_values(h, "sender").alias("_sender"),
+        addresses.mailbox_source(headers.header_values(h, "from"),
+                                 headers.header_values(h, "sender")).alias("_source"),
         headers.header_values(h, "to").alias("_to"),
         headers.first_header(h, "subject").alias("_subject"),
-        headers.first_header(h, "date").alias("_date"),
+        dates.date_fields(headers.first_header(h, "date")).alias("_date"),
         "size_bytes")
-    return fields.select(
+    # Each step below reads the columns of the step before, so every regular expression
+    # runs once per message even where its result is used several times.
+    lists = fields.select(
+        "id", "person", "folder", "_message_id", "_subject", "_date", "size_bytes",
+        addresses.is_well_formed(F.col("_source")).alias("_source_ok"),
+        F.get(addresses.entries(F.col("_source")), 0).alias("_first"),
+        F.size("_to").alias("to_headers"),
+        F.array_join("_to", ",").alias("_to_list"))
+    checked = lists.select(
+        "id", "person", "folder", "_message_id", "_subject", "_date", "size_bytes",
+        "_source_ok", "_first", "to_headers",
+        (addresses.is_well_formed(F.col("_to_list")) & (F.col("to_headers") > 0)).alias("_to_ok"),
+        addresses.entries(F.col("_to_list")).alias("_to_entries"))
+    parsed = checked.select(
         "id", "person", "folder",
         headers.java_trim(F.col("_message_id")).alias("message_id"),
-        addresses.first_mailbox(F.col("_from"), F.col("_sender")).alias("sender"),
-        addresses.recipient_list(F.col("_to")).alias("recipients"),
+        F.when(F.col("_source_ok"), addresses.render_mailbox(F.col("_first"))).alias("sender"),
+        F.when(F.col("_to_ok"), F.transform("_to_entries", addresses.angle_or_whole))
+        .otherwise(F.array().cast("array<string>")).alias("recipients"),
         subjects.decode_encoded_words(F.col("_subject")).alias("subject"),
-        dates.parse_date(F.col("_date")).alias("sent_at"),
+        dates.instant_from_fields(F.col("_date")).alias("sent_at"),
         "size_bytes",
-        F.size("_to").alias("to_headers"))
+        "to_headers")
+    # Counting parsed messages here also fences the parse off from the optimizer's
+    # filter pushdown: a later filter such as "sender IS NOT NULL" would otherwise be
+    # rewritten in terms of the raw bytes and run the whole parse a second time.
+    return parsed.observe(f"parse_{uuid.uuid4().hex}", F.count(F.lit(1)).alias("parsed_messages"))
 
 
 def explode_recipients(messages: DataFrame) -> DataFrame:

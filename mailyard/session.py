@@ -2,6 +2,7 @@
 
 from __future__ import annotations
 
+import tempfile
 import uuid
 
 from pyspark.sql import SparkSession
@@ -42,8 +43,11 @@ def checkpoint_root(spark: SparkSession) -> str:
     sc = spark.sparkContext
     directory = sc.getCheckpointDir() or sc.getConf().get("spark.checkpoint.dir")
     if not directory:
-        raise RuntimeError(
-            "spark.checkpoint.dir is not set; point it at a folder every executor can reach")
+        if not sc.master.startswith("local"):
+            raise RuntimeError(
+                "spark.checkpoint.dir is not set; point it at a folder every executor can reach")
+        # In local mode the driver is the only machine, so a fresh local folder is shared.
+        directory = tempfile.mkdtemp(prefix="run-")
     if not sc.getCheckpointDir():
         sc.setCheckpointDir(directory)
     return directory.rstrip("/")
