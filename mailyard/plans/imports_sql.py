@@ -1,6 +1,6 @@
 """DuckDB SQL stating what the listing-based import queries return (view ``mail_files``)."""
 
-_SEGMENTS = "list_filter(string_split(path, '/'), s -> s <> '')"
+_SEGMENTS = "list_filter(string_split(path, '/'), lambda s: s <> '')"
 
 LABEL_MAILBOXES = f"""
 SELECT path, {_SEGMENTS}[-3] AS person, {_SEGMENTS}[-2] AS folder FROM mail_files
