@@ -10,6 +10,7 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from mailyard.functions.subjects import thread_of
 from mailyard.operators import statistics as stats
 
 
@@ -25,14 +26,17 @@ def size_keys(messages: DataFrame, width_kb: int = 20) -> DataFrame:
 def thread_keys(messages: DataFrame) -> DataFrame:
     """Thread job: '<thread>' counts all of a thread's mail, '<thread>:<sender>' a sender's.
 
-    A subject holding ':' can produce a key equal to a thread-and-sender key; equal keys
-    are summed into one row, as the text output would merge them.
+    Each message with a non-empty thread emits its thread key and, when it has a sender,
+    its thread-and-sender key; one aggregation counts them. A subject holding ':' can
+    produce a key equal to another thread-and-sender key, and equal keys form one row,
+    as the text output would merge them.
     """
-    activity = stats.thread_activity(messages)
-    key = F.when(F.col("grain") == "THREAD", F.col("thread")).otherwise(
-        F.concat(F.col("thread"), F.lit(":"), F.col("sender")))
-    return (activity.select(key.alias("key"), "n")
-            .groupBy("key").agg(F.sum("n").cast("long").alias("n")))
+    thread = thread_of(F.col("subject"))
+    rows = messages.select(thread.alias("thread"), "sender").where(F.col("thread") != "")
+    keys = F.when(F.col("sender").isNull(), F.array(F.col("thread"))).otherwise(
+        F.array(F.col("thread"), F.concat(F.col("thread"), F.lit(":"), F.col("sender"))))
+    return (rows.select(F.explode(keys).alias("key"))
+            .groupBy("key").agg(F.count(F.lit(1)).alias("n")))
 
 
 def time_keys(messages: DataFrame, tz: str = "UTC") -> DataFrame:

@@ -14,7 +14,8 @@ from functools import reduce
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from mailyard.functions.calendar import MONTH_LABELS, WEEKDAY_NAMES
+from mailyard.functions.calendar import MONTH_LABELS, WEEKDAY_NAMES, calendar_parts
+from mailyard.functions.subjects import thread_of
 from mailyard.operators import statistics as stats
 
 
@@ -115,9 +116,74 @@ def chart_series(messages: DataFrame) -> dict[str, DataFrame]:
     return {chart: report(messages) for chart, (report, _) in CHARTS.items()}
 
 
-def chart_exports(messages: DataFrame) -> DataFrame:
-    """All chart series as one labelled table: (chart, position, label, value)."""
-    parts = [series.select(F.lit(chart).alias("chart"), "position",
-                           F.col(CHARTS[chart][1]).alias("label"), "value")
-             for chart, series in chart_series(messages).items()]
+def chart_counts(messages: DataFrame, tz: str = "UTC", width_kb: int = 20) -> DataFrame:
+    """Every count the charts need, from one scan and one aggregation: (grain, key, num, n).
+
+    Each message emits one (grain, key) pair per chart it counts toward, each under that
+    chart's own rule (senders and sizes need a sender, threads a non-empty thread, the
+    calendar charts a date) plus one pair per To entry. ``num`` carries the numeric value
+    of calendar and size keys for ordering.
+    """
+    cal = calendar_parts(F.col("sent_at"), tz)
+    thread = thread_of(F.col("subject"))
+    has_sender = F.col("sender").isNotNull()
+    dated = F.col("sent_at").isNotNull()
+
+    def pair(grain: str, key: Column, num: Column, condition: Column) -> Column:
+        return F.when(condition, F.struct(F.lit(grain).alias("grain"), key.cast("string").alias("key"),
+                                          num.cast("long").alias("num")))
+
+    size_kb = (F.floor(F.col("size_bytes") / F.lit(width_kb * 1024)) * F.lit(width_kb))
+    none = F.lit(None)
+    pairs = F.array(
+        pair("sender", F.col("sender"), none, has_sender),
+        pair("thread", thread, none, thread != ""),
+        pair("size", size_kb, size_kb, has_sender),
+        pair("weekday", cal["day_of_week"], cal["day_of_week"], dated),
+        pair("hour", cal["hour"], cal["hour"], dated),
+        pair("month", cal["month"], cal["year"] * 100 + cal["month"], dated),
+        pair("year", cal["year"], cal["year"], dated))
+    recipients = F.transform(
+        F.coalesce(F.col("recipients"), F.array().cast("array<string>")),
+        lambda r: F.struct(F.lit("recipient").alias("grain"), r.alias("key"),
+                           F.lit(None).cast("long").alias("num")))
+    every = F.filter(F.concat(pairs, recipients), lambda p: p.isNotNull())
+    return (messages.select(F.explode(every).alias("_p")).select("_p.*")
+            .groupBy("grain", "key", "num").agg(F.count(F.lit(1)).alias("n")))
+
+
+def chart_exports(messages: DataFrame, year: int = 2001, first: int = 1997, last: int = 2002,
+                  k: int = 50, min_kb: int = 20) -> DataFrame:
+    """All chart series as one labelled table: (chart, position, label, value).
+
+    The counts come from :func:`chart_counts` (one scan of the messages), checkpointed
+    once; the eight series are then cut from that small table.
+    """
+    counts = chart_counts(messages).checkpoint(eager=True)
+
+    def grain(name: str) -> DataFrame:
+        return counts.where(F.col("grain") == name)
+
+    def top(name: str) -> DataFrame:
+        return rank_counts(grain(name), "key", k).select("position", F.col("name").alias("label"), "value")
+
+    def histogram(name: str, label: Column, condition: Column = F.lit(True)) -> DataFrame:
+        return _histogram(grain(name).where(condition), "num", label)
+
+    weekdays = F.array(*[F.lit(n) for n in WEEKDAY_NAMES])
+    months = F.array(*[F.lit(n) for n in MONTH_LABELS])
+    series = {
+        "msg-sent": top("sender"),
+        "msg-received": top("recipient"),
+        "msg-thread-length": top("thread"),
+        "msg-by-size": histogram("size", F.col("key"), F.col("num") >= min_kb),
+        "msg-by-day-week": histogram("weekday", F.element_at(weekdays, F.col("num").cast("int"))),
+        "msg-by-hour-day": histogram("hour", F.col("key")),
+        "msg-by-month-2001": histogram(
+            "month", F.element_at(months, (F.col("num") % 100).cast("int")),
+            F.col("num").between(year * 100 + 1, year * 100 + 12)),
+        "msg-by-year": histogram("year", F.col("key"), F.col("num").between(first, last)),
+    }
+    parts = [df.select(F.lit(chart).alias("chart"), "position", "label", "value")
+             for chart, df in series.items()]
     return reduce(DataFrame.unionByName, parts)

@@ -157,17 +157,18 @@ def count_pairs(messages: DataFrame) -> DataFrame:
 def address_activity(messages: DataFrame) -> DataFrame:
     """Per bare address, messages sent and To entries received side by side.
 
-    Both sides are pre-aggregated before they meet, so the full outer join compares one
-    row per address on each side.
+    One scan and one aggregation: each message contributes a (sender, 1, 0) entry and a
+    (recipient, 0, 1) entry per To element, summed per address, so no join is needed.
     """
-    sent = _count(messages.where(F.col("sender").isNotNull())
-                  .select(bare_address(F.col("sender")).alias("address")), "address")
-    received = _count(explode_recipients(messages).select(F.col("recipient").alias("address")),
-                      "address")
-    return (sent.withColumnRenamed("n", "sent")
-            .join(received.withColumnRenamed("n", "received"), "address", "full_outer")
-            .select("address", F.coalesce("sent", F.lit(0)).cast("long").alias("sent"),
-                    F.coalesce("received", F.lit(0)).cast("long").alias("received")))
+    sent = F.filter(F.array(F.struct(
+        bare_address(F.col("sender")).alias("address"), F.lit(1).alias("sent"),
+        F.lit(0).alias("received"))), lambda e: e["address"].isNotNull())
+    received = F.transform(F.coalesce(F.col("recipients"), F.array().cast("array<string>")),
+                           lambda r: F.struct(r.alias("address"), F.lit(0).alias("sent"),
+                                              F.lit(1).alias("received")))
+    entries = messages.select(F.explode(F.concat(sent, received)).alias("_e")).select("_e.*")
+    return entries.groupBy("address").agg(F.sum("sent").cast("long").alias("sent"),
+                                          F.sum("received").cast("long").alias("received"))
 
 
 def thread_by_month(messages: DataFrame, tz: str = "UTC") -> DataFrame:

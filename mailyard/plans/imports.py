@@ -117,40 +117,61 @@ def resume_import(spark: SparkSession, base: str) -> DataFrame:
     return spark.read.parquet(target).select(*MAIL_TABLE_COLUMNS)
 
 
+def _steps_done(spark: SparkSession, progress: str) -> set[str]:
+    try:
+        return {r["step"] for r in spark.read.parquet(progress).select("step").distinct().collect()}
+    except Exception:
+        return set()
+
+
+def _record_step(spark: SparkSession, progress: str, step: str) -> None:
+    spark.createDataFrame([(step,)], "step string").write.mode("append").parquet(progress)
+
+
 def import_resumable(spark: SparkSession, listing: DataFrame, target: str,
                      buckets: int = 64, chunks: int = 8, max_chunks: int | None = None) -> int:
-    """Import a listing in chunks that survive a stop at any point; returns chunks written.
-
-    Paths are hashed into ``buckets`` output partitions, and the buckets are written
-    ``chunks`` groups at a time. Each group replaces exactly its own partitions
-    (dynamic partition overwrite), so a group cut off half-way is rewritten whole on
-    the next run and never doubles rows. After each group commits, its number is
-    appended to ``<target>/_progress``; a restart skips recorded groups. Ids hash the
-    path, so rows written before a stop keep their ids. ``max_chunks`` stops after that
-    many groups (to simulate an interruption).
+    """Import a listing so that a stop at any point can be resumed; returns steps completed.
+
+    Step ``staged``: the listing is shuffled once by path into ``buckets`` hash
+    partitions and written to ``<target>/_staged`` (one file per bucket). Steps
+    ``chunk-<c>``: each group of buckets is read back alone (partition pruning), reduced
+    to current, non-empty, labelled versions and written to its own partitions of the
+    mail table with dynamic partition overwrite, so a group cut off half-way is
+    rewritten whole and never doubles rows. Each finished step is appended to
+    ``<target>/_progress``; a restart skips finished steps, and a rerun after completion
+    changes nothing. Ids hash the path, so rows written before a stop keep their ids.
+    ``max_chunks`` stops after that many groups (to simulate an interruption).
     """
-    progress = f"{target.rstrip('/')}/_progress"
-    try:
-        done = {r["chunk"] for r in spark.read.parquet(progress).select("chunk").distinct().collect()}
-    except Exception:
-        done = set()
-    bucket = F.pmod(F.xxhash64("path"), F.lit(buckets))
-    written = 0
+    root = target.rstrip("/")
+    progress, staged = f"{root}/_progress", f"{root}/_staged"
+    done = _steps_done(spark, progress)
+    bucket = F.pmod(F.hash("path"), F.lit(buckets))
+    completed = 0
+    if "staged" not in done:
+        # repartition(n, path) places a path in partition pmod(hash(path), n), so every
+        # task writes exactly one bucket folder.
+        (listing.select("path", "modified_at", "length", "raw")
+         .repartition(buckets, "path").withColumn("bucket", bucket)
+         .write.mode("overwrite").partitionBy("bucket").parquet(staged))
+        _record_step(spark, progress, "staged")
+        completed += 1
+    published = 0
     for chunk in range(chunks):
-        if chunk in done:
+        step = f"chunk-{chunk}"
+        if step in done:
             continue
-        if max_chunks is not None and written >= max_chunks:
+        if max_chunks is not None and published >= max_chunks:
             break
         members = [b for b in range(buckets) if b % chunks == chunk]
-        part = listing.where(bucket.isin(members))
+        part = spark.read.parquet(staged).where(F.col("bucket").isin(members)).drop("bucket")
         mails = (transforms.mails_from_files(part).select(*MAIL_TABLE_COLUMNS)
-                 .withColumn("bucket", F.pmod(F.xxhash64("path"), F.lit(buckets))))
+                 .withColumn("bucket", bucket))
         (mails.write.mode("overwrite").option("partitionOverwriteMode", "dynamic")
-         .partitionBy("bucket").parquet(target))
-        (spark.createDataFrame([(chunk,)], "chunk int")
-         .write.mode("append").parquet(progress))
-        written += 1
-    return written
+         .partitionBy("bucket").parquet(root))
+        _record_step(spark, progress, step)
+        published += 1
+        completed += 1
+    return completed
 
 
 def mbox_files(spark: SparkSession, base: str) -> DataFrame:

@@ -52,7 +52,7 @@ def test_upsert_reuses_the_smallest_id_of_equal_bytes(spark):
 def test_resumable_import_after_interruption(spark, scratch):
     listing = tables.load(spark, ODD, "mail_files")
     target = os.path.join(scratch, "mail_table")
-    assert import_resumable(spark, listing, target, buckets=8, chunks=4, max_chunks=2) == 2
+    assert import_resumable(spark, listing, target, buckets=8, chunks=4, max_chunks=2) == 3
     # Simulate a chunk cut off half-way: a stray partial file inside an unfinished bucket.
     partial = mails_from_files(listing).limit(3).select("id", "path", "person", "folder", "raw")
     partial.write.mode("append").parquet(os.path.join(target, "bucket=3"))
