@@ -31,33 +31,52 @@ EDGE_CONTROL = r"^[\x00-\x20]+|[\x00-\x20]+$"
 HEADER_WINDOW = 16384
 
 
-def _split_latin1(raw: Column) -> Column:
-    return F.split(F.decode(raw, "ISO-8859-1"), HEADER_END, 2)
+def _separator(text: Column, position: Column) -> Column:
+    """Length of the empty line found at ``position``: read from the characters there, so the
+    rest of the text is never copied. A match at the very start is the empty-header case
+    (one line break)."""
+    at_start = F.length(F.regexp_extract(F.substring(text, 1, 2), r"^(\r?\n)", 1))
+    later = F.length(F.regexp_extract(F.substr(text, position, F.lit(4)), r"^(\r?\n\r?\n)", 1))
+    return F.when(position == 1, at_start).otherwise(later)
 
 
-def split_raw(raw: Column) -> Column:
-    """``struct(header, size)``: the header block (ISO-8859-1 text) and the content size in bytes.
+def header_window(raw: Column) -> Column:
+    """The first :data:`HEADER_WINDOW` bytes of a raw message as ISO-8859-1 text."""
+    return F.decode(F.substring(raw, 1, HEADER_WINDOW), "ISO-8859-1")
+
+
+def header_end(text: Column) -> Column:
+    """1-based position where the empty line ending the header block starts; 0 if none."""
+    return F.regexp_instr(text, F.lit(HEADER_END))
+
 
-    The content size counts the bytes after the empty line that ends the header block,
-    and is 0 when the message has no empty line. The end of the header block is looked
-    for in the first :data:`HEADER_WINDOW` bytes; a match there is the same match the
-    whole message gives (the separator has no look-ahead), so the content itself is
-    never decoded. Messages without a match in the window are split whole.
+def split_at(raw: Column, window: Column, position: Column) -> Column:
+    """``struct(header, size)`` from :func:`header_window` and its :func:`header_end`.
+
+    The header block is ISO-8859-1 text; the size counts the bytes after the empty line,
+    0 when there is none. A match inside the window is the same match the whole message
+    gives (the separator has no look-ahead), so the content is never decoded; only
+    messages without a match in the window are searched whole.
     """
-    window = _split_latin1(F.substring(raw, 1, HEADER_WINDOW))
-    in_window = F.size(window) == 2
-    head_in_window = F.get(window, 0)
-    window_bytes = F.least(F.octet_length(raw), F.lit(HEADER_WINDOW))
-    separator = window_bytes - F.length(head_in_window) - F.length(F.get(window, 1))
-    size_in_window = F.octet_length(raw) - F.length(head_in_window) - separator
-
-    whole = _split_latin1(raw)
-    head = F.when(in_window, head_in_window).otherwise(F.get(whole, 0))
-    size = F.when(in_window, size_in_window).otherwise(
-        F.coalesce(F.length(F.get(whole, 1)), F.lit(0)))
+    total = F.octet_length(raw)
+    whole = F.decode(raw, "ISO-8859-1")
+    whole_position = header_end(whole)
+    head = (F.when(position > 0, F.substr(window, F.lit(1), position - 1))
+            .when(whole_position > 0, F.substr(whole, F.lit(1), whole_position - 1))
+            .otherwise(whole))
+    size = (F.when(position > 0, total - (position - 1) - _separator(window, position))
+            .when(whole_position > 0,
+                  total - (whole_position - 1) - _separator(whole, whole_position))
+            .otherwise(F.lit(0)))
     return F.struct(head.alias("header"), size.cast("long").alias("size"))
 
 
+def split_raw(raw: Column) -> Column:
+    """:func:`split_at` in one expression (the parser stages the same steps as columns)."""
+    window = header_window(raw)
+    return split_at(raw, window, header_end(window))
+
+
 def header_block(parts: Column) -> Column:
     """The header block of :func:`split_raw` as UTF-8 text, folded lines joined."""
     as_utf8 = F.make_valid_utf8(F.encode(parts["header"], "ISO-8859-1").cast("string"))
@@ -79,6 +98,23 @@ def header_values(header: Column, name: str) -> Column:
     return F.regexp_extract_all(header, F.lit(pattern), 1)
 
 
+def header_lines(header: Column, names: list[str]) -> Column:
+    """Every ``Name: value`` line of the given headers, in order, from one scan of the block.
+
+    Reading all needed headers in one regular-expression pass costs one scan of the
+    header block instead of one per header; :func:`values_of` then picks one header's
+    values from this short array.
+    """
+    pattern = r"(?imd)^(?:" + "|".join(names) + r"):[^\r\n]*"
+    return F.regexp_extract_all(header, F.lit(pattern), 0)
+
+
+def values_of(lines: Column, name: str) -> Column:
+    """The values of header ``name`` (case-insensitive) among :func:`header_lines`."""
+    named = F.filter(lines, lambda line: F.lower(F.substring_index(line, ":", 1)) == name.lower())
+    return F.transform(named, lambda line: F.regexp_replace(line, r"^[^:]*:[ \t]*", ""))
+
+
 def first_header(header: Column, name: str) -> Column:
     """The first value of header ``name``, or NULL when the header is absent."""
     return F.get(header_values(header, name), 0)

@@ -67,6 +67,10 @@ def mails_from_files(files: DataFrame) -> DataFrame:
                     person.alias("person"), folder.alias("folder"), "raw"))
 
 
+# The headers the parser reads; names ignore case.
+PARSED_HEADERS = ["message-id", "from", "sender", "to", "subject", "date"]
+
+
 def parse_messages(mails: DataFrame) -> DataFrame:
     """Typed header columns from raw mail: one row per mail with a non-empty raw message.
 
@@ -96,21 +100,28 @@ def spread_small_input(df: DataFrame) -> DataFrame:
 
 def parse_with_diagnostics(mails: DataFrame) -> DataFrame:
     """:func:`parse_messages` plus ``to_headers``, the number of To headers present."""
-    split = (spread_small_input(mails.where(F.octet_length("raw") > 0))
-             .select("id", "person", "folder", headers.split_raw(F.col("raw")).alias("_parts")))
+    windows = (spread_small_input(mails.where(F.octet_length("raw") > 0))
+               .select("id", "person", "folder", "raw",
+                       headers.header_window(F.col("raw")).alias("_window")))
+    located = windows.select("id", "person", "folder", "raw", "_window",
+                             headers.header_end(F.col("_window")).alias("_end"))
+    split = located.select("id", "person", "folder", headers.split_at(
+        F.col("raw"), F.col("_window"), F.col("_end")).alias("_parts"))
     block = split.select(
         "id", "person", "folder",
         headers.header_block(F.col("_parts")).alias("_header"),
         headers.content_size(F.col("_parts")).alias("size_bytes"))
-    h = F.col("_header")
-    fields = block.select(
+    lines = block.select("id", "person", "folder", "size_bytes", headers.header_lines(
+        F.col("_header"), PARSED_HEADERS).alias("_lines"))
+    h = F.col("_lines")
+    fields = lines.select(
         "id", "person", "folder",
-        headers.first_header(h, "message-id").alias("_message_id"),
-        addresses.mailbox_source(headers.header_values(h, "from"),
-                                 headers.header_values(h, "sender")).alias("_source"),
-        headers.header_values(h, "to").alias("_to"),
-        headers.first_header(h, "subject").alias("_subject"),
-        dates.date_fields(headers.first_header(h, "date")).alias("_date"),
+        F.get(headers.values_of(h, "message-id"), 0).alias("_message_id"),
+        addresses.mailbox_source(headers.values_of(h, "from"),
+                                 headers.values_of(h, "sender")).alias("_source"),
+        headers.values_of(h, "to").alias("_to"),
+        F.get(headers.values_of(h, "subject"), 0).alias("_subject"),
+        dates.date_fields(F.get(headers.values_of(h, "date"), 0)).alias("_date"),
         "size_bytes")
     # Each step below reads the columns of the step before, so every regular expression
     # runs once per message even where its result is used several times.
