@@ -2,13 +2,13 @@
 
 Nodes are bare sender addresses (the text inside the sender's angle brackets, else the
 whole sender) and every To entry. Both algorithms iterate joins and aggregations on
-Spark, checkpointing the per-node table each round so the plan never grows; join
-sides are chosen at run time by adaptive execution from measured sizes.
+Spark, checkpointing the per-node or per-edge table each round so the plan never
+grows; join sides are chosen at run time by adaptive execution from measured sizes.
 """
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from mailyard.functions.addresses import bare_address
@@ -77,28 +77,77 @@ def pagerank(messages: DataFrame, tolerance: float = 1e-6, max_iterations: int =
     return ranks.select(F.col("node").alias("address"), "rank")
 
 
-def connected_groups(messages: DataFrame, max_iterations: int = 1000) -> DataFrame:
+def _ordered(address: Column) -> Column:
+    """Node key for the star steps: a pseudo-random rank (64-bit hash), ties broken by the address.
+
+    Ordering nodes by a hash rather than by name keeps the number of rounds small
+    whatever the addresses look like (a chain named in sorted order is the worst case
+    for name order), and the address inside keeps the key exact.
+    """
+    return F.struct(F.xxhash64(address).alias("h"), address.alias("a"))
+
+
+def _large_star(edges: DataFrame) -> DataFrame:
+    """Each node links its larger neighbours to the smallest node of its neighbourhood.
+
+    ``edges`` holds every undirected edge once as ``(hi, lo)`` with ``hi > lo``; so
+    does the result. Every edge gives exactly one edge, so the edge count never grows.
+    """
+    both = edges.select(F.col("hi").alias("u"), F.col("lo").alias("v")).unionByName(
+        edges.select(F.col("lo").alias("u"), F.col("hi").alias("v")))
+    smallest = both.groupBy("u").agg(F.least(F.col("u"), F.min("v")).alias("m"))
+    return (both.where(F.col("v") > F.col("u")).join(smallest, "u")
+            .select(F.col("v").alias("hi"), F.col("m").alias("lo")).distinct())
+
+
+def _small_star(edges: DataFrame) -> DataFrame:
+    """Each node and its smaller neighbours are linked to the smallest of them."""
+    smallest = edges.groupBy("hi").agg(F.min("lo").alias("m"))
+    moved = edges.join(smallest, "hi").select(F.col("lo").alias("hi"), F.col("m").alias("lo"))
+    own = smallest.select("hi", F.col("m").alias("lo"))
+    return moved.unionByName(own).where(F.col("hi") != F.col("lo")).distinct()
+
+
+def _is_star_forest(edges: DataFrame) -> bool:
+    """True when every component is a star around its smallest node.
+
+    That holds when no node has two smaller neighbours and no node is both a leaf and
+    a centre; both star steps then leave the edges as they are.
+    """
+    roles = edges.select(F.col("hi").alias("n"), F.lit(1).alias("up"), F.lit(0).alias("down")).unionByName(
+        edges.select(F.col("lo").alias("n"), F.lit(0).alias("up"), F.lit(1).alias("down")))
+    bad = (roles.groupBy("n").agg(F.sum("up").alias("up"), F.max("down").alias("down"))
+           .where((F.col("up") > 1) | ((F.col("up") > 0) & (F.col("down") > 0))))
+    return bad.limit(1).count() == 0
+
+
+def connected_groups(messages: DataFrame, max_rounds: int = 200) -> DataFrame:
     """(address, group, group_size): each node's connected component in the undirected graph.
 
-    ``group`` is the bytewise smallest address of the component. Labels start as the
-    nodes themselves and each round every node takes the smallest label among itself
-    and its neighbours, until no label changes.
+    ``group`` is the bytewise smallest address of the component. The edges are reduced
+    to one star per component by alternating large-star and small-star steps
+    (Kiveris et al., "Connected Components in MapReduce and Beyond", 2014), which takes
+    O(log^2 n) rounds with random node order, independent of the graph's diameter.
+    Each round is two joins and aggregations on Spark and one checkpoint; a node of
+    very high degree is one join key that adaptive execution splits. Raises
+    ``RuntimeError`` if the edges are not stars after ``max_rounds`` rounds.
     """
-    edges = graph_edges(messages).where(F.col("src") != F.col("dst")).select("src", "dst")
-    undirected = _materialize(edges.unionByName(
-        edges.select(F.col("dst").alias("src"), F.col("src").alias("dst"))).distinct())
-    labels = _materialize(graph_nodes(messages).select("node", F.col("node").alias("label")))
-    for _ in range(max_iterations):
-        offered = (labels.join(undirected, labels.node == undirected.src)
-                   .groupBy("dst").agg(F.min("label").alias("offer")))
-        updated = _materialize(
-            labels.join(offered, labels.node == offered.dst, "left").select(
-                "node", F.least("label", F.coalesce("offer", "label")).alias("label"),
-                F.col("label").alias("_previous")))
-        changed = updated.where(F.col("label") != F.col("_previous")).limit(1).count()
-        labels = updated.drop("_previous")
-        if changed == 0:
+    links = graph_edges(messages).where(F.col("src") != F.col("dst"))
+    keyed = links.select(_ordered(F.col("src")).alias("x"), _ordered(F.col("dst")).alias("y"))
+    edges = _materialize(keyed.select(F.greatest("x", "y").alias("hi"),
+                                      F.least("x", "y").alias("lo")).distinct())
+    for _ in range(max_rounds):
+        if _is_star_forest(edges):
             break
-    sizes = labels.groupBy("label").agg(F.count(F.lit(1)).alias("group_size"))
-    return labels.join(sizes, "label").select(
-        F.col("node").alias("address"), F.col("label").alias("group"), "group_size")
+        edges = _materialize(_small_star(_large_star(edges)))
+    else:
+        if not _is_star_forest(edges):
+            raise RuntimeError(f"connected groups did not converge in {max_rounds} rounds")
+    nodes = graph_nodes(messages).select(_ordered(F.col("node")).alias("node"))
+    centres = edges.select(F.col("hi").alias("node"), F.col("lo").alias("centre"))
+    labelled = nodes.join(centres, "node", "left").select(
+        "node", F.coalesce("centre", "node").alias("centre"))
+    groups = labelled.groupBy("centre").agg(F.min("node.a").alias("group"),
+                                            F.count(F.lit(1)).alias("group_size"))
+    return labelled.join(groups, "centre").select(
+        F.col("node.a").alias("address"), "group", "group_size")

@@ -75,3 +75,24 @@ def test_sender_without_recipients_is_its_own_group(spark):
     got = {r["address"]: (r["group"], r["group_size"]) for r in connected_groups(rows).collect()}
     assert got == {"lone@x.test": ("lone@x.test", 1), "a@x.test": ("a@x.test", 2),
                    "b@x.test": ("a@x.test", 2)}
+
+
+def test_long_chain_needs_few_rounds(spark):
+    # A 400-node path named in sorted order (diameter 399) and a separate triangle.
+    chain = [f"n{i:04d}@x.test" for i in range(400)]
+    rows = [(chain[i], [chain[i + 1]]) for i in range(len(chain) - 1)]
+    rows += [("t1@y.test", ["t2@y.test"]), ("t2@y.test", ["t3@y.test"]), ("t3@y.test", ["t1@y.test"])]
+    df = spark.createDataFrame(rows, "sender string, recipients array<string>")
+    got = {r["address"]: (r["group"], r["group_size"])
+           for r in connected_groups(df, max_rounds=30).collect()}
+    expected = {a: (chain[0], 400) for a in chain}
+    expected.update({t: ("t1@y.test", 3) for t in ["t1@y.test", "t2@y.test", "t3@y.test"]})
+    assert got == expected
+
+
+def test_groups_fail_loudly_when_rounds_run_out(spark):
+    chain = [f"m{i:03d}@x.test" for i in range(64)]
+    df = spark.createDataFrame([(chain[i], [chain[i + 1]]) for i in range(63)],
+                               "sender string, recipients array<string>")
+    with pytest.raises(RuntimeError):
+        connected_groups(df, max_rounds=1).collect()
