@@ -83,24 +83,9 @@ def parse_messages(mails: DataFrame) -> DataFrame:
     return parse_with_diagnostics(mails).drop("to_headers")
 
 
-def spread_small_input(df: DataFrame) -> DataFrame:
-    """Round-robin a DataFrame over the cluster's cores when it arrives in fewer partitions.
-
-    Parsing costs CPU per message. A large table is read in many splits already and is
-    left alone (no shuffle); a small table stored as one Parquet row group would
-    otherwise be parsed by a single task.
-    """
-    cores = df.sparkSession.sparkContext.defaultParallelism
-    try:
-        partitions = df.rdd.getNumPartitions()
-    except Exception:
-        return df
-    return df.repartition(cores) if partitions < cores else df
-
-
 def parse_with_diagnostics(mails: DataFrame) -> DataFrame:
     """:func:`parse_messages` plus ``to_headers``, the number of To headers present."""
-    windows = (spread_small_input(mails.where(F.octet_length("raw") > 0))
+    windows = (mails.where(F.octet_length("raw") > 0)
                .select("id", "person", "folder", "raw",
                        headers.header_window(F.col("raw")).alias("_window")))
     located = windows.select("id", "person", "folder", "raw", "_window",

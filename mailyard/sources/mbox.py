@@ -24,7 +24,10 @@ def split_mbox(mbox_files: DataFrame) -> DataFrame:
 
     ``position`` numbers messages from 1 within their file; identical messages stay
     separate rows. Labels come from the mbox path as for any mail file. Each file is
-    split inside one task (ISO-8859-1 view, so byte offsets are character offsets).
+    split inside one task (ISO-8859-1 view, so byte offsets are character offsets);
+    the messages are then hash-partitioned by (path, position), so parsing and writing
+    the messages of one very large file is spread over all tasks instead of staying in
+    the task that split it.
     """
     text = F.decode(F.col("raw"), "ISO-8859-1")
     pieces = mbox_files.select(
@@ -37,7 +40,8 @@ def split_mbox(mbox_files: DataFrame) -> DataFrame:
     person, folder = path_labels(F.col("path"))
     return messages.select(
         "path", position.cast("int").alias("position"), person.alias("person"),
-        folder.alias("folder"), F.encode(content, "ISO-8859-1").alias("raw"))
+        folder.alias("folder"), F.encode(content, "ISO-8859-1").alias("raw")
+    ).repartition("path", "position")
 
 
 def mbox_mail_rows(messages: DataFrame) -> DataFrame:
