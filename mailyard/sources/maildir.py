@@ -5,9 +5,11 @@ directories whose names start with ``_`` or ``.`` (``_sent_mail``, ``.Sent``), a
 file name holding ``:`` (Maildir's ``cur/1:2,S``) fails the read. This source lists
 and reads with the Arrow filesystem layer inside Spark tasks instead:
 
-1. the driver lists only the top level (one entry per mailbox);
-2. executors walk one mailbox each and emit ``(path, modified_at, length)``;
-3. the file list is spread over many tasks by path, and executors read the bytes.
+1. the tree is listed breadth first, one Spark job per depth: each task lists the
+   immediate entries of a share of that depth's directories, so a mailbox holding a
+   large share of all folders is listed by many tasks, not one;
+2. the file list is spread over tasks by path, sized from the listed bytes, and
+   executors read the bytes.
 
 The result has the listing schema ``(path, modified_at, length, raw)``. Read a tree
 once and keep the listing as Parquet: small files are slow to read from any store.
@@ -15,6 +17,7 @@ once and keep the listing as Parquet: small files are slow to read from any stor
 
 from __future__ import annotations
 
+import math
 from collections.abc import Iterator
 
 import pandas as pd
@@ -22,42 +25,42 @@ import pyarrow as pa
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from mailyard import schema
+from mailyard.session import checkpoint_root
 
-_LISTED = "path string, modified_at timestamp, length long"
+_ENTRIES = "path string, is_dir boolean, modified_at timestamp, length long"
+# Bytes of file content one read task aims at.
+READ_TASK_BYTES = 128 * 1024 * 1024
 
 
-def _filesystem(root: str):
+def _filesystem(uri: str):
     from pyarrow import fs
-    return fs.FileSystem.from_uri(root) if "://" in root else (fs.LocalFileSystem(), root)
+    return fs.FileSystem.from_uri(uri) if "://" in uri else (fs.LocalFileSystem(), uri)
 
 
-def _walk(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
+def _full(uri: str, path: str) -> str:
+    return uri.split("://", 1)[0] + "://" + path if "://" in uri else path
+
+
+def _list_directories(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
+    """The immediate entries of every directory in the batch, hidden names included."""
     from pyarrow import fs as pafs
     for batch in batches:
         rows = []
-        for uri, kind in zip(batch["entry"], batch["kind"]):
-            filesystem, path = (pafs.FileSystem.from_uri(uri) if "://" in uri
-                                else (pafs.LocalFileSystem(), uri))
-            if kind == "file":
-                infos = filesystem.get_file_info([path])
-            else:
-                infos = filesystem.get_file_info(pafs.FileSelector(path, recursive=True))
-            for info in infos:
+        for uri in batch["path"]:
+            filesystem, path = _filesystem(uri)
+            for info in filesystem.get_file_info(pafs.FileSelector(path, recursive=False)):
                 if info.type == pafs.FileType.File:
-                    full = uri.split("://", 1)[0] + "://" + info.path if "://" in uri else info.path
-                    rows.append((full, info.mtime, info.size))
-        yield pd.DataFrame(rows, columns=["path", "modified_at", "length"])
+                    rows.append((_full(uri, info.path), False, info.mtime, info.size))
+                elif info.type == pafs.FileType.Directory:
+                    rows.append((_full(uri, info.path), True, None, None))
+        yield pd.DataFrame(rows, columns=["path", "is_dir", "modified_at", "length"])
 
 
 def _read(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-    from pyarrow import fs as pafs
     for batch in batches:
-        paths = batch.column("path").to_pylist()
         contents = []
-        for uri in paths:
-            filesystem, path = (pafs.FileSystem.from_uri(uri) if "://" in uri
-                                else (pafs.LocalFileSystem(), uri))
+        for uri in batch.column("path").to_pylist():
+            filesystem, path = _filesystem(uri)
             with filesystem.open_input_stream(path) as stream:
                 contents.append(stream.read())
         yield pa.RecordBatch.from_arrays(
@@ -66,26 +69,42 @@ def _read(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
             names=["path", "modified_at", "length", "raw"])
 
 
+def list_tree(spark: SparkSession, root: str) -> DataFrame:
+    """``(path, modified_at, length)`` of every file under ``root`` at any depth.
+
+    The driver lists nothing: each depth of the tree is one job whose tasks list a hash
+    share of that depth's directories; each depth is checkpointed, so a lost executor
+    costs at most a re-listing of one depth. The loop runs once per depth level.
+    """
+    checkpoint_root(spark)
+    tasks = spark.sparkContext.defaultParallelism
+    frontier = spark.createDataFrame([(root.rstrip("/") or "/",)], "path string")
+    found = None
+    directories = 1
+    while directories:
+        level = (frontier.repartition(max(1, min(directories, tasks)), "path")
+                 .mapInPandas(_list_directories, _ENTRIES).checkpoint(eager=True))
+        files = level.where(~F.col("is_dir")).select("path", "modified_at", "length")
+        found = files if found is None else found.unionByName(files)
+        frontier = level.where(F.col("is_dir")).select("path")
+        directories = frontier.count()
+    return found
+
+
 def read_maildir(spark: SparkSession, root: str, read_tasks: int | None = None) -> DataFrame:
     """Every file under ``root`` at any depth, hidden and oddly named ones included.
 
     Returns ``(path, modified_at, length, raw)``, one row per file, zero-byte files
     included (they are rejected later by the import, which counts them). ``read_tasks``
-    sets how many tasks read file contents (default: the cluster's parallelism).
+    sets how many tasks read file contents; by default one per 128 MiB of listed bytes,
+    and at least the cluster's parallelism.
     """
-    filesystem, base = _filesystem(root)
-    from pyarrow import fs as pafs
-    scheme = root.split("://", 1)[0] + "://" if "://" in root else ""
-    top = filesystem.get_file_info(pafs.FileSelector(base, recursive=False))
-    entries = [(scheme + info.path, "dir" if info.type == pafs.FileType.Directory else "file")
-               for info in top if info.type in (pafs.FileType.Directory, pafs.FileType.File)]
-    if not entries:
-        return spark.createDataFrame([], schema.MAIL_FILES)
-    tasks = read_tasks or spark.sparkContext.defaultParallelism
-    mailboxes = spark.createDataFrame(entries, "entry string, kind string")
-    listed = (mailboxes.repartition(min(len(entries), tasks))
-              .mapInPandas(_walk, _LISTED))
-    return (listed.repartition(tasks, "path")
+    listed = list_tree(spark, root)
+    if read_tasks is None:
+        total = listed.agg(F.coalesce(F.sum("length"), F.lit(0))).first()[0]
+        read_tasks = max(spark.sparkContext.defaultParallelism,
+                         math.ceil(total / READ_TASK_BYTES))
+    return (listed.repartition(read_tasks, "path")
             .mapInArrow(_read, "path string, modified_at timestamp, length long, raw binary"))
 
 

@@ -153,3 +153,19 @@ def test_empty_tree_gives_empty_statistics(spark, tmp_path):
     listing = read_maildir(spark, str(tmp_path / "maildir"))
     row = summarize_import(listing).first()
     assert (row["total"], row["imported"], row["failed"]) == (0, 0, 0)
+
+
+def test_listing_matches_a_walk_of_a_deep_uneven_tree(spark, tmp_path):
+    # One large mailbox with many nested folders beside small ones; contents are made up.
+    files = {f"big/f{i}/sub{i % 3}/{j}.": f"m{i}-{j}".encode() for i in range(12) for j in range(4)}
+    files.update({"small/inbox/1.": b"x", "small/.hidden/a/b/c/2.": b"", "solo/cur/9:2,S": b"yz"})
+    root = write_tree(str(tmp_path), files)
+    expected = {}
+    for folder, _dirs, names in os.walk(root):
+        for name in names:
+            path = os.path.join(folder, name)
+            with open(path, "rb") as handle:
+                expected[path] = handle.read()
+    got = {r["path"]: (r["raw"], r["length"]) for r in read_maildir(spark, root).collect()}
+    assert {p: raw for p, (raw, _) in got.items()} == expected
+    assert all(len(raw) == length for raw, length in got.values())
