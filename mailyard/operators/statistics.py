@@ -124,6 +124,18 @@ def count_received(messages: DataFrame) -> DataFrame:
     return _count(explode_recipients(messages).select("recipient"), "recipient")
 
 
+def count_received_with_copies(copies: DataFrame) -> DataFrame:
+    """(recipient, to_n, cc_n, bcc_n, n): entries per address from :func:`copy_recipients` rows.
+
+    ``n`` sums all three kinds; ``to_n`` equals :func:`count_received` over the same mail.
+    One aggregation with partial sums before the shuffle.
+    """
+    kind = F.col("kind")
+    return copies.groupBy("recipient").agg(
+        F.count_if(kind == "to").alias("to_n"), F.count_if(kind == "cc").alias("cc_n"),
+        F.count_if(kind == "bcc").alias("bcc_n"), F.count(F.lit(1)).alias("n"))
+
+
 def _by_period(rows: DataFrame, who: str, tz: str) -> DataFrame:
     dated = _dated(rows, tz, "year", "month").select(who, "year", "month")
     counted = (dated.groupingSets([[who, "year"], [who, "year", "month"]], who, "year", "month")

@@ -137,6 +137,31 @@ def parse_with_diagnostics(mails: DataFrame) -> DataFrame:
     return parsed.observe(f"parse_{uuid.uuid4().hex}", F.count(F.lit(1)).alias("parsed_messages"))
 
 
+# Address headers that name receivers of a message.
+RECEIVER_HEADERS = ["to", "cc", "bcc"]
+
+
+def copy_recipients(mails: DataFrame) -> DataFrame:
+    """(id, kind, recipient): every To, Cc and Bcc entry of each raw mail, in header order.
+
+    ``kind`` is 'to', 'cc' or 'bcc'. Each header kind follows the To rule of
+    :func:`parse_messages`: all headers of that kind are joined, entries are reduced
+    to the bare address and repeats stay, and a list that is not well formed gives no
+    entries of that kind. Only the header block is read, in one pass for all three.
+    """
+    windows = mails.where(F.octet_length("raw") > 0).select(
+        "id", "raw", headers.header_window(F.col("raw")).alias("_window"))
+    split = windows.select("id", headers.split_at(
+        F.col("raw"), F.col("_window"), headers.header_end(F.col("_window"))).alias("_parts"))
+    lines = split.select("id", headers.header_lines(
+        headers.header_block(F.col("_parts")), RECEIVER_HEADERS).alias("_lines"))
+    kinds = F.array(*[F.struct(F.lit(kind).alias("kind"), addresses.recipient_list(
+        headers.values_of(F.col("_lines"), kind)).alias("entries")) for kind in RECEIVER_HEADERS])
+    per_kind = lines.select("id", F.explode(kinds).alias("_kind"))
+    return per_kind.select("id", F.col("_kind.kind").alias("kind"),
+                           F.explode("_kind.entries").alias("recipient"))
+
+
 def explode_recipients(messages: DataFrame) -> DataFrame:
     """One row per To entry (repeats kept); messages without recipients give no row."""
     return messages.select("id", "sender", "sent_at", F.explode("recipients").alias("recipient"))

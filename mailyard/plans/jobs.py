@@ -11,7 +11,7 @@ from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
 
-from mailyard.operators import keyed, quality, transforms
+from mailyard.operators import keyed, quality, statistics, transforms
 from mailyard.sinks import write_counts, write_table
 from mailyard.sources import tables
 
@@ -26,6 +26,12 @@ def parse_mail_table(spark: SparkSession, base: str) -> DataFrame:
     return transforms.parse_messages(read_mail_table(spark, base))
 
 
+def count_received_with_copies(spark: SparkSession, base: str) -> DataFrame:
+    """To, Cc and Bcc entries per address over the stored mail table, read from raw headers."""
+    return statistics.count_received_with_copies(
+        transforms.copy_recipients(read_mail_table(spark, base)))
+
+
 def store_messages(spark: SparkSession, mail_table: str, target: str) -> DataFrame:
     """Parse a stored mail table once and write the typed ``messages`` table to ``target``."""
     parsed = transforms.parse_messages(tables.read_mail_table(spark, mail_table))
