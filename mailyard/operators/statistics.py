@@ -15,6 +15,7 @@ from pyspark.sql import functions as F
 
 from mailyard.functions.addresses import bare_address
 from mailyard.functions.calendar import calendar_parts
+from mailyard.functions.folders import is_sent_folder
 from mailyard.operators.transforms import explode_recipients, size_bucket
 from mailyard.functions.subjects import thread_of
 
@@ -160,6 +161,42 @@ def count_by_mailbox(messages: DataFrame) -> DataFrame:
             .agg(F.count(F.lit(1)).alias("n"), F.sum("size_bytes").cast("long").alias("total_bytes")))
 
 
+def mailbox_owners(messages: DataFrame) -> DataFrame:
+    """(person, owner): the address that sent most of the mail in each mailbox's sent folders.
+
+    Addresses are bare senders in lower case; ties go to the smaller address. Mailboxes
+    without sent-folder mail have no row. Both aggregations pre-sum per task, so a
+    mailbox holding a large share of the mail never gathers its rows in one task.
+    """
+    sent = messages.where(is_sent_folder(F.col("folder")) & F.col("sender").isNotNull()).select(
+        "person", F.lower(bare_address(F.col("sender"))).alias("address"))
+    best = _count(sent, "person", "address").groupBy("person").agg(
+        F.min(F.struct((-F.col("n")).alias("rank"), F.col("address"))).alias("_best"))
+    return best.select("person", F.col("_best.address").alias("owner"))
+
+
+def folder_sender_mix(messages: DataFrame) -> DataFrame:
+    """(person, folder, owner, messages, from_owner, owner_share) per mailbox folder.
+
+    ``owner`` is the mailbox's :func:`mailbox_owners` address; ``from_owner`` counts the
+    folder's messages whose bare sender (lower case) is that owner, and ``owner_share``
+    is their share, NULL for a mailbox without an owner. A sent folder with a low share,
+    or an inbox with a high one, points at a mislabelled folder. Messages are first
+    counted per (person, folder, sender address), so the join with the owners (one row
+    per mailbox) sees pre-summed rows.
+    """
+    per_sender = _count(messages.select(
+        "person", "folder", F.lower(bare_address(F.col("sender"))).alias("address")),
+        "person", "folder", "address")
+    owned = per_sender.join(mailbox_owners(messages), "person", "left")
+    from_owner = F.sum(F.when(F.col("address") == F.col("owner"), F.col("n")).otherwise(0))
+    mix = owned.groupBy("person", "folder", "owner").agg(
+        F.sum("n").cast("long").alias("messages"), from_owner.cast("long").alias("from_owner"))
+    share = F.when(F.col("owner").isNotNull(), F.col("from_owner") / F.col("messages"))
+    return mix.select("person", "folder", "owner", "messages", "from_owner",
+                      share.cast("double").alias("owner_share"))
+
+
 def count_pairs(messages: DataFrame) -> DataFrame:
     """Who mails whom: To entries per (sender, recipient), senders with display names."""
     return _count(explode_recipients(messages.where(F.col("sender").isNotNull()))

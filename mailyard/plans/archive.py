@@ -103,6 +103,10 @@ def count_by_mailbox(spark: SparkSession, base: str) -> DataFrame:
     return statistics.count_by_mailbox(messages(spark, base))
 
 
+def folder_sender_mix(spark: SparkSession, base: str) -> DataFrame:
+    return statistics.folder_sender_mix(messages(spark, base))
+
+
 def count_pairs(spark: SparkSession, base: str) -> DataFrame:
     return statistics.count_pairs(messages(spark, base))
 

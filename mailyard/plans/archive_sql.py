@@ -271,3 +271,23 @@ DISTINCT_ROWS = """
 SELECT DISTINCT id, person, folder, message_id, sender, recipients, subject, sent_at, size_bytes
 FROM parsed_messages
 """
+
+FOLDER_SENDER_MIX = f"""
+WITH sent AS (
+    SELECT person, lower({_BARE}) AS address, count(*) AS n
+    FROM parsed_messages
+    WHERE sender IS NOT NULL
+      AND regexp_matches(regexp_replace(lower(folder), '^[_.]+', ''), '^sent([_ ]?(mail|items))?$')
+    GROUP BY 1, 2),
+owners AS (
+    SELECT person, address AS owner
+    FROM (SELECT *, row_number() OVER (PARTITION BY person ORDER BY n DESC, address) AS rk FROM sent)
+    WHERE rk = 1)
+SELECT m.person, m.folder, o.owner, CAST(count(*) AS BIGINT) AS messages,
+       CAST(count(*) FILTER (WHERE lower({_BARE}) = o.owner) AS BIGINT) AS from_owner,
+       CASE WHEN o.owner IS NULL THEN NULL
+            ELSE CAST(count(*) FILTER (WHERE lower({_BARE}) = o.owner) AS DOUBLE) / count(*) END
+           AS owner_share
+FROM parsed_messages m LEFT JOIN owners o ON m.person = o.person
+GROUP BY 1, 2, 3
+"""

@@ -29,6 +29,7 @@ CASES = {
     "thread_activity": (archive.thread_activity, archive_sql.THREAD_ACTIVITY),
     "count_by_mailbox": (archive.count_by_mailbox, archive_sql.COUNT_BY_MAILBOX),
     "count_pairs": (archive.count_pairs, archive_sql.COUNT_PAIRS),
+    "folder_sender_mix": (archive.folder_sender_mix, archive_sql.FOLDER_SENDER_MIX),
     "address_activity": (archive.address_activity, archive_sql.ADDRESS_ACTIVITY),
     "thread_by_month": (archive.thread_by_month, archive_sql.THREAD_BY_MONTH),
     "count_by_recipient_count": (archive.count_by_recipient_count,
