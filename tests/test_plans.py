@@ -5,7 +5,7 @@ from __future__ import annotations
 from pyspark.sql import functions as F
 
 from mailyard.operators.transforms import parse_messages
-from mailyard.plans import archive, jobs
+from mailyard.plans import archive, imports, jobs
 from conftest import data_path
 
 BASE = data_path("sf0.001")
@@ -53,3 +53,12 @@ def test_subject_decoding_runs_only_when_subjects_are_needed(spark):
     parsed = parse_messages(jobs.read_mail_table(spark, BASE))
     assert "ArrowEvalPython" not in physical(parsed.groupBy("sender").count())
     assert "ArrowEvalPython" in physical(parsed.groupBy("subject").count())
+
+
+def test_mbox_messages_are_spread_once_before_parsing(spark):
+    plan = physical(imports.mbox_sent_counts(spark, BASE))
+    exchanges = [line for line in plan.splitlines() if "Exchange" in line]
+    # One spread of the split messages, one shuffle for the count; nothing added by the parse.
+    assert len(exchanges) == 2
+    assert any("hashpartitioning(path" in line and "position" in line for line in exchanges)
+    assert "RoundRobinPartitioning" not in plan
