@@ -161,18 +161,29 @@ def count_by_mailbox(messages: DataFrame) -> DataFrame:
             .agg(F.count(F.lit(1)).alias("n"), F.sum("size_bytes").cast("long").alias("total_bytes")))
 
 
+def _per_sender(messages: DataFrame) -> DataFrame:
+    """(person, folder, address, n): messages per folder and lower-case bare sender."""
+    return _count(messages.select(
+        "person", "folder", F.lower(bare_address(F.col("sender"))).alias("address")),
+        "person", "folder", "address")
+
+
+def _owners(per_sender: DataFrame) -> DataFrame:
+    sent = per_sender.where(is_sent_folder(F.col("folder")) & F.col("address").isNotNull())
+    totals = sent.groupBy("person", "address").agg(F.sum("n").alias("n"))
+    best = totals.groupBy("person").agg(
+        F.min(F.struct((-F.col("n")).alias("rank"), F.col("address"))).alias("_best"))
+    return best.select("person", F.col("_best.address").alias("owner"))
+
+
 def mailbox_owners(messages: DataFrame) -> DataFrame:
     """(person, owner): the address that sent most of the mail in each mailbox's sent folders.
 
     Addresses are bare senders in lower case; ties go to the smaller address. Mailboxes
-    without sent-folder mail have no row. Both aggregations pre-sum per task, so a
+    without sent-folder mail have no row. Every aggregation pre-sums per task, so a
     mailbox holding a large share of the mail never gathers its rows in one task.
     """
-    sent = messages.where(is_sent_folder(F.col("folder")) & F.col("sender").isNotNull()).select(
-        "person", F.lower(bare_address(F.col("sender"))).alias("address"))
-    best = _count(sent, "person", "address").groupBy("person").agg(
-        F.min(F.struct((-F.col("n")).alias("rank"), F.col("address"))).alias("_best"))
-    return best.select("person", F.col("_best.address").alias("owner"))
+    return _owners(_per_sender(messages))
 
 
 def folder_sender_mix(messages: DataFrame) -> DataFrame:
@@ -181,14 +192,14 @@ def folder_sender_mix(messages: DataFrame) -> DataFrame:
     ``owner`` is the mailbox's :func:`mailbox_owners` address; ``from_owner`` counts the
     folder's messages whose bare sender (lower case) is that owner, and ``owner_share``
     is their share, NULL for a mailbox without an owner. A sent folder with a low share,
-    or an inbox with a high one, points at a mislabelled folder. Messages are first
-    counted per (person, folder, sender address), so the join with the owners (one row
-    per mailbox) sees pre-summed rows.
+    or an inbox with a high one, points at a mislabelled folder. Messages are counted
+    per (person, folder, sender address) and the owners come from the same counts
+    restricted to sent folders (the optimizer pushes that restriction into its scan,
+    so that branch reads and shuffles only sent-folder rows); the join with the
+    owners, one row per mailbox, sees pre-summed rows.
     """
-    per_sender = _count(messages.select(
-        "person", "folder", F.lower(bare_address(F.col("sender"))).alias("address")),
-        "person", "folder", "address")
-    owned = per_sender.join(mailbox_owners(messages), "person", "left")
+    per_sender = _per_sender(messages)
+    owned = per_sender.join(_owners(per_sender), "person", "left")
     from_owner = F.sum(F.when(F.col("address") == F.col("owner"), F.col("n")).otherwise(0))
     mix = owned.groupBy("person", "folder", "owner").agg(
         F.sum("n").cast("long").alias("messages"), from_owner.cast("long").alias("from_owner"))
