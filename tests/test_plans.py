@@ -4,8 +4,10 @@ from __future__ import annotations
 
 from pyspark.sql import functions as F
 
+from mailyard import schema
 from mailyard.operators.transforms import parse_messages
 from mailyard.plans import archive, imports, jobs
+from mailyard.sources import tables
 from conftest import data_path
 
 BASE = data_path("sf0.001")
@@ -62,3 +64,13 @@ def test_mbox_messages_are_spread_once_before_parsing(spark):
     assert len(exchanges) == 2
     assert any("hashpartitioning(path" in line and "position" in line for line in exchanges)
     assert "RoundRobinPartitioning" not in plan
+
+
+def test_small_tables_are_spread_at_the_scan_and_large_ones_are_not(spark, scratch):
+    cores = spark.sparkContext.defaultParallelism
+    rows = spark.createDataFrame([(f"m{i}", "ann", "inbox", None, b"x", None) for i in range(64)],
+                                 schema.MAIL_ROWS)
+    rows.coalesce(1).write.parquet(f"{scratch}/one")
+    rows.repartition(cores * 2).write.parquet(f"{scratch}/many")
+    assert "RoundRobinPartitioning" in physical(tables.read_mail_table(spark, f"{scratch}/one"))
+    assert "Exchange" not in physical(tables.read_mail_table(spark, f"{scratch}/many"))
