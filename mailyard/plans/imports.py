@@ -15,7 +15,7 @@ from pyspark.sql import functions as F
 from mailyard.operators import transforms
 from mailyard.session import scratch_path
 from mailyard.sources import tables
-from mailyard.sources.mbox import mbox_mail_rows, split_mbox
+from mailyard.sources.mbox import MBOX_CHUNK_BYTES, mbox_mail_rows, read_mbox, split_mbox
 
 MAIL_TABLE_COLUMNS = ["id", "path", "person", "folder", "raw"]
 
@@ -188,6 +188,16 @@ def import_mbox_table(spark: SparkSession, mbox: DataFrame, target: str) -> None
     tables.write_mail_table(mbox_mail_rows(split_mbox(mbox)), target)
 
 
+def import_mbox_tree(spark: SparkSession, root: str, target: str,
+                     chunk_bytes: int = MBOX_CHUNK_BYTES) -> None:
+    """Write every message of the mbox files under ``root`` as mail table rows.
+
+    Files are read from disk in byte ranges (:func:`read_mbox`), so an archive of any
+    size is split by many tasks; the rows equal those of :func:`import_mbox_table`.
+    """
+    tables.write_mail_table(mbox_mail_rows(read_mbox(spark, root, chunk_bytes)), target)
+
+
 def mbox_sent_counts(spark: SparkSession, base: str) -> DataFrame:
     """Messages per sender straight from mbox archives: split, parse and count in one job."""
     from mailyard.operators.statistics import count_sent
