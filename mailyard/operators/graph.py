@@ -37,6 +37,22 @@ def _materialize(df: DataFrame) -> DataFrame:
     return df.checkpoint(eager=True)
 
 
+def _numbered_graph(messages: DataFrame) -> tuple[DataFrame, DataFrame]:
+    """((node, nid), (s, d, w)): every node with a unique long id, and the edges by id.
+
+    The iterations then shuffle and join 8-byte ids instead of address texts. Ids come
+    from ``monotonically_increasing_id`` and are fixed by a checkpoint before use;
+    addresses are joined back once, at the end.
+    """
+    ids = _materialize(graph_nodes(messages).select(
+        "node", F.monotonically_increasing_id().alias("nid")))
+    edges = (graph_edges(messages)
+             .join(ids.select(F.col("node").alias("src"), F.col("nid").alias("s")), "src")
+             .join(ids.select(F.col("node").alias("dst"), F.col("nid").alias("d")), "dst")
+             .select("s", "d", "w"))
+    return ids, edges
+
+
 def pagerank(messages: DataFrame, tolerance: float = 1e-6, max_iterations: int = 200) -> DataFrame:
     """(address, rank): PageRank with damping 0.85 over To entries, ranks summing to 1.
 
@@ -45,27 +61,26 @@ def pagerank(messages: DataFrame, tolerance: float = 1e-6, max_iterations: int =
     ``tolerance`` relative to itself (the remaining error is then below about six times
     that) or ``max_iterations`` is reached.
     """
-    nodes = graph_nodes(messages)
-    edges = graph_edges(messages)
-    out_weight = edges.groupBy("src").agg(F.sum("w").alias("out_w"))
-    has_out = out_weight.select(F.col("src").alias("node"), F.lit(False).alias("_no_out"))
-    flagged = _materialize(nodes.join(has_out, "node", "left").select(
-        "node", F.coalesce("_no_out", F.lit(True)).alias("dangling")))
+    ids, edges = _numbered_graph(messages)
+    out_weight = edges.groupBy("s").agg(F.sum("w").alias("out_w"))
+    has_out = out_weight.select(F.col("s").alias("nid"), F.lit(False).alias("_no_out"))
+    flagged = _materialize(ids.select("nid").join(has_out, "nid", "left").select(
+        "nid", F.coalesce("_no_out", F.lit(True)).alias("dangling")))
     n = flagged.count()
     if n == 0:
-        return flagged.select(F.col("node").alias("address"), F.lit(0.0).alias("rank"))
-    links = _materialize(edges.join(out_weight, "src").select(
-        "src", "dst", (F.col("w") / F.col("out_w")).alias("share")))
-    ranks = flagged.select("node", "dangling", F.lit(1.0 / n).alias("rank"))
+        return ids.select(F.col("node").alias("address"), F.lit(0.0).alias("rank"))
+    links = _materialize(edges.join(out_weight, "s").select(
+        "s", "d", (F.col("w") / F.col("out_w")).alias("share")))
+    ranks = flagged.select("nid", "dangling", F.lit(1.0 / n).alias("rank"))
     # Every node starts at 1/n, so the dangling nodes hold (their count) / n.
     dangling_mass = flagged.where("dangling").count() / n
     for _ in range(max_iterations):
-        flow = (ranks.join(links, ranks.node == links.src)
-                .groupBy("dst").agg(F.sum(F.col("rank") * F.col("share")).alias("inflow")))
+        flow = (ranks.join(links, ranks.nid == links.s)
+                .groupBy("d").agg(F.sum(F.col("rank") * F.col("share")).alias("inflow")))
         base = (1.0 - DAMPING) / n + DAMPING * dangling_mass / n
         updated = _materialize(
-            ranks.join(flow, ranks.node == flow.dst, "left").select(
-                "node", "dangling",
+            ranks.join(flow, ranks.nid == flow.d, "left").select(
+                "nid", "dangling",
                 (F.lit(base) + DAMPING * F.coalesce("inflow", F.lit(0.0))).alias("rank"),
                 F.col("rank").alias("_previous")))
         change, dangling_mass = updated.agg(
@@ -74,17 +89,17 @@ def pagerank(messages: DataFrame, tolerance: float = 1e-6, max_iterations: int =
         ranks = updated.drop("_previous")
         if change < tolerance:
             break
-    return ranks.select(F.col("node").alias("address"), "rank")
+    return ranks.join(ids, "nid").select(F.col("node").alias("address"), "rank")
 
 
-def _ordered(address: Column) -> Column:
-    """Node key for the star steps: a pseudo-random rank (64-bit hash), ties broken by the address.
+def _ordered(nid: Column) -> Column:
+    """Node key for the star steps: a pseudo-random rank (64-bit hash), ties broken by the id.
 
-    Ordering nodes by a hash rather than by name keeps the number of rounds small
+    Ordering nodes by a hash rather than by name or id keeps the number of rounds small
     whatever the addresses look like (a chain named in sorted order is the worst case
-    for name order), and the address inside keeps the key exact.
+    for name order), and the id inside keeps the key exact.
     """
-    return F.struct(F.xxhash64(address).alias("h"), address.alias("a"))
+    return F.struct(F.xxhash64(nid).alias("h"), nid.alias("a"))
 
 
 def _large_star(edges: DataFrame) -> DataFrame:
@@ -132,8 +147,9 @@ def connected_groups(messages: DataFrame, max_rounds: int = 200) -> DataFrame:
     very high degree is one join key that adaptive execution splits. Raises
     ``RuntimeError`` if the edges are not stars after ``max_rounds`` rounds.
     """
-    links = graph_edges(messages).where(F.col("src") != F.col("dst"))
-    keyed = links.select(_ordered(F.col("src")).alias("x"), _ordered(F.col("dst")).alias("y"))
+    ids, numbered = _numbered_graph(messages)
+    links = numbered.where(F.col("s") != F.col("d"))
+    keyed = links.select(_ordered(F.col("s")).alias("x"), _ordered(F.col("d")).alias("y"))
     edges = _materialize(keyed.select(F.greatest("x", "y").alias("hi"),
                                       F.least("x", "y").alias("lo")).distinct())
     for _ in range(max_rounds):
@@ -143,11 +159,11 @@ def connected_groups(messages: DataFrame, max_rounds: int = 200) -> DataFrame:
     else:
         if not _is_star_forest(edges):
             raise RuntimeError(f"connected groups did not converge in {max_rounds} rounds")
-    nodes = graph_nodes(messages).select(_ordered(F.col("node")).alias("node"))
-    centres = edges.select(F.col("hi").alias("node"), F.col("lo").alias("centre"))
-    labelled = nodes.join(centres, "node", "left").select(
-        "node", F.coalesce("centre", "node").alias("centre"))
-    groups = labelled.groupBy("centre").agg(F.min("node.a").alias("group"),
+    nodes = ids.select("node", _ordered(F.col("nid")).alias("key"))
+    centres = edges.select(F.col("hi").alias("key"), F.col("lo").alias("centre"))
+    labelled = nodes.join(centres, "key", "left").select(
+        "node", F.coalesce("centre", "key").alias("centre"))
+    groups = labelled.groupBy("centre").agg(F.min("node").alias("group"),
                                             F.count(F.lit(1)).alias("group_size"))
     return labelled.join(groups, "centre").select(
-        F.col("node.a").alias("address"), "group", "group_size")
+        F.col("node").alias("address"), "group", "group_size")
