@@ -10,7 +10,7 @@ from mailyard.operators.transforms import parse_with_diagnostics
 REASONS = ["no_raw", "no_sender", "no_date", "bad_recipients"]
 
 
-def _with_reasons(mails: DataFrame) -> DataFrame:
+def with_reasons(mails: DataFrame) -> DataFrame:
     """Parsed rows plus ``reasons``: the problems found, an empty array for usable mail."""
     parsed = parse_with_diagnostics(mails)
     problems = F.array(
@@ -26,11 +26,27 @@ def quarantine_reasons(mails: DataFrame) -> DataFrame:
     but no usable recipient). Rows without problems do not appear."""
     no_raw = (mails.where(F.col("raw").isNull() | (F.octet_length("raw") == 0))
               .select("id", F.lit("no_raw").alias("reason")))
-    parsed = _with_reasons(mails).select("id", F.explode("reasons").alias("reason"))
+    parsed = with_reasons(mails).select("id", F.explode("reasons").alias("reason"))
     return no_raw.unionByName(parsed)
 
 
+def reasons_from_parsed(mails: DataFrame, parsed: DataFrame) -> DataFrame:
+    """The rows of :func:`quarantine_reasons` from ``parsed = with_reasons(mails)``, stored.
+
+    The parse keeps one row per mail with a non-empty raw message, so the 'no_raw' rows
+    are the mail ids missing from ``parsed`` (ids are unique in a mail table); finding
+    them reads only the id column instead of the raw bytes again.
+    """
+    no_raw = (mails.select("id").join(parsed.select("id"), "id", "left_anti")
+              .select("id", F.lit("no_raw").alias("reason")))
+    return no_raw.unionByName(parsed.select("id", F.explode("reasons").alias("reason")))
+
+
 def usable_messages(mails: DataFrame) -> DataFrame:
     """Parsed messages with none of the quarantine reasons, in the ``messages`` schema."""
-    return (_with_reasons(mails).where(F.size("reasons") == 0)
-            .drop("reasons", "to_headers"))
+    return usable_from_parsed(with_reasons(mails))
+
+
+def usable_from_parsed(parsed: DataFrame) -> DataFrame:
+    """The rows of :func:`usable_messages` from ``parsed = with_reasons(mails)``."""
+    return parsed.where(F.size("reasons") == 0).drop("reasons", "to_headers")

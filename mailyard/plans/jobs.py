@@ -11,7 +11,9 @@ from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
 
+from mailyard import schema
 from mailyard.operators import keyed, quality, statistics, transforms
+from mailyard.session import scratch_path
 from mailyard.sinks import write_counts, write_table
 from mailyard.sources import tables
 
@@ -90,13 +92,23 @@ def run_job(spark: SparkSession, job: str, mail_table: str, output: str) -> None
 
 
 def quarantine_unparsed(spark: SparkSession, base: str) -> DataFrame:
-    """(id, reason) for stored mail whose raw message or key headers cannot be used."""
-    return quality.quarantine_reasons(tables.load(spark, base, "mail_rows"))
+    """Quarantine the folder's stored mail table: writes the quarantined (id, reason) rows
+    and the remaining parsed messages to two fresh tables and reads the first back."""
+    root = scratch_path(spark, "quarantine")
+    run_quarantine(spark, tables.table_path(base, "mail_rows"), f"{root}/quarantined", f"{root}/messages")
+    return spark.read.parquet(f"{root}/quarantined")
 
 
 def run_quarantine(spark: SparkSession, mail_table: str, quarantine_target: str,
                    messages_target: str) -> None:
-    """Write quarantined (id, reason) rows and the remaining parsed messages to two tables."""
-    mails = spark.read.parquet(mail_table)
-    write_table(quality.quarantine_reasons(mails), quarantine_target)
-    write_table(quality.usable_messages(mails), messages_target)
+    """Write quarantined (id, reason) rows and the remaining parsed messages to two tables.
+
+    The raw mail is parsed once: the parsed rows with their reasons are staged below
+    the checkpoint folder, and both tables are written from the staged rows.
+    """
+    mails = tables.spread_small_input(spark.read.schema(schema.MAIL_ROWS).parquet(mail_table))
+    staged = scratch_path(spark, "parsed_with_reasons")
+    write_table(quality.with_reasons(mails), staged)
+    parsed = spark.read.parquet(staged)
+    write_table(quality.reasons_from_parsed(mails, parsed), quarantine_target)
+    write_table(quality.usable_from_parsed(parsed), messages_target)

@@ -4,12 +4,15 @@ from __future__ import annotations
 
 import os
 
+import pytest
 from pyspark.sql import functions as F
 
 from mailbuilder import message
+from mailyard import schema
 from mailyard.operators.quality import quarantine_reasons, usable_messages
 from mailyard.operators.transforms import mails_from_files
 from mailyard.plans.imports import import_resumable, upsert_into, upsert_listing
+from mailyard.plans.jobs import run_quarantine
 from mailyard.sources import tables
 from conftest import data_path
 
@@ -78,3 +81,18 @@ def test_quarantine_reasons(spark):
     assert found == [("m0", "no_raw"), ("m1", "no_raw"), ("m3", "no_date"), ("m3", "no_sender"),
                      ("m4", "bad_recipients")]
     assert sorted(r["id"] for r in usable_messages(mails).collect()) == ["m2", "m5"]
+
+
+@pytest.mark.parametrize("folder", ["sf0.01", "odd"])
+def test_quarantine_job_writes_both_tables_from_one_parse(spark, scratch, folder):
+    source = tables.table_path(data_path(folder), "mail_rows")
+    run_quarantine(spark, source, f"{scratch}/quarantined", f"{scratch}/messages")
+    mails = spark.read.schema(schema.MAIL_ROWS).parquet(source)
+    quarantined = spark.read.parquet(f"{scratch}/quarantined")
+    kept = spark.read.parquet(f"{scratch}/messages")
+    assert sorted(quarantined.collect()) == sorted(quarantine_reasons(mails).collect())
+    assert sorted(kept.collect()) == sorted(usable_messages(mails).collect())
+    # Every stored mail is either kept or quarantined, never both.
+    held = {r["id"] for r in quarantined.select("id").collect()}
+    ids = {r["id"] for r in kept.select("id").collect()}
+    assert not held & ids and held | ids == {r["id"] for r in mails.select("id").collect()}
