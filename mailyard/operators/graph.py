@@ -12,7 +12,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from mailyard.functions.addresses import bare_address
-from mailyard.session import checkpoint_root
+from mailyard.session import materialize
 
 DAMPING = 0.85
 
@@ -33,8 +33,7 @@ def graph_nodes(messages: DataFrame) -> DataFrame:
 
 
 def _materialize(df: DataFrame) -> DataFrame:
-    checkpoint_root(df.sparkSession)
-    return df.checkpoint(eager=True)
+    return materialize(df)
 
 
 def _numbered_graph(messages: DataFrame) -> tuple[DataFrame, DataFrame]:

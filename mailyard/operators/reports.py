@@ -17,6 +17,7 @@ from pyspark.sql import functions as F
 from mailyard.functions.calendar import MONTH_LABELS, WEEKDAY_NAMES, calendar_parts
 from mailyard.functions.subjects import thread_of
 from mailyard.operators import statistics as stats
+from mailyard.session import materialize
 
 
 def _numbered(rows: DataFrame, order: list[Column], *columns: str) -> DataFrame:
@@ -159,7 +160,7 @@ def chart_exports(messages: DataFrame, year: int = 2001, first: int = 1997, last
     The counts come from :func:`chart_counts` (one scan of the messages), checkpointed
     once; the eight series are then cut from that small table.
     """
-    counts = chart_counts(messages).checkpoint(eager=True)
+    counts = materialize(chart_counts(messages))
 
     def grain(name: str) -> DataFrame:
         return counts.where(F.col("grain") == name)

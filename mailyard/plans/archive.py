@@ -9,6 +9,8 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 
 from mailyard.operators import reports, statistics, transforms
+from mailyard.session import materialize, scratch_path
+from mailyard.sinks import write_chart_table, write_report
 from mailyard.sources import tables
 
 
@@ -16,6 +18,14 @@ def messages(spark: SparkSession, base: str) -> DataFrame:
     return tables.load(spark, base, "parsed_messages")
 
 
+def _written(report: DataFrame, name: str, first_column: str) -> DataFrame:
+    """Store a report, write it as ``<name>.csv`` in a fresh folder below the checkpoint
+    folder (header ``<first_column>,value``, position order) and return its rows."""
+    rows = materialize(report)
+    write_report(rows, f"{scratch_path(rows.sparkSession, 'reports')}/{name}.csv", first_column)
+    return rows
+
+
 def explode_recipients(spark: SparkSession, base: str) -> DataFrame:
     return transforms.explode_recipients(messages(spark, base))
 
@@ -136,36 +146,36 @@ def duplicate_copies(spark: SparkSession, base: str) -> DataFrame:
 
 
 def top_senders(spark: SparkSession, base: str, k: int = 50) -> DataFrame:
-    return reports.top_senders(messages(spark, base), k)
+    return _written(reports.top_senders(messages(spark, base), k), "top_senders", "name")
 
 
 def top_recipients(spark: SparkSession, base: str, k: int = 50) -> DataFrame:
-    return reports.top_recipients(messages(spark, base), k)
+    return _written(reports.top_recipients(messages(spark, base), k), "top_recipients", "name")
 
 
 def top_threads(spark: SparkSession, base: str, k: int = 50) -> DataFrame:
-    return reports.top_threads(messages(spark, base), k)
+    return _written(reports.top_threads(messages(spark, base), k), "top_threads", "name")
 
 
 def size_report(spark: SparkSession, base: str, min_kb: int = 20) -> DataFrame:
-    return reports.size_report(messages(spark, base), min_kb)
+    return _written(reports.size_report(messages(spark, base), min_kb), "size_report", "label")
 
 
 def weekday_report(spark: SparkSession, base: str, tz: str = "UTC") -> DataFrame:
-    return reports.weekday_report(messages(spark, base), tz)
+    return _written(reports.weekday_report(messages(spark, base), tz), "weekday_report", "label")
 
 
 def hour_report(spark: SparkSession, base: str, tz: str = "UTC") -> DataFrame:
-    return reports.hour_report(messages(spark, base), tz)
+    return _written(reports.hour_report(messages(spark, base), tz), "hour_report", "label")
 
 
 def month_report(spark: SparkSession, base: str, year: int = 2001, tz: str = "UTC") -> DataFrame:
-    return reports.month_report(messages(spark, base), year, tz)
+    return _written(reports.month_report(messages(spark, base), year, tz), "month_report", "label")
 
 
 def year_report(spark: SparkSession, base: str, first: int = 1997, last: int = 2002,
                 tz: str = "UTC") -> DataFrame:
-    return reports.year_report(messages(spark, base), first, last, tz)
+    return _written(reports.year_report(messages(spark, base), first, last, tz), "year_report", "label")
 
 
 def largest_messages(spark: SparkSession, base: str, k: int = 50) -> DataFrame:
@@ -177,5 +187,8 @@ def busiest_days(spark: SparkSession, base: str, k: int = 10, tz: str = "UTC") -
 
 
 def chart_exports(spark: SparkSession, base: str) -> DataFrame:
-    return reports.chart_exports(messages(spark, base))
+    """Every chart series as labelled rows, also written as one CSV per chart."""
+    rows = materialize(reports.chart_exports(messages(spark, base)))
+    write_chart_table(rows, scratch_path(spark, "charts"))
+    return rows
 

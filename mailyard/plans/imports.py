@@ -13,7 +13,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from mailyard.operators import transforms
-from mailyard.session import scratch_path
+from mailyard.session import materialize, scratch_path
 from mailyard.sources import tables
 from mailyard.sources.mbox import MBOX_CHUNK_BYTES, mbox_mail_rows, read_mbox, split_mbox
 
@@ -179,8 +179,14 @@ def mbox_files(spark: SparkSession, base: str) -> DataFrame:
 
 
 def import_mbox(spark: SparkSession, base: str) -> DataFrame:
-    """Split the folder's mbox archives into messages: (path, position, person, folder, raw)."""
-    return split_mbox(mbox_files(spark, base))
+    """Split the folder's mbox archives into messages (path, position, person, folder, raw),
+    write them as mail table rows to a fresh table and return the messages.
+
+    The split runs once: its rows are stored, then written as mail rows.
+    """
+    messages = materialize(split_mbox(mbox_files(spark, base)))
+    tables.write_mail_table(mbox_mail_rows(messages), scratch_path(spark, "mail_table"))
+    return messages
 
 
 def import_mbox_table(spark: SparkSession, mbox: DataFrame, target: str) -> None:
@@ -201,7 +207,7 @@ def import_mbox_tree(spark: SparkSession, root: str, target: str,
 def mbox_sent_counts(spark: SparkSession, base: str) -> DataFrame:
     """Messages per sender straight from mbox archives: split, parse and count in one job."""
     from mailyard.operators.statistics import count_sent
-    rows = mbox_mail_rows(import_mbox(spark, base))
+    rows = mbox_mail_rows(split_mbox(mbox_files(spark, base)))
     return count_sent(transforms.parse_messages(rows))
 
 

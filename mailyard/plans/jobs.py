@@ -13,7 +13,7 @@ from pyspark.sql import DataFrame, SparkSession
 
 from mailyard import schema
 from mailyard.operators import keyed, quality, statistics, transforms
-from mailyard.session import scratch_path
+from mailyard.session import materialize, scratch_path
 from mailyard.sinks import write_counts, write_table
 from mailyard.sources import tables
 
@@ -23,11 +23,17 @@ def read_mail_table(spark: SparkSession, base: str) -> DataFrame:
     return tables.read_mail_table(spark, tables.table_path(base, "mail_rows"))
 
 
-def parse_mail_table(spark: SparkSession, base: str) -> DataFrame:
-    """Typed header columns for every stored mail with a non-empty raw message."""
+def parsed_mail_table(spark: SparkSession, base: str) -> DataFrame:
+    """Typed header columns for every stored mail with a non-empty raw message (not stored)."""
     return transforms.parse_messages(read_mail_table(spark, base))
 
 
+def parse_mail_table(spark: SparkSession, base: str) -> DataFrame:
+    """Parse the folder's stored mail table once, store the typed messages table in a fresh
+    folder below the checkpoint folder, and read it back."""
+    return store_messages(spark, tables.table_path(base, "mail_rows"), scratch_path(spark, "messages"))
+
+
 def count_received_with_copies(spark: SparkSession, base: str) -> DataFrame:
     """To, Cc and Bcc entries per address over the stored mail table, read from raw headers."""
     return statistics.count_received_with_copies(
@@ -41,32 +47,42 @@ def store_messages(spark: SparkSession, mail_table: str, target: str) -> DataFra
     return spark.read.parquet(target)
 
 
+def _written_job(spark: SparkSession, base: str, job: str, *options) -> DataFrame:
+    """Run one statistics job over the folder's stored mail table: parse, count, store the
+    (key, n) rows, write them as sorted key/count lines to a fresh folder below the
+    checkpoint folder (failing rather than overwriting) and return the rows."""
+    statistic, numeric = JOBS[job]
+    counts = materialize(statistic(parsed_mail_table(spark, base), *options))
+    write_counts(counts, scratch_path(spark, job), numeric_keys=numeric)
+    return counts
+
+
 def msg_by_size(spark: SparkSession, base: str) -> DataFrame:
-    return keyed.size_keys(parse_mail_table(spark, base))
+    return _written_job(spark, base, "msgBySize")
 
 
 def msg_thread_length(spark: SparkSession, base: str) -> DataFrame:
-    return keyed.thread_keys(parse_mail_table(spark, base))
+    return _written_job(spark, base, "msgThreadLength")
 
 
 def msg_by_time_period(spark: SparkSession, base: str, tz: str = "UTC") -> DataFrame:
-    return keyed.time_keys(parse_mail_table(spark, base), tz)
+    return _written_job(spark, base, "msgByTimePeriod", tz)
 
 
 def msg_sent_by_person(spark: SparkSession, base: str) -> DataFrame:
-    return keyed.sent_keys(parse_mail_table(spark, base))
+    return _written_job(spark, base, "msgSentByPerson")
 
 
 def msg_received(spark: SparkSession, base: str) -> DataFrame:
-    return keyed.received_keys(parse_mail_table(spark, base))
+    return _written_job(spark, base, "msgReceived")
 
 
 def msg_sent_by_person_by_year(spark: SparkSession, base: str, tz: str = "UTC") -> DataFrame:
-    return keyed.sent_period_keys(parse_mail_table(spark, base), tz)
+    return _written_job(spark, base, "msgSentByPersonGroupedByYear", tz)
 
 
 def msg_received_by_person_by_year(spark: SparkSession, base: str, tz: str = "UTC") -> DataFrame:
-    return keyed.received_period_keys(parse_mail_table(spark, base), tz)
+    return _written_job(spark, base, "msgReceivedByPersonGroupedByYear", tz)
 
 
 # Job name -> (keyed statistic over parsed messages, whether its keys sort as numbers).

@@ -5,7 +5,7 @@ from __future__ import annotations
 import tempfile
 import uuid
 
-from pyspark.sql import SparkSession
+from pyspark.sql import DataFrame, SparkSession
 
 # Settings the library is tuned for. Adaptive execution re-plans shuffles at run time
 # (partition coalescing and skew splitting), which matters because one sender, one
@@ -56,3 +56,13 @@ def checkpoint_root(spark: SparkSession) -> str:
 def scratch_path(spark: SparkSession, name: str) -> str:
     """A fresh, unique folder name below the checkpoint root for one run's output."""
     return f"{checkpoint_root(spark)}/{name}-{uuid.uuid4().hex[:12]}"
+
+
+def materialize(df: DataFrame) -> DataFrame:
+    """Checkpoint ``df`` into the shared checkpoint folder and return the stored copy.
+
+    Used where a result is both written and returned, or reused across rounds, so its
+    plan runs once and later steps read the stored rows.
+    """
+    checkpoint_root(df.sparkSession)
+    return df.checkpoint(eager=True)

@@ -5,7 +5,8 @@ from __future__ import annotations
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from mailyard.operators.reports import CHARTS, chart_series
+from mailyard.operators.reports import CHARTS, chart_exports
+from mailyard.session import materialize
 
 
 def write_counts(counts: DataFrame, path: str, numeric_keys: bool = False) -> None:
@@ -36,11 +37,22 @@ def write_report(report: DataFrame, path: str, first_column: str, mode: str = "o
 
 
 def write_charts(messages: DataFrame, folder: str, mode: str = "overwrite") -> list[str]:
-    """Write every chart series as ``<folder>/<chart>.csv``; returns the chart names."""
-    for chart, series in chart_series(messages).items():
-        write_report(series, f"{folder.rstrip('/')}/{chart}.csv", CHARTS[chart][1], mode)
+    """Write every chart series as ``<folder>/<chart>.csv``; returns the chart names.
+
+    The series come from :func:`chart_exports` (one scan of the messages), stored once;
+    each CSV is cut from that small table.
+    """
+    write_chart_table(materialize(chart_exports(messages)), folder, mode)
     return list(CHARTS)
 
 
+def write_chart_table(charts: DataFrame, folder: str, mode: str = "overwrite") -> None:
+    """Write the rows of a :func:`chart_exports` table as one CSV per chart."""
+    for chart, (_, first_column) in CHARTS.items():
+        series = charts.where(F.col("chart") == chart).select(
+            "position", F.col("label").alias(first_column), "value")
+        write_report(series, f"{folder.rstrip('/')}/{chart}.csv", first_column, mode)
+
+
 def write_table(df: DataFrame, path: str, mode: str = "overwrite") -> None:
     df.write.mode(mode).parquet(path)

@@ -5,6 +5,7 @@ from __future__ import annotations
 from pyspark.sql import functions as F
 
 from mailyard import schema
+from mailyard.operators import reports
 from mailyard.operators.transforms import parse_messages
 from mailyard.plans import archive, imports, jobs
 from mailyard.sources import tables
@@ -32,7 +33,7 @@ def test_thread_activity_scans_once(spark):
 
 
 def test_top_k_is_not_a_global_sort(spark):
-    plan = physical(archive.top_senders(spark, BASE))
+    plan = physical(reports.top_senders(archive.messages(spark, BASE)))
     assert "TakeOrderedAndProject" in plan
 
 
