@@ -14,6 +14,7 @@ from pyspark.sql import functions as F
 
 from mailyard.operators import transforms
 from mailyard.session import materialize, scratch_path
+from mailyard.sinks import write_charts, write_counts, write_table
 from mailyard.sources import tables
 from mailyard.sources.mbox import MBOX_CHUNK_BYTES, mbox_mail_rows, read_mbox, split_mbox
 
@@ -64,10 +65,15 @@ def import_listing(listing: DataFrame, target: str) -> DataFrame:
 
 
 def import_maildir(spark: SparkSession, base: str) -> DataFrame:
-    """Import the folder's listing into a fresh mail table and read the table back."""
-    target = scratch_path(spark, "mail_table")
-    import_listing(files(spark, base), target)
-    return spark.read.parquet(target).select(*MAIL_TABLE_COLUMNS)
+    """Import the folder's listing into a fresh mail table and read the table back.
+
+    The import_summary counters (total, imported, failed) are written beside it as the
+    one-row table ``import_summary``.
+    """
+    root = scratch_path(spark, "import")
+    summary = import_listing(files(spark, base), f"{root}/mail_table")
+    write_table(summary, f"{root}/import_summary")
+    return spark.read.parquet(f"{root}/mail_table").select(*MAIL_TABLE_COLUMNS)
 
 
 def upsert_listing(mail_rows: DataFrame, listing: DataFrame) -> DataFrame:
@@ -92,10 +98,12 @@ def upsert_listing(mail_rows: DataFrame, listing: DataFrame) -> DataFrame:
 
 
 def upsert_mail_table(spark: SparkSession, base: str) -> DataFrame:
-    """Merge the folder's listing into a copy of its stored mail table and read it back."""
+    """Copy the folder's stored mail table to a fresh table, merge the folder's listing into
+    that table in place and read it back."""
     target = scratch_path(spark, "mail_table")
     stored = tables.load(spark, base, "mail_rows").select("id", "person", "folder", "path", "raw")
-    upsert_into(spark, stored, files(spark, base), target)
+    tables.write_mail_table(stored, target)
+    upsert_into(spark, spark.read.parquet(target), files(spark, base), target)
     return spark.read.parquet(target)
 
 
@@ -219,7 +227,6 @@ def refresh_from_listing(spark: SparkSession, listing: DataFrame, out: str) -> D
     writes every chart (``charts/<chart>.csv``). Returns (output, rows) per output.
     """
     from mailyard.plans.jobs import JOBS
-    from mailyard.sinks import write_charts, write_counts, write_table
 
     root = out.rstrip("/")
     summary = import_listing(listing, f"{root}/mail_table").first()
