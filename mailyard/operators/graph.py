@@ -52,42 +52,71 @@ def _numbered_graph(messages: DataFrame) -> tuple[DataFrame, DataFrame]:
     return ids, edges
 
 
-def pagerank(messages: DataFrame, tolerance: float = 1e-6, max_iterations: int = 200) -> DataFrame:
+# A source with more out-edges than this is a hot key: its edges are kept apart, spread
+# evenly, and joined with a broadcast of just the hot sources' ranks, whose row count
+# is at most (edges / HEAVY_OUT_EDGES).
+HEAVY_OUT_EDGES = 1_000_000
+
+
+def pagerank(messages: DataFrame, tolerance: float = 1e-6, max_iterations: int = 200,
+             heavy_out_edges: int = HEAVY_OUT_EDGES) -> DataFrame:
     """(address, rank): PageRank with damping 0.85 over To entries, ranks summing to 1.
 
     Edge u -> v weighs the number of To entries from u to v; a node without out-edges
     spreads its rank evenly over all nodes. Iterates until no rank changes by more than
     ``tolerance`` relative to itself (the remaining error is then below about six times
     that) or ``max_iterations`` is reached.
+
+    The edge table, the largest input of every round, is checkpointed once, then
+    hash-partitioned by source and cached, so each round shuffles only the per-node
+    ranks and the pre-summed inflow, never the edges. Sources with more than
+    ``heavy_out_edges`` out-edges would make one cached partition hold a large share of
+    all edges: their edges are kept apart, spread evenly, and joined with a broadcast of
+    just those sources' ranks.
     """
+    spark = messages.sparkSession
+    parts = int(spark.conf.get("spark.sql.shuffle.partitions"))
     ids, edges = _numbered_graph(messages)
-    out_weight = edges.groupBy("s").agg(F.sum("w").alias("out_w"))
-    has_out = out_weight.select(F.col("s").alias("nid"), F.lit(False).alias("_no_out"))
+    sources = edges.groupBy("s").agg(F.sum("w").alias("out_w"), F.count(F.lit(1)).alias("degree"))
+    has_out = sources.select(F.col("s").alias("nid"), F.lit(False).alias("_no_out"))
     flagged = _materialize(ids.select("nid").join(has_out, "nid", "left").select(
         "nid", F.coalesce("_no_out", F.lit(True)).alias("dangling")))
     n = flagged.count()
     if n == 0:
         return ids.select(F.col("node").alias("address"), F.lit(0.0).alias("rank"))
-    links = _materialize(edges.join(out_weight, "s").select(
-        "s", "d", (F.col("w") / F.col("out_w")).alias("share")))
+    links = _materialize(edges.join(sources, "s").select(
+        "s", "d", (F.col("w") / F.col("out_w")).alias("share"),
+        (F.col("degree") > heavy_out_edges).alias("_heavy")))
+    light = links.where(~F.col("_heavy")).drop("_heavy").repartition(parts, "s").persist()
+    heavy = links.where(F.col("_heavy")).drop("_heavy")
+    hot = _materialize(sources.where(F.col("degree") > heavy_out_edges).select(F.col("s").alias("nid")))
+    any_hot = hot.limit(1).count() > 0
     ranks = flagged.select("nid", "dangling", F.lit(1.0 / n).alias("rank"))
     # Every node starts at 1/n, so the dangling nodes hold (their count) / n.
     dangling_mass = flagged.where("dangling").count() / n
-    for _ in range(max_iterations):
-        flow = (ranks.join(links, ranks.nid == links.s)
-                .groupBy("d").agg(F.sum(F.col("rank") * F.col("share")).alias("inflow")))
-        base = (1.0 - DAMPING) / n + DAMPING * dangling_mass / n
-        updated = _materialize(
-            ranks.join(flow, ranks.nid == flow.d, "left").select(
-                "nid", "dangling",
-                (F.lit(base) + DAMPING * F.coalesce("inflow", F.lit(0.0))).alias("rank"),
-                F.col("rank").alias("_previous")))
-        change, dangling_mass = updated.agg(
-            F.max(F.abs(F.col("rank") - F.col("_previous")) / F.col("_previous")),
-            F.coalesce(F.sum(F.when(F.col("dangling"), F.col("rank"))), F.lit(0.0))).first()
-        ranks = updated.drop("_previous")
-        if change < tolerance:
-            break
+    try:
+        for _ in range(max_iterations):
+            sent = ranks.join(light, ranks.nid == light.s).select(
+                "d", (F.col("rank") * F.col("share")).alias("part"))
+            if any_hot:
+                hot_ranks = ranks.join(F.broadcast(hot), "nid").select(F.col("nid").alias("s"), "rank")
+                sent = sent.unionByName(heavy.join(F.broadcast(hot_ranks), "s").select(
+                    "d", (F.col("rank") * F.col("share")).alias("part")))
+            flow = sent.groupBy("d").agg(F.sum("part").alias("inflow"))
+            base = (1.0 - DAMPING) / n + DAMPING * dangling_mass / n
+            updated = _materialize(
+                ranks.join(flow, ranks.nid == flow.d, "left").select(
+                    "nid", "dangling",
+                    (F.lit(base) + DAMPING * F.coalesce("inflow", F.lit(0.0))).alias("rank"),
+                    F.col("rank").alias("_previous")))
+            change, dangling_mass = updated.agg(
+                F.max(F.abs(F.col("rank") - F.col("_previous")) / F.col("_previous")),
+                F.coalesce(F.sum(F.when(F.col("dangling"), F.col("rank"))), F.lit(0.0))).first()
+            ranks = updated.drop("_previous")
+            if change < tolerance:
+                break
+    finally:
+        light.unpersist()
     return ranks.join(ids, "nid").select(F.col("node").alias("address"), "rank")
 
 

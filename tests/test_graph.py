@@ -32,11 +32,14 @@ def brute_force_pagerank(nodes, edges):
     return {node: rank[index[node]] for node in nodes}
 
 
-def test_pagerank_matches_exact_solution(parsed):
+@pytest.mark.parametrize("heavy_out_edges", [1_000_000, 3])
+def test_pagerank_matches_exact_solution(parsed, heavy_out_edges):
+    # A small threshold sends every source with more than three out-edges down the
+    # broadcast path for hot sources.
     nodes = [r[0] for r in graph_nodes(parsed).collect()]
     edges = [(r["src"], r["dst"], r["w"]) for r in graph_edges(parsed).collect()]
     expected = brute_force_pagerank(nodes, edges)
-    got = {r["address"]: r["rank"] for r in pagerank(parsed).collect()}
+    got = {r["address"]: r["rank"] for r in pagerank(parsed, heavy_out_edges=heavy_out_edges).collect()}
     assert got.keys() == expected.keys()
     assert abs(sum(got.values()) - 1.0) < 1e-6
     for node, rank in expected.items():
