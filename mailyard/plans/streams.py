@@ -28,7 +28,7 @@ def _counts(spark: SparkSession, aggregated, columns: list[str]) -> DataFrame:
     target = scratch_path(spark, "stream_result")
     streams.run_until_caught_up(
         streams.maintain_counts(counts, keys, target, scratch_path(spark, "stream_checkpoint")))
-    return streams.read_result(spark, target, columns)
+    return streams.read_counts(spark, target, keys, counts.schema).select(*columns)
 
 
 def stream_count_by_date(spark: SparkSession, base: str) -> DataFrame:

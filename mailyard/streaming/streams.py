@@ -4,11 +4,15 @@ Every stream reads Parquet files as they appear, keeps its state in a checkpoint
 writes through ``foreachBatch`` into a Parquet result table in an idempotent way, so a
 stop at any point followed by a restart neither loses nor double counts rows:
 
-* running counts use update mode; each micro-batch's changed groups replace their rows
-  in a result table hash-partitioned on the group key, rewriting only the touched
-  partitions (a replayed batch writes the same rows again);
+* running counts use update mode; each micro-batch appends just its changed groups,
+  with their new totals, as its own partition of the result table (replaced whole when
+  the batch is replayed), so a batch costs in proportion to its changes, never to the
+  table; counts only grow, so a group's current value is its largest row
+  (:func:`read_counts`), and :func:`compact_counts` writes a compacted copy;
 * deduplication appends each batch into its own partition, replaced on replay;
-* the import keeps every path's current version, merged per touched partition.
+* the import appends each batch's listing rows the same way; a path's current version
+  is resolved when the table is read (:func:`mail_table_view`), and
+  :func:`compact_mail_versions` writes a copy holding only current versions.
 
 No watermark is set: the statistics must count late mail however late it is, so their
 state is kept for the life of the stream (the RocksDB state store keeps it on disk).
@@ -26,10 +30,6 @@ from mailyard.functions.subjects import thread_of
 from mailyard.operators import transforms
 from mailyard.operators.reports import rank_counts
 
-# Result tables are split into this many partitions by a hash of their key.
-RESULT_BUCKETS = 16
-
-
 def read_stream(spark: SparkSession, source: str, table_schema, files_per_batch: int | None = None) -> DataFrame:
     """Parquet files under ``source`` (a folder or glob) as a stream with a declared schema."""
     reader = spark.readStream.schema(table_schema)
@@ -46,33 +46,11 @@ def _table_exists(spark: SparkSession, path: str) -> bool:
         return False
 
 
-def _bucket(keys: list[str]) -> F.Column:
-    return F.pmod(F.xxhash64(*[F.col(k) for k in keys]), F.lit(RESULT_BUCKETS))
-
-
-def _replace_groups(batch: DataFrame, target: str, keys: list[str]) -> None:
-    """Replace the rows of ``target`` whose key appears in ``batch`` with the batch's rows.
-
-    Only the hash partitions the batch touches are read and rewritten. Keys are compared
-    null-safely (a NULL month or sender is a key value). The merged rows are
-    checkpointed before the write so the partitions being replaced are not also being
-    read.
-    """
-    spark = batch.sparkSession
-    updates = batch.withColumn("_bucket", _bucket(keys))
-    touched = [r[0] for r in updates.select("_bucket").distinct().collect()]
-    if not touched:
-        return
-    if _table_exists(spark, target):
-        existing = spark.read.parquet(target).where(F.col("_bucket").isin(touched))
-        condition = [existing[k].eqNullSafe(updates[k]) for k in keys]
-        kept = existing.join(updates, condition, "left_anti")
-        merged = kept.unionByName(updates)
-    else:
-        merged = updates
-    merged = merged.checkpoint(eager=True)
-    (merged.write.mode("overwrite").option("partitionOverwriteMode", "dynamic")
-     .partitionBy("_bucket").parquet(target))
+def _append_batch(batch: DataFrame, target: str, epoch: int) -> None:
+    """Write a micro-batch's rows as partition ``_batch=<epoch>`` of ``target``, replacing
+    that partition if the batch is replayed after a restart."""
+    (batch.withColumn("_batch", F.lit(epoch)).write.mode("overwrite")
+     .option("partitionOverwriteMode", "dynamic").partitionBy("_batch").parquet(target))
 
 
 def run_until_caught_up(query: StreamingQuery) -> None:
@@ -85,15 +63,44 @@ def run_until_caught_up(query: StreamingQuery) -> None:
 
 def maintain_counts(counts: DataFrame, keys: list[str], target: str, checkpoint: str,
                     available_now: bool = True) -> StreamingQuery:
-    """Keep a streaming aggregation's current rows in the Parquet table ``target``."""
+    """Keep a streaming count's current values readable from the Parquet table ``target``.
+
+    Each micro-batch appends the groups it changed with their new running totals; read
+    the current counts with :func:`read_counts`.
+    """
     writer = (counts.writeStream.outputMode("update")
               .option("checkpointLocation", checkpoint)
-              .foreachBatch(lambda batch, _epoch: _replace_groups(batch, target, keys)))
+              .foreachBatch(lambda batch, epoch: _append_batch(batch, target, epoch)))
     if available_now:
         writer = writer.trigger(availableNow=True)
     return writer.start()
 
 
+def read_counts(spark: SparkSession, target: str, keys: list[str], empty_schema=None) -> DataFrame:
+    """The current counts kept by :func:`maintain_counts`: the largest ``n`` per group.
+
+    Groups holding NULL keys are groups like any other. One aggregation, pre-summed per
+    task. ``empty_schema`` (the counts' schema) gives an empty result when no batch has
+    written anything yet.
+    """
+    if not _table_exists(spark, target):
+        if empty_schema is None:
+            raise FileNotFoundError(target)
+        return spark.createDataFrame([], empty_schema).select(*keys, "n")
+    return spark.read.parquet(target).groupBy(*keys).agg(F.max("n").alias("n"))
+
+
+def compact_counts(spark: SparkSession, source: str, keys: list[str], target: str) -> None:
+    """Write the current counts of ``source`` to the new table ``target`` as one batch.
+
+    A long-running stream appends a row per changed group per batch; a compacted copy
+    holds one row per group and can take the place of ``source`` for readers and for a
+    stream restarted on it. ``target`` must not exist yet.
+    """
+    (read_counts(spark, source, keys).withColumn("_batch", F.lit(-1)).write
+     .mode("errorifexists").partitionBy("_batch").parquet(target))
+
+
 def read_result(spark: SparkSession, target: str, columns: list[str]) -> DataFrame:
     return spark.read.parquet(target).select(*columns)
 
@@ -161,13 +168,9 @@ def drop_repeats(messages: DataFrame, target: str, checkpoint: str,
     are kept. Each micro-batch is written to its own partition, replaced if the batch
     is replayed after a restart.
     """
-    def write_batch(batch: DataFrame, epoch: int) -> None:
-        (batch.withColumn("_batch", F.lit(epoch)).write.mode("overwrite")
-         .option("partitionOverwriteMode", "dynamic").partitionBy("_batch").parquet(target))
-
     writer = (messages.dropDuplicates(schema.MESSAGE_COLUMNS).writeStream
               .outputMode("append").option("checkpointLocation", checkpoint)
-              .foreachBatch(write_batch))
+              .foreachBatch(lambda batch, epoch: _append_batch(batch, target, epoch)))
     if available_now:
         writer = writer.trigger(availableNow=True)
     return writer.start()
@@ -177,36 +180,41 @@ def import_files(files: DataFrame, target: str, checkpoint: str,
                  available_now: bool = True) -> StreamingQuery:
     """Keep a mail table current as listed files arrive; rewrites replace older versions.
 
-    The table holds every path's current version (greatest ``modified_at``, then
-    length, then bytes), empty ones included so that a late, older row can never bring
-    back a file that was emptied; :func:`mail_table_view` hides the empty ones.
+    Each micro-batch appends its listing rows (path, modified_at, length, raw) as its
+    own partition, so a batch writes only what arrived. :func:`mail_table_view` reads
+    every path's current version (greatest ``modified_at``, then length, then bytes)
+    across all batches, so a late, older row never brings back a file that was since
+    rewritten or emptied.
     """
-    def merge_batch(batch: DataFrame, _epoch: int) -> None:
-        spark = batch.sparkSession
-        arrived = batch.select("path", "modified_at", "length", "raw").withColumn(
-            "_bucket", _bucket(["path"]))
-        touched = [r[0] for r in arrived.select("_bucket").distinct().collect()]
-        if not touched:
-            return
-        candidates = arrived
-        if _table_exists(spark, target):
-            stored = (spark.read.parquet(target).where(F.col("_bucket").isin(touched))
-                      .select("path", "modified_at", "length", "raw", "_bucket"))
-            candidates = stored.unionByName(arrived)
-        current = transforms.current_versions(candidates).checkpoint(eager=True)
-        (current.write.mode("overwrite").option("partitionOverwriteMode", "dynamic")
-         .partitionBy("_bucket").parquet(target))
-
-    writer = (files.writeStream.option("checkpointLocation", checkpoint)
-              .foreachBatch(merge_batch))
+    writer = (files.select("path", "modified_at", "length", "raw").writeStream
+              .option("checkpointLocation", checkpoint)
+              .foreachBatch(lambda batch, epoch: _append_batch(batch, target, epoch)))
     if available_now:
         writer = writer.trigger(availableNow=True)
     return writer.start()
 
 
+def _current_versions(spark: SparkSession, target: str) -> DataFrame:
+    return transforms.current_versions(
+        spark.read.parquet(target).select("path", "modified_at", "length", "raw"))
+
+
 def mail_table_view(spark: SparkSession, target: str) -> DataFrame:
-    """The streamed mail table as (id, path, person, folder, raw), non-empty files only."""
+    """The streamed mail table as (id, path, person, folder, raw), non-empty files only.
+
+    Resolving current versions shuffles the stored versions by path once per read.
+    """
     person, folder = transforms.path_labels(F.col("path"))
-    return (spark.read.parquet(target).where(F.octet_length("raw") > 0)
+    return (_current_versions(spark, target).where(F.octet_length("raw") > 0)
             .select(F.sha2("path", 256).alias("id"), "path", person.alias("person"),
                     folder.alias("folder"), "raw"))
+
+
+def compact_mail_versions(spark: SparkSession, source: str, target: str) -> None:
+    """Write only the current version of every path of ``source`` to the new table ``target``.
+
+    Empty current versions are kept, so the copy can take the place of ``source`` for a
+    stream restarted on it. ``target`` must not exist yet.
+    """
+    (_current_versions(spark, source).withColumn("_batch", F.lit(-1)).write
+     .mode("errorifexists").partitionBy("_batch").parquet(target))

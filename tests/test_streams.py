@@ -47,7 +47,13 @@ def test_counts_survive_a_restart_without_double_counting(spark, tmp_path):
         streams.read_stream(spark, inbox, schema.MESSAGES, files_per_batch=1))
     streams.run_until_caught_up(streams.maintain_counts(counts, keys, target, checkpoint))
     whole = spark.read.parquet(os.path.join(data_path("odd"), "parsed_messages.parquet"))
-    assert spark_rows(spark.read.parquet(target).select("date", "n")) == spark_rows(
+    assert spark_rows(streams.read_counts(spark, target, keys).select("date", "n")) == spark_rows(
+        statistics.count_by_date(whole))
+    # A compacted copy holds one row per date and reads the same.
+    compacted = str(tmp_path / "compacted")
+    streams.compact_counts(spark, target, keys, compacted)
+    assert spark.read.parquet(compacted).count() == spark.read.parquet(compacted).select("date").distinct().count()
+    assert spark_rows(streams.read_counts(spark, compacted, keys).select("date", "n")) == spark_rows(
         statistics.count_by_date(whole))
 
 
@@ -97,3 +103,9 @@ def test_streamed_import_equals_batch_import(spark, tmp_path):
     whole = spark.read.parquet(os.path.join(data_path("odd"), "mail_files.parquet"))
     expected = transforms.mails_from_files(whole).select("id", "path", "person", "folder", "raw")
     assert spark_rows(streams.mail_table_view(spark, target)) == spark_rows(expected)
+    # The compacted copy holds one row per path and reads the same.
+    compacted = str(tmp_path / "compacted")
+    streams.compact_mail_versions(spark, target, compacted)
+    stored = spark.read.parquet(compacted)
+    assert stored.count() == stored.select("path").distinct().count()
+    assert spark_rows(streams.mail_table_view(spark, compacted)) == spark_rows(expected)
