@@ -39,15 +39,18 @@ def drop_empty(files: DataFrame) -> DataFrame:
     return files.where(F.octet_length("raw") > 0)
 
 
-def current_versions(files: DataFrame) -> DataFrame:
+def current_versions(files: DataFrame, *groups: str) -> DataFrame:
     """One row per listed path: its current version.
 
     A path listed more than once (a re-listing or a later rewrite) keeps the row with
     the greatest ``modified_at``, then the greater ``length``, then the bytewise greater
     ``raw``. The window shuffles once by path; Spark pushes the ``rank = 1`` limit
     below the shuffle, so only one candidate per path and task crosses the network.
+    ``groups`` names columns that are functions of the path (such as a hash bucket of
+    it): the window then also partitions by them, so input already hash-partitioned by
+    those columns is not shuffled again.
     """
-    by_path = Window.partitionBy("path").orderBy(
+    by_path = Window.partitionBy(*groups, "path").orderBy(
         F.col("modified_at").desc_nulls_last(), F.col("length").desc_nulls_last(),
         F.col("raw").desc_nulls_last())
     return (files.withColumn("_rank", F.row_number().over(by_path))

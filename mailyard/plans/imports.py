@@ -9,6 +9,8 @@ end of its path, raw bytes untouched.
 
 from __future__ import annotations
 
+import math
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -136,16 +138,39 @@ def _record_step(spark: SparkSession, progress: str, step: str) -> None:
     spark.createDataFrame([(step,)], "step string").write.mode("append").parquet(progress)
 
 
+# Listed bytes per bucket of the resumable import when the bucket count is derived.
+BUCKET_BYTES = 1024 * 1024 * 1024
+
+
+def _bucket_count(spark: SparkSession, listing: DataFrame, done: set[str], progress: str,
+                  buckets: int | None) -> int:
+    """The import's bucket count: the recorded one on a restart, else the given one, else
+    one bucket per :data:`BUCKET_BYTES` of listed bytes (at least 64); recorded before use."""
+    recorded = [int(step.split("=", 1)[1]) for step in done if step.startswith("buckets=")]
+    if recorded:
+        if buckets is not None and buckets != recorded[0]:
+            raise ValueError(f"this import was started with {recorded[0]} buckets, not {buckets}")
+        return recorded[0]
+    if buckets is None:
+        total = listing.agg(F.coalesce(F.sum("length"), F.lit(0))).first()[0]
+        buckets = max(64, math.ceil(total / BUCKET_BYTES))
+    _record_step(spark, progress, f"buckets={buckets}")
+    return buckets
+
+
 def import_resumable(spark: SparkSession, listing: DataFrame, target: str,
-                     buckets: int = 64, chunks: int = 8, max_chunks: int | None = None) -> int:
+                     buckets: int | None = None, chunks: int = 8,
+                     max_chunks: int | None = None) -> int:
     """Import a listing so that a stop at any point can be resumed; returns steps completed.
 
     Step ``staged``: the listing is shuffled once by path into ``buckets`` hash
-    partitions and written to ``<target>/_staged`` (one file per bucket). Steps
-    ``chunk-<c>``: each group of buckets is read back alone (partition pruning), reduced
-    to current, non-empty, labelled versions and written to its own partitions of the
-    mail table with dynamic partition overwrite, so a group cut off half-way is
-    rewritten whole and never doubles rows. Each finished step is appended to
+    partitions (by default one per GiB of listed bytes, recorded in the progress log so
+    a restart keeps the same layout) and written to ``<target>/_staged``, one file per
+    bucket. Steps ``chunk-<c>``: the buckets ``b`` with ``b % chunks == c`` are read back
+    alone (partition pruning), shuffled once by bucket, reduced to current, non-empty,
+    labelled versions within each bucket (no second shuffle) and written with dynamic
+    partition overwrite, each bucket by one task; a group cut off half-way is rewritten
+    whole and never doubles rows. Each finished step is appended to
     ``<target>/_progress``; a restart skips finished steps, and a rerun after completion
     changes nothing. Ids hash the path, so rows written before a stop keep their ids.
     ``max_chunks`` stops after that many groups (to simulate an interruption).
@@ -153,6 +178,7 @@ def import_resumable(spark: SparkSession, listing: DataFrame, target: str,
     root = target.rstrip("/")
     progress, staged = f"{root}/_progress", f"{root}/_staged"
     done = _steps_done(spark, progress)
+    buckets = _bucket_count(spark, listing.select("length"), done, progress, buckets)
     bucket = F.pmod(F.hash("path"), F.lit(buckets))
     completed = 0
     if "staged" not in done:
@@ -170,12 +196,16 @@ def import_resumable(spark: SparkSession, listing: DataFrame, target: str,
             continue
         if max_chunks is not None and published >= max_chunks:
             break
-        members = [b for b in range(buckets) if b % chunks == chunk]
-        part = spark.read.parquet(staged).where(F.col("bucket").isin(members)).drop("bucket")
-        mails = (transforms.mails_from_files(part).select(*MAIL_TABLE_COLUMNS)
-                 .withColumn("bucket", bucket))
-        (mails.write.mode("overwrite").option("partitionOverwriteMode", "dynamic")
-         .partitionBy("bucket").parquet(root))
+        members = len(range(chunk, buckets, chunks))
+        if members:
+            part = (spark.read.parquet(staged).where(F.pmod(F.col("bucket"), F.lit(chunks)) == chunk)
+                    .repartition(members, "bucket"))
+            person, folder = transforms.path_labels(F.col("path"))
+            mails = (transforms.current_versions(part, "bucket").where(F.octet_length("raw") > 0)
+                     .select(F.sha2("path", 256).alias("id"), "path", person.alias("person"),
+                             folder.alias("folder"), "raw", "bucket"))
+            (mails.write.mode("overwrite").option("partitionOverwriteMode", "dynamic")
+             .partitionBy("bucket").parquet(root))
         _record_step(spark, progress, step)
         published += 1
         completed += 1
