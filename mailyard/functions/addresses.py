@@ -59,14 +59,8 @@ def _unquote(name: Column) -> Column:
     return F.when(name.rlike(QUOTED_STRING), F.regexp_replace(inner, r"\\(.)", "$1")).otherwise(name)
 
 
-def render_mailbox(entry: Column) -> Column:
-    """Write one address entry as ``addr`` or ``Name <addr>``.
-
-    ``Name <addr>`` and ``"Name" <addr>`` take the name before the angle address;
-    ``addr (Name)`` takes the name from the comment. The name is quoted, with quotes
-    and backslashes escaped, only when it holds a character that needs it. An entry
-    whose address is empty gives NULL.
-    """
+def mailbox_parts(entry: Column) -> tuple[Column, Column]:
+    """(name, addr) of one address entry; see :func:`render_mailbox`."""
     has_angle = entry.rlike("<[^<>]*>")
     angle_addr = java_trim(F.regexp_extract(entry, "<([^<>]*)>", 1))
     angle_name = _unquote(java_trim(
@@ -74,13 +68,17 @@ def render_mailbox(entry: Column) -> Column:
     has_comment = entry.rlike(r"\([^()]*\)")
     comment_name = java_trim(F.regexp_extract(entry, r"\(([^()]*)\)", 1))
     comment_addr = java_trim(F.regexp_replace(entry, r"\([^()]*\)", ""))
-
     addr = (F.when(has_angle, angle_addr)
             .when(has_comment, comment_addr)
             .otherwise(entry))
     name = (F.when(has_angle, angle_name)
             .when(has_comment, comment_name)
             .otherwise(F.lit("")))
+    return name, addr
+
+
+def render_parts(name: Column, addr: Column) -> Column:
+    """``addr`` or ``Name <addr>`` from :func:`mailbox_parts`; NULL for an empty address."""
     quoted = F.concat(F.lit('"'), F.regexp_replace(name, r'(["\\])', r"\\$1"), F.lit('"'))
     shown_name = F.when(name.rlike(NAME_SPECIALS), quoted).otherwise(name)
     rendered = (F.when(name == "", addr)
@@ -88,6 +86,17 @@ def render_mailbox(entry: Column) -> Column:
     return F.when(addr == "", F.lit(None).cast("string")).otherwise(rendered)
 
 
+def render_mailbox(entry: Column) -> Column:
+    """Write one address entry as ``addr`` or ``Name <addr>``.
+
+    ``Name <addr>`` and ``"Name" <addr>`` take the name before the angle address;
+    ``addr (Name)`` takes the name from the comment. The name is quoted, with quotes
+    and backslashes escaped, only when it holds a character that needs it. An entry
+    whose address is empty gives NULL.
+    """
+    return render_parts(*mailbox_parts(entry))
+
+
 def mailbox_source(from_values: Column, sender_values: Column) -> Column:
     """The address list the sender comes from: all From values, else all Sender values."""
     return (F.when(F.size(from_values) > 0, F.array_join(from_values, ","))

@@ -119,15 +119,16 @@ def parse_with_diagnostics(mails: DataFrame) -> DataFrame:
         F.get(addresses.entries(F.col("_source")), 0).alias("_first"),
         F.size("_to").alias("to_headers"),
         F.array_join("_to", ",").alias("_to_list"))
+    name, addr = addresses.mailbox_parts(F.col("_first"))
     checked = lists.select(
         "id", "person", "folder", "_message_id", "_subject", "_date", "size_bytes",
-        "_source_ok", "_first", "to_headers",
+        "_source_ok", name.alias("_name"), addr.alias("_addr"), "to_headers",
         (addresses.is_well_formed(F.col("_to_list")) & (F.col("to_headers") > 0)).alias("_to_ok"),
         addresses.entries(F.col("_to_list")).alias("_to_entries"))
     parsed = checked.select(
         "id", "person", "folder",
         headers.java_trim(F.col("_message_id")).alias("message_id"),
-        F.when(F.col("_source_ok"), addresses.render_mailbox(F.col("_first"))).alias("sender"),
+        F.when(F.col("_source_ok"), addresses.render_parts(F.col("_name"), F.col("_addr"))).alias("sender"),
         F.when(F.col("_to_ok"), F.transform("_to_entries", addresses.angle_or_whole))
         .otherwise(F.array().cast("array<string>")).alias("recipients"),
         subjects.decode_encoded_words(F.col("_subject")).alias("subject"),
