@@ -41,11 +41,18 @@ def _full(uri: str, path: str) -> str:
     return uri.split("://", 1)[0] + "://" + path if "://" in uri else path
 
 
+# Output batches are cut at this many listed entries or bytes of file content, so a
+# Python worker never holds a whole input batch of large files at once.
+_LIST_BATCH_ROWS = 100_000
+_READ_BATCH_BYTES = 64 * 1024 * 1024
+
+
 def _list_directories(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
     """The immediate entries of every directory in the batch, hidden names included."""
     from pyarrow import fs as pafs
+    columns = ["path", "is_dir", "modified_at", "length"]
+    rows = []
     for batch in batches:
-        rows = []
         for uri in batch["path"]:
             filesystem, path = _filesystem(uri)
             for info in filesystem.get_file_info(pafs.FileSelector(path, recursive=False)):
@@ -53,20 +60,32 @@ def _list_directories(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]
                     rows.append((_full(uri, info.path), False, info.mtime, info.size))
                 elif info.type == pafs.FileType.Directory:
                     rows.append((_full(uri, info.path), True, None, None))
-        yield pd.DataFrame(rows, columns=["path", "is_dir", "modified_at", "length"])
+                if len(rows) >= _LIST_BATCH_ROWS:
+                    yield pd.DataFrame(rows, columns=columns)
+                    rows = []
+    yield pd.DataFrame(rows, columns=columns)
 
 
 def _read(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    names = ["path", "modified_at", "length", "raw"]
     for batch in batches:
-        contents = []
+        start, contents, size = 0, [], 0
         for uri in batch.column("path").to_pylist():
             filesystem, path = _filesystem(uri)
             with filesystem.open_input_stream(path) as stream:
                 contents.append(stream.read())
-        yield pa.RecordBatch.from_arrays(
-            [batch.column("path"), batch.column("modified_at"), batch.column("length"),
-             pa.array(contents, type=pa.binary())],
-            names=["path", "modified_at", "length", "raw"])
+            size += len(contents[-1])
+            if size >= _READ_BATCH_BYTES:
+                part = batch.slice(start, len(contents))
+                yield pa.RecordBatch.from_arrays(
+                    [part.column(0), part.column(1), part.column(2), pa.array(contents, type=pa.binary())],
+                    names=names)
+                start, contents, size = start + len(contents), [], 0
+        if contents:
+            part = batch.slice(start, len(contents))
+            yield pa.RecordBatch.from_arrays(
+                [part.column(0), part.column(1), part.column(2), pa.array(contents, type=pa.binary())],
+                names=names)
 
 
 def list_tree(spark: SparkSession, root: str) -> DataFrame:

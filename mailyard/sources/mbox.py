@@ -128,17 +128,16 @@ def _count_envelopes(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBat
 
 
 def _split_ranges(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    """Messages of each range, one output batch per range, so a worker holds one range at a time."""
     for batch in batches:
         offsets = batch.column("offset").to_pylist()
-        paths, positions, raws = [], [], []
         for (path, _chunk, part), offset in zip(_ranges_of(batch), offsets):
-            for index, raw in enumerate(part.messages()):
-                paths.append(path)
-                positions.append(offset + index + 1)
-                raws.append(raw)
-        yield pa.RecordBatch.from_arrays(
-            [pa.array(paths, pa.string()), pa.array(positions, pa.int64()), pa.array(raws, pa.binary())],
-            names=["path", "position", "raw"])
+            raws = list(part.messages())
+            yield pa.RecordBatch.from_arrays(
+                [pa.array([path] * len(raws), pa.string()),
+                 pa.array(range(offset + 1, offset + 1 + len(raws)), pa.int64()),
+                 pa.array(raws, pa.binary())],
+                names=["path", "position", "raw"])
 
 
 def read_mbox(spark: SparkSession, root: str, chunk_bytes: int = MBOX_CHUNK_BYTES) -> DataFrame:

@@ -169,3 +169,26 @@ def test_listing_matches_a_walk_of_a_deep_uneven_tree(spark, tmp_path):
     got = {r["path"]: (r["raw"], r["length"]) for r in read_maildir(spark, root).collect()}
     assert {p: raw for p, (raw, _) in got.items()} == expected
     assert all(len(raw) == length for raw, length in got.values())
+
+
+def test_file_contents_are_returned_in_bounded_batches(tmp_path, monkeypatch):
+    import datetime as dt
+
+    import pyarrow as pa
+
+    from mailyard.sources import maildir
+    # Made-up file contents of growing size.
+    paths = []
+    for i in range(7):
+        path = tmp_path / f"{i}."
+        path.write_bytes(bytes([65 + i]) * (10 * i))
+        paths.append(str(path))
+    batch = pa.RecordBatch.from_arrays(
+        [pa.array(paths), pa.array([dt.datetime(2001, 1, 1)] * 7, pa.timestamp("us")),
+         pa.array([10 * i for i in range(7)], pa.int64())], names=["path", "modified_at", "length"])
+    monkeypatch.setattr(maildir, "_READ_BATCH_BYTES", 25)
+    out = list(maildir._read(iter([batch])))
+    assert len(out) > 1
+    rows = [row for b in out for row in zip(*[b.column(i).to_pylist() for i in range(4)])]
+    assert [(r[0], r[2], r[3]) for r in rows] == [(p, 10 * i, bytes([65 + i]) * (10 * i))
+                                               for i, p in enumerate(paths)]
