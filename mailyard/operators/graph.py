@@ -127,7 +127,7 @@ def _ordered(nid: Column) -> Column:
     whatever the addresses look like (a chain named in sorted order is the worst case
     for name order), and the id inside keeps the key exact.
     """
-    return F.struct(F.xxhash64(nid).alias("h"), nid.alias("a"))
+    return F.struct(F.xxhash64(nid).alias("h"), nid.alias("id"))
 
 
 def _large_star(edges: DataFrame) -> DataFrame:
