@@ -9,6 +9,7 @@ down to k rows, or on histograms whose size is bounded by their calendar (24 hou
 
 from __future__ import annotations
 
+import datetime as dt
 from functools import reduce
 
 from pyspark.sql import Column, DataFrame, Window
@@ -72,16 +73,32 @@ def hour_report(messages: DataFrame, tz: str = "UTC") -> DataFrame:
     return _histogram(stats.count_by_hour(messages, tz), "hour", F.col("hour").cast("string"))
 
 
+def sent_within_years(first: int, last: int) -> Column:
+    """A ``sent_at`` range holding every instant whose year, in any time zone, lies in
+    [first, last]: the UTC years widened by a day each way.
+
+    The bounds are constants, so the filter reaches the Parquet reader and row groups
+    outside the range are skipped; the exact year test still follows the calendar.
+    """
+    day = 86400
+    start = dt.datetime(first, 1, 1, tzinfo=dt.timezone.utc).timestamp() - day
+    end = dt.datetime(last + 1, 1, 1, tzinfo=dt.timezone.utc).timestamp() + day
+    return ((F.col("sent_at") >= F.timestamp_seconds(F.lit(int(start))))
+            & (F.col("sent_at") < F.timestamp_seconds(F.lit(int(end)))))
+
+
 def month_report(messages: DataFrame, year: int = 2001, tz: str = "UTC") -> DataFrame:
     """One year's messages per month, labelled Jan to Dec."""
     names = F.array(*[F.lit(n) for n in MONTH_LABELS])
-    counts = stats.count_by_month(messages, tz).where(F.col("year") == year)
+    counts = (stats.count_by_month(messages.where(sent_within_years(year, year)), tz)
+              .where(F.col("year") == year))
     return _histogram(counts, "month", F.element_at(names, F.col("month")))
 
 
 def year_report(messages: DataFrame, first: int = 1997, last: int = 2002, tz: str = "UTC") -> DataFrame:
     """Messages per year within [first, last]; implausible years fall outside and are left out."""
-    counts = stats.count_by_year(messages, tz).where(F.col("year").between(first, last))
+    counts = (stats.count_by_year(messages.where(sent_within_years(first, last)), tz)
+              .where(F.col("year").between(first, last)))
     return _histogram(counts, "year", F.col("year").cast("string"))
 
 

@@ -2,10 +2,12 @@
 
 from __future__ import annotations
 
+import pytest
 from pyspark.sql import functions as F
 
 from mailyard import schema
-from mailyard.operators import reports
+from mailyard.functions.calendar import MONTH_LABELS
+from mailyard.operators import reports, statistics
 from mailyard.operators.transforms import parse_messages
 from mailyard.plans import archive, imports, jobs
 from mailyard.sources import tables
@@ -75,3 +77,22 @@ def test_small_tables_are_spread_at_the_scan_and_large_ones_are_not(spark, scrat
     rows.repartition(cores * 2).write.parquet(f"{scratch}/many")
     assert "RoundRobinPartitioning" in physical(tables.read_mail_table(spark, f"{scratch}/one"))
     assert "Exchange" not in physical(tables.read_mail_table(spark, f"{scratch}/many"))
+
+
+def test_year_reports_skip_rows_outside_their_years(spark):
+    plan = physical(reports.month_report(archive.messages(spark, BASE), 2001))
+    scan = [line for line in plan.splitlines() if "PushedFilters" in line][0]
+    assert "GreaterThanOrEqual(sent_at" in scan and "LessThan(sent_at" in scan
+
+
+@pytest.mark.parametrize("tz", ["UTC", "Pacific/Kiritimati", "Pacific/Pago_Pago"])
+def test_year_reports_equal_the_unrestricted_counts(spark, tz):
+    messages = archive.messages(spark, data_path("odd"))
+    months = {MONTH_LABELS[r["month"] - 1]: r["n"]
+              for r in statistics.count_by_month(messages, tz).collect() if r["year"] == 2001}
+    got = {r["label"]: r["value"] for r in reports.month_report(messages, 2001, tz).collect()}
+    assert got == months
+    years = {r["year"]: r["n"] for r in statistics.count_by_year(messages, tz).collect()
+             if 1997 <= r["year"] <= 2002}
+    got_years = {int(r["label"]): r["value"] for r in reports.year_report(messages, 1997, 2002, tz).collect()}
+    assert got_years == years
