@@ -7,9 +7,10 @@ but not including, the line break before the next envelope line, or to the end o
 file. Bytes before the first envelope line are not a message. ``>From `` lines are
 left as they are and bytes are never re-encoded.
 
-Two readers apply this rule: :func:`split_mbox` splits files already loaded as one
-row each (a file must then fit in one task), and :func:`read_mbox` reads files from a
-filesystem in byte ranges, so one very large archive is split by many tasks.
+Two readers apply this rule, both splitting one large archive in many tasks:
+:func:`split_mbox` takes files already loaded as one row each (so a file stays under
+2 GiB) and cuts each into segments at envelope lines, and :func:`read_mbox` reads
+files from a filesystem in byte ranges, with no size limit.
 """
 
 from __future__ import annotations
@@ -17,7 +18,7 @@ from __future__ import annotations
 from collections.abc import Iterator
 
 import pyarrow as pa
-from pyspark.sql import DataFrame, SparkSession, Window
+from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from mailyard.operators.transforms import path_labels
@@ -26,29 +27,70 @@ from mailyard.operators.transforms import path_labels
 ENVELOPE_BREAK = r"\r?\n(?=From )"
 
 
-def split_mbox(mbox_files: DataFrame) -> DataFrame:
+# Characters (bytes, in the ISO-8859-1 view) per segment that :func:`split_mbox` hands
+# to one task.
+SEGMENT_CHARS = 8 * 1024 * 1024
+# An envelope line's start: the beginning of the text or right after a line break.
+ENVELOPE_START = r"(?:\A|\n)From "
+
+
+def _segments(text: Column, segment_chars: int) -> Column:
+    """The text cut at envelope lines about every ``segment_chars`` characters, in order.
+
+    Every segment but the first starts with an envelope line, so no message is cut.
+    """
+    steps = F.sequence(F.lit(1), F.greatest(F.lit(1), F.ceil(F.length(text) / segment_chars)).cast("int"))
+    cuts = F.array_distinct(F.filter(
+        F.transform(steps, lambda k: F.position(F.lit("\nFrom "), text, k * segment_chars + 1)),
+        lambda p: p > 0))
+    starts = F.concat(F.array(F.lit(1)), F.transform(cuts, lambda p: p + 1))
+    ends = F.concat(F.transform(cuts, lambda p: p + 1), F.array(F.length(text) + 1))
+    return F.transform(starts, lambda start, i: F.substr(text, start, F.get(ends, i) - start))
+
+
+def split_mbox(mbox_files: DataFrame, segment_chars: int = SEGMENT_CHARS) -> DataFrame:
     """``(path, position, person, folder, raw)``: one row per message of each mbox file.
 
     ``position`` numbers messages from 1 within their file; identical messages stay
-    separate rows. Labels come from the mbox path as for any mail file. Each file is
-    split inside one task (ISO-8859-1 view, so byte offsets are character offsets);
-    the messages are then hash-partitioned by (path, position), so parsing and writing
-    the messages of one very large file is spread over all tasks instead of staying in
-    the task that split it.
+    separate rows. Labels come from the mbox path as for any mail file. The task that
+    reads a file only cuts it at envelope lines about every ``segment_chars``
+    characters (ISO-8859-1 view, so characters are bytes) and counts each segment's
+    envelope lines; a running sum of those counts gives each segment the position of
+    its first message. The segments are then spread over all tasks by (path, segment),
+    where they are split into messages, so a very large file is split by many tasks.
     """
     text = F.decode(F.col("raw"), "ISO-8859-1")
-    pieces = mbox_files.select(
-        "path", text.startswith("From ").alias("_starts_with_envelope"),
-        F.posexplode(F.split(text, ENVELOPE_BREAK, -1)).alias("_index", "_piece"))
+    cut = mbox_files.select("path", _segments(text, segment_chars).alias("_texts"))
+    counts = F.transform(F.col("_texts"), lambda t: F.regexp_count(t, F.lit(ENVELOPE_START)))
+    counted = cut.select("path", "_texts", counts.alias("_counts"))
+    offsets = F.transform(F.col("_counts"), lambda _c, i: F.aggregate(
+        F.slice(F.col("_counts"), 1, i), F.lit(0), lambda total, c: total + c))
+    segments = F.transform(F.col("_texts"), lambda t, i: F.struct(
+        i.alias("segment"), t.alias("text"), F.get(offsets, i).alias("offset"),
+        (i == F.size(F.col("_texts")) - 1).alias("last")))
+    spread = (counted.select("path", F.explode(segments).alias("_s"))
+              .select("path", F.col("_s.segment").alias("_segment"), F.col("_s.text").alias("_text"),
+                      F.col("_s.offset").alias("_offset"), F.col("_s.last").alias("_last"))
+              .repartition("path", "_segment"))
+    # A segment followed by another ends with the line break before that segment's
+    # envelope line, which belongs to no message.
+    body = F.col("_text")
+    trimmed = (F.when(F.col("_last"), body)
+               .when(body.endswith("\r\n"), F.substr(body, F.lit(1), F.length(body) - 2))
+               .when(body.endswith("\n"), F.substr(body, F.lit(1), F.length(body) - 1))
+               .otherwise(body))
+    pieces = spread.select(
+        "path", "_offset", body.startswith("From ").alias("_starts_with_envelope"),
+        F.posexplode(F.split(trimmed, ENVELOPE_BREAK, -1)).alias("_index", "_piece"))
     messages = pieces.where(F.col("_piece").startswith("From "))
     line_end = F.locate("\n", F.col("_piece"))
     content = F.when(line_end > 0, F.substr(F.col("_piece"), line_end + 1)).otherwise(F.lit(""))
-    position = F.col("_index") + F.when(F.col("_starts_with_envelope"), 1).otherwise(0)
+    position = (F.col("_offset") + F.col("_index")
+                + F.when(F.col("_starts_with_envelope"), 1).otherwise(0))
     person, folder = path_labels(F.col("path"))
     return messages.select(
         "path", position.cast("int").alias("position"), person.alias("person"),
-        folder.alias("folder"), F.encode(content, "ISO-8859-1").alias("raw")
-    ).repartition("path", "position")
+        folder.alias("folder"), F.encode(content, "ISO-8859-1").alias("raw"))
 
 
 def mbox_mail_rows(messages: DataFrame) -> DataFrame:

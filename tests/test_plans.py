@@ -60,12 +60,12 @@ def test_subject_decoding_runs_only_when_subjects_are_needed(spark):
     assert "ArrowEvalPython" in physical(parsed.groupBy("subject").count())
 
 
-def test_mbox_messages_are_spread_once_before_parsing(spark):
+def test_mbox_segments_are_spread_once_before_splitting(spark):
     plan = physical(imports.mbox_sent_counts(spark, BASE))
     exchanges = [line for line in plan.splitlines() if "Exchange" in line]
-    # One spread of the split messages, one shuffle for the count; nothing added by the parse.
+    # One spread of the file segments, one shuffle for the count; nothing added by the parse.
     assert len(exchanges) == 2
-    assert any("hashpartitioning(path" in line and "position" in line for line in exchanges)
+    assert any("hashpartitioning(path" in line and "_segment" in line for line in exchanges)
     assert "RoundRobinPartitioning" not in plan
 
 
