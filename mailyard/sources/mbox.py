@@ -7,9 +7,10 @@ but not including, the line break before the next envelope line, or to the end o
 file. Bytes before the first envelope line are not a message. ``>From `` lines are
 left as they are and bytes are never re-encoded.
 
-Two readers apply this rule: :func:`split_mbox` splits files already loaded as one
-row each (a file must then fit in one task), and :func:`read_mbox` reads files from a
-filesystem in byte ranges, so one very large archive is split by many tasks.
+Two readers apply this rule, both splitting one large archive in many tasks:
+:func:`split_mbox` takes files already loaded as one row each (so a file stays under
+2 GiB) and cuts each into segments at envelope lines, and :func:`read_mbox` reads
+files from a filesystem in byte ranges, with no size limit.
 """
 
 from __future__ import annotations
@@ -26,29 +27,87 @@ from mailyard.operators.transforms import path_labels
 ENVELOPE_BREAK = r"\r?\n(?=From )"
 
 
-def split_mbox(mbox_files: DataFrame) -> DataFrame:
+# Bytes per segment that :func:`split_mbox` hands to one task.
+SEGMENT_BYTES = 8 * 1024 * 1024
+_SEGMENTS = "path string, _segment int, _bytes binary, _offset long, _envelope_first boolean"
+
+
+def _cut_files(batches: Iterator[pa.RecordBatch], segment_bytes: int) -> Iterator[pa.RecordBatch]:
+    """Cut each file's bytes at envelope lines about every ``segment_bytes`` bytes.
+
+    A cut is the first envelope line in each window of ``segment_bytes`` (a window
+    without one gives no cut), so no message is cut. Each segment carries the number of
+    envelope lines before it in its file, and loses the line break before the next
+    segment's envelope line, which belongs to no message. ``bytes.find`` and
+    ``bytes.count`` read the file a constant number of times. Output batches are cut at
+    about ``segment_bytes`` bytes.
+    """
+    columns, held = [[], [], [], [], []], 0
+
+    def emit():
+        return pa.RecordBatch.from_arrays(
+            [pa.array(columns[0], pa.string()), pa.array(columns[1], pa.int32()),
+             pa.array(columns[2], pa.binary()), pa.array(columns[3], pa.int64()),
+             pa.array(columns[4], pa.bool_())],
+            names=["path", "_segment", "_bytes", "_offset", "_envelope_first"])
+
+    for batch in batches:
+        raws = batch.column("raw")
+        for row, path in enumerate(batch.column("path").to_pylist()):
+            data = raws[row].as_py()
+            if not data:
+                continue
+            cuts = [0]
+            for k in range(1, -(-len(data) // segment_bytes)):
+                found = data.find(_ENVELOPE, k * segment_bytes, (k + 1) * segment_bytes + len(_ENVELOPE) - 1)
+                if found != -1 and found + 1 < len(data):
+                    cuts.append(found + 1)
+            bounds = cuts + [len(data)]
+            before = 0
+            for index in range(len(cuts)):
+                start, end = bounds[index], bounds[index + 1]
+                first = data.startswith(_ENVELOPE[1:], start)
+                envelopes = data.count(_ENVELOPE, start, end) + (1 if first else 0)
+                piece = data[start:end]
+                if index + 1 < len(cuts):
+                    piece = piece[:-2] if piece.endswith(b"\r\n") else piece[:-1]
+                for column, value in zip(columns, (path, index, piece, before, first)):
+                    column.append(value)
+                before += envelopes
+                held += len(piece)
+                if held >= segment_bytes:
+                    yield emit()
+                    columns, held = [[], [], [], [], []], 0
+    if columns[0]:
+        yield emit()
+
+
+def split_mbox(mbox_files: DataFrame, segment_bytes: int = SEGMENT_BYTES) -> DataFrame:
     """``(path, position, person, folder, raw)``: one row per message of each mbox file.
 
     ``position`` numbers messages from 1 within their file; identical messages stay
-    separate rows. Labels come from the mbox path as for any mail file. Each file is
-    split inside one task (ISO-8859-1 view, so byte offsets are character offsets);
-    the messages are then hash-partitioned by (path, position), so parsing and writing
-    the messages of one very large file is spread over all tasks instead of staying in
-    the task that split it.
+    separate rows. Labels come from the mbox path as for any mail file. The task that
+    reads a file only cuts it at envelope lines about every ``segment_bytes`` bytes and
+    counts each segment's envelope lines (:func:`_cut_files`); the segments are then
+    spread over all tasks by (path, segment) and split into messages there (ISO-8859-1
+    view, so characters are bytes), so a very large file is split by many tasks.
     """
-    text = F.decode(F.col("raw"), "ISO-8859-1")
-    pieces = mbox_files.select(
-        "path", text.startswith("From ").alias("_starts_with_envelope"),
+    segments = (mbox_files.select("path", "raw")
+                .mapInArrow(lambda batches: _cut_files(batches, segment_bytes), _SEGMENTS)
+                .repartition("path", "_segment"))
+    text = F.decode(F.col("_bytes"), "ISO-8859-1")
+    pieces = segments.select(
+        "path", "_offset", "_envelope_first",
         F.posexplode(F.split(text, ENVELOPE_BREAK, -1)).alias("_index", "_piece"))
     messages = pieces.where(F.col("_piece").startswith("From "))
     line_end = F.locate("\n", F.col("_piece"))
     content = F.when(line_end > 0, F.substr(F.col("_piece"), line_end + 1)).otherwise(F.lit(""))
-    position = F.col("_index") + F.when(F.col("_starts_with_envelope"), 1).otherwise(0)
+    position = (F.col("_offset") + F.col("_index")
+                + F.when(F.col("_envelope_first"), 1).otherwise(0))
     person, folder = path_labels(F.col("path"))
     return messages.select(
         "path", position.cast("int").alias("position"), person.alias("person"),
-        folder.alias("folder"), F.encode(content, "ISO-8859-1").alias("raw")
-    ).repartition("path", "position")
+        folder.alias("folder"), F.encode(content, "ISO-8859-1").alias("raw"))
 
 
 def mbox_mail_rows(messages: DataFrame) -> DataFrame:

@@ -11,6 +11,7 @@ import random
 import pyarrow.parquet as pq
 import pytest
 
+from mailyard.sources.maildir import read_mbox_files
 from mailyard.sources.mbox import read_mbox, split_mbox
 from conftest import data_path
 
@@ -93,3 +94,17 @@ def test_import_from_disk_equals_import_of_the_table(spark, tree, tmp_path):
     whole = spark.read.parquet(str(tmp_path / "whole"))
     assert ranges.count() == whole.count() > 0
     assert ranges.exceptAll(whole).count() == 0 and whole.exceptAll(ranges).count() == 0
+
+
+@pytest.mark.parametrize("segment_bytes", [1, 2, 3, 5, 8, 64, 500])
+def test_segments_give_the_rows_of_the_whole_split(spark, tree, segment_bytes):
+    root, want = tree
+    table = read_mbox_files(spark, root)
+    assert rows(split_mbox(table, segment_bytes=segment_bytes), root) == want
+
+
+@pytest.mark.parametrize("folder", ["sf0.001", "odd"])
+def test_stored_archives_split_in_segments(spark, folder):
+    table = spark.read.parquet(os.path.join(data_path(folder), "mbox_files.parquet"))
+    whole = sorted(tuple(r) for r in split_mbox(table, segment_bytes=1 << 30).collect())
+    assert whole and sorted(tuple(r) for r in split_mbox(table, segment_bytes=700).collect()) == whole
