@@ -88,6 +88,9 @@ def pagerank(messages: DataFrame, tolerance: float = 1e-6, max_iterations: int =
         "s", "d", (F.col("w") / F.col("out_w")).alias("share"),
         (F.col("degree") > heavy_out_edges).alias("_heavy")))
     light = links.where(~F.col("_heavy")).drop("_heavy").repartition(parts, "s").persist()
+    # Build the cache before the first round: its partitioning is known to the planner
+    # only once it exists, and the first round would otherwise shuffle the edges again.
+    light.count()
     heavy = links.where(F.col("_heavy")).drop("_heavy")
     hot = _materialize(sources.where(F.col("degree") > heavy_out_edges).select(F.col("s").alias("nid")))
     any_hot = hot.limit(1).count() > 0

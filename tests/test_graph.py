@@ -99,3 +99,29 @@ def test_groups_fail_loudly_when_rounds_run_out(spark):
                                "sender string, recipients array<string>")
     with pytest.raises(RuntimeError):
         connected_groups(df, max_rounds=1).collect()
+
+
+def test_pagerank_rounds_read_edges_without_a_shuffle(spark, monkeypatch):
+    from mailyard.operators import graph
+    plans = []
+    materialize = graph._materialize
+
+    def keep_plan(df):
+        plans.append(df._jdf.queryExecution().executedPlan().toString())
+        return materialize(df)
+
+    monkeypatch.setattr(graph, "_materialize", keep_plan)
+    threshold = spark.conf.get("spark.sql.autoBroadcastJoinThreshold")
+    spark.conf.set("spark.sql.autoBroadcastJoinThreshold", "-1")
+    try:
+        graph.pagerank(messages(spark, data_path("sf0.001")).select("sender", "recipients")).collect()
+    finally:
+        spark.conf.set("spark.sql.autoBroadcastJoinThreshold", threshold)
+    # The cached edge table (s, d, share) is scanned in every round.
+    rounds = [plan for plan in plans if "InMemoryTableScan [s#" in plan]
+    assert rounds
+    for plan in rounds:
+        lines = [line.strip() for line in plan.splitlines()]
+        scan = next(i for i, line in enumerate(lines) if "InMemoryTableScan [s#" in line)
+        # The cached edges feed the join through a sort only, never through an exchange.
+        assert "Sort" in lines[scan - 1] and "Exchange" not in lines[scan - 1]
