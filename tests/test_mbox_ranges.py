@@ -1,4 +1,5 @@
-"""Reading mbox files from disk in byte ranges gives exactly the rows of splitting them whole.
+"""Reading mbox files from disk in byte ranges, and splitting stored mbox rows in
+segments, both give exactly the rows of splitting each file whole.
 
 All envelopes, addresses and messages are made up for the test.
 """
