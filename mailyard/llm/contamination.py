@@ -13,17 +13,17 @@ from collections.abc import Iterator
 
 import numpy as np
 import pyarrow as pa
-from pyspark.core.broadcast import Broadcast
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from mailyard.llm.marks import mark_table, marked
 from mailyard.llm.tables import read_table
 from mailyard.llm.words import ALPHANUMERIC_LOWER, Words, batches, split_words
 from mailyard.session import materialize
 
 WINDOW_WORDS = 10
 SHINGLE_WORDS = 3
-# Marks shingles in a broadcast bit table of fixed size; a false mark only costs a look.
+# Size of the broadcast table that tells tasks which shingles are wanted: 2 MiB.
 FILTER_BITS = 24
 
 
@@ -57,31 +57,12 @@ def _item_windows(items: DataFrame) -> DataFrame:
         .mapInArrow(cut, "item string, window string, size long, shingle long, position long").distinct()
 
 
-def _bits(hashes: np.ndarray) -> np.ndarray:
-    return (hashes >> np.uint64(64 - FILTER_BITS)).astype(np.int64)
-
-
-def _marked(shingles: DataFrame) -> Broadcast:
-    """A broadcast bit table of ``shingles``, of 2 MiB however many there are."""
-
-    def mark(source: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        table = np.zeros(1 << FILTER_BITS, bool)
-        for batch in source:
-            table[_bits(batch.column("shingle").to_numpy().view(np.uint64))] = True
-        yield pa.RecordBatch.from_arrays([pa.array([np.packbits(table).tobytes()])], ["bits"])
-
-    table = np.zeros(1 << FILTER_BITS >> 3, np.uint8)
-    for row in shingles.select("shingle").coalesce(8).mapInArrow(mark, "bits binary").toLocalIterator():
-        table |= np.frombuffer(row.bits, np.uint8)
-    return shingles.sparkSession.sparkContext.broadcast(table.tobytes())
-
-
-def _found(words: Words, marks: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+def _found(words: Words, marks: tuple[int, bytes]) -> tuple[np.ndarray, np.ndarray]:
     """(word numbers, hashes) of the shingles and single words that are marked."""
     places, hashes = [], []
     for n in (SHINGLE_WORDS, 1):
         grams, whole = words.grams(n)
-        at = np.flatnonzero(marks[_bits(grams)] & whole)
+        at = np.flatnonzero(marked(marks, grams) & whole)
         places.append(at)
         hashes.append(grams[at].view(np.int64))
     return np.concatenate(places), np.concatenate(hashes)
@@ -89,10 +70,10 @@ def _found(words: Words, marks: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
 
 def _shingle_counts(docs: DataFrame, windows: DataFrame) -> DataFrame:
     """(shingle, n): how often each shingle of the items occurs in all documents."""
-    shared = _marked(windows)
+    shared = mark_table(windows, "shingle", FILTER_BITS)
 
     def count(source: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        marks = np.unpackbits(np.frombuffer(shared.value, np.uint8)).astype(bool)
+        marks = shared.value
         for _, texts in batches(source):
             values, counts = np.unique(_found(split_words(texts, ALPHANUMERIC_LOWER), marks)[1], return_counts=True)
             yield pa.RecordBatch.from_arrays([pa.array(values), pa.array(counts)], ["shingle", "n"])
@@ -107,11 +88,11 @@ def _candidates(docs: DataFrame, shingles: DataFrame) -> DataFrame:
     An occurrence has its word number ``place`` in the document, up to nine words on
     either side in ``around``, and its own position ``at`` among those.
     """
-    shared = _marked(shingles)
+    shared = mark_table(shingles, "shingle", FILTER_BITS)
     kind = docs.schema["doc_id"].dataType.simpleString()
 
     def look(source: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        marks = np.unpackbits(np.frombuffer(shared.value, np.uint8)).astype(bool)
+        marks = shared.value
         for others, texts in batches(source):
             words = split_words(texts, ALPHANUMERIC_LOWER)
             plain = words.data.translate(ALPHANUMERIC_LOWER)

@@ -142,6 +142,16 @@ def identify_languages(docs: DataFrame, model: LanguageModel | None) -> DataFram
         .mapInArrow(score, f"doc_id {kind}, lang_pred string, score double")
 
 
+def keep_identified(docs: DataFrame) -> DataFrame:
+    """The rows of ``docs``, with all their columns, whose language can be told.
+
+    The model learns from the rows' own ``lang``. Texts without a letter are rejected.
+    """
+    known = identify_languages(docs, train_language_model(docs))
+    rejected = known.where(F.col("lang_pred") == UNDETERMINED).select(F.col("doc_id").alias("_rejected")).distinct()
+    return docs.join(rejected, F.col("doc_id").eqNullSafe(F.col("_rejected")), "left_anti")
+
+
 def document_languages(spark: SparkSession, base_dir: str) -> DataFrame:
     """Language of every document, learned from three of four folds of the labelled rows."""
     docs = read_table(spark, base_dir, "documents")

@@ -5,6 +5,8 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from mailyard.session import scratch_path
+
 
 def read_table(spark: SparkSession, base_dir: str, name: str) -> DataFrame:
     return spark.read.parquet(f"{base_dir}/{name}.parquet")
@@ -13,3 +15,10 @@ def read_table(spark: SparkSession, base_dir: str, name: str) -> DataFrame:
 def fold(key: Column, folds: int) -> Column:
     """Fold of a row, from 0 up to ``folds`` - 1: the CRC-32 of its key's text. Null keys are in 0."""
     return F.coalesce(F.crc32(key.cast("string")) % folds, F.lit(0))
+
+
+def stored(df: DataFrame, name: str) -> DataFrame:
+    """``df`` written once, compressed, to a fresh table in the shared checkpoint folder and read back."""
+    path = scratch_path(df.sparkSession, name)
+    df.write.parquet(path)
+    return df.sparkSession.read.schema(df.schema).parquet(path)
