@@ -110,7 +110,7 @@ def train_quality_model(docs: DataFrame, labels: DataFrame, sample_rows: int = 6
     known = (labels.where(F.col("quality").isNotNull() & F.col("doc_id").isNotNull())
              .groupBy("doc_id").agg(F.max("quality").cast("double").alias("quality"))
              .orderBy(F.xxhash64("doc_id"), "doc_id").limit(sample_rows))
-    texts = docs.join(F.broadcast(known), "doc_id").select(
+    texts = docs.select("doc_id", "text").join(F.broadcast(known), "doc_id").select(
         "quality", F.col("text").cast("binary").alias("text"))
 
     def features(source: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
