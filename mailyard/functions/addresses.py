@@ -12,8 +12,16 @@ from pyspark.sql import functions as F
 
 from mailyard.functions.headers import java_trim
 
+# A comment may hold escaped characters and further comments, here up to four deep.
+COMMENT = r"\((?:[^()\\]|\\.)*+\)"
+for _ in range(3):
+    COMMENT = r"\((?:[^()\\]|\\.|" + COMMENT + r")*+\)"
+
+# What may stand before an angle address: quoted strings, comments and plain text.
+BEFORE_ANGLE = r'^((?:"(?:[^"\\]|\\.)*+"|' + COMMENT + r'|[^"<(])*+)'
+
 # One entry of an address list: quoted strings, comments, angle addresses and plain text.
-ENTRY = r'(?:"(?:[^"\\]|\\.)*+"|\([^()]*\)|<[^<>]*>|[^,"()<>])++'
+ENTRY = r'(?:"(?:[^"\\]|\\.)*+"|' + COMMENT + r'|<[^<>]*>|[^,"()<>])++'
 
 # A whole list made only of well-formed entries and commas.
 WELL_FORMED_LIST = r"^(?:" + ENTRY + r"|,)*+$"
@@ -61,13 +69,13 @@ def _unquote(name: Column) -> Column:
 
 def mailbox_parts(entry: Column) -> tuple[Column, Column]:
     """(name, addr) of one address entry; see :func:`render_mailbox`."""
-    has_angle = entry.rlike("<[^<>]*>")
-    angle_addr = java_trim(F.regexp_extract(entry, "<([^<>]*)>", 1))
+    has_angle = entry.rlike(BEFORE_ANGLE + "<[^<>]*>")
+    angle_addr = java_trim(F.regexp_extract(entry, BEFORE_ANGLE + "<([^<>]*)>", 2))
     angle_name = _unquote(java_trim(
-        F.regexp_extract(entry, r'^((?:"(?:[^"\\]|\\.)*+"|[^"<])*)<', 1)))
-    has_comment = entry.rlike(r"\([^()]*\)")
-    comment_name = java_trim(F.regexp_extract(entry, r"\(([^()]*)\)", 1))
-    comment_addr = java_trim(F.regexp_replace(entry, r"\([^()]*\)", ""))
+        F.regexp_extract(entry, BEFORE_ANGLE + "<", 1)))
+    has_comment = entry.rlike(COMMENT)
+    comment_name = java_trim(F.regexp_replace(F.regexp_extract(entry, COMMENT, 0), r"\A\(|\)\z", ""))
+    comment_addr = java_trim(F.regexp_replace(entry, COMMENT, ""))
     addr = (F.when(has_angle, angle_addr)
             .when(has_comment, comment_addr)
             .otherwise(entry))

@@ -13,6 +13,8 @@ from itertools import chain
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
+from mailyard.functions.calendar import MONTH_LABELS
+
 DATE_PATTERN = (
     r"^\s*(?:[A-Za-z]+\s*,?\s*)?"        # optional weekday
     r"(\d{1,2})\s+([A-Za-z]{3})\s+(\d{2,4})\s+"  # day, month name, year
@@ -21,22 +23,19 @@ DATE_PATTERN = (
     r"\s*(?:\(.*\))?\s*$"                # optional trailing comment
 )
 
-# English month abbreviations, in calendar order.
-MONTHS = ["jan", "feb", "mar", "apr", "may", "jun", "jul", "aug", "sep", "oct", "nov", "dec"]
-
-# Named zones of RFC 5322 with their fixed offsets (daylight names included).
+# Named zones of RFC 5322 with their fixed offsets in minutes (daylight names included).
 NAMED_ZONES = {
-    "UT": "+00:00", "GMT": "+00:00", "Z": "+00:00",
-    "EST": "-05:00", "EDT": "-04:00",
-    "CST": "-06:00", "CDT": "-05:00",
-    "MST": "-07:00", "MDT": "-06:00",
-    "PST": "-08:00", "PDT": "-07:00",
+    "UT": 0, "GMT": 0, "Z": 0,
+    "EST": -300, "EDT": -240,
+    "CST": -360, "CDT": -300,
+    "MST": -420, "MDT": -360,
+    "PST": -480, "PDT": -420,
 }
 
 
 def _month_number() -> Column:
     return F.create_map(*chain.from_iterable(
-        (F.lit(name), F.lit(i + 1)) for i, name in enumerate(MONTHS)))
+        (F.lit(name.lower()), F.lit(i + 1)) for i, name in enumerate(MONTH_LABELS)))
 
 
 def _zone_offset() -> Column:
@@ -56,7 +55,7 @@ def date_fields(value: Column) -> Column:
     groups = _MATCHED + "|".join(f"${i}" for i in range(1, 8))
     replaced = F.regexp_replace(value, DATE_PATTERN, groups)
     return F.when(F.startswith(replaced, F.lit(_MATCHED)),
-                  F.split(F.substring(replaced, 2, 1 << 20), r"\|", -1))
+                  F.split(F.substr(replaced, F.lit(2)), r"\|", -1))
 
 
 def instant_from_fields(fields: Column) -> Column:
@@ -76,13 +75,13 @@ def instant_from_fields(fields: Column) -> Column:
     second = F.coalesce(F.nullif(group(6), F.lit("")).try_cast("int"), F.lit(0))
     zone = group(7)
     numeric = zone.rlike(r"^[+-]\d{4}$")
-    zone_minutes = F.substring(zone, 4, 2).try_cast("int")
-    numeric_offset = F.when(
-        numeric & (zone_minutes < 60),
-        F.concat(F.substring(zone, 1, 3), F.lit(":"), F.substring(zone, 4, 2)))
+    hours, minutes = F.substring(zone, 2, 2).try_cast("int"), F.substring(zone, 4, 2).try_cast("int")
+    numeric_offset = F.when(numeric & (minutes < 60),
+                            F.when(F.startswith(zone, F.lit("-")), -1).otherwise(1) * (hours * 60 + minutes))
     offset = F.when(numeric, numeric_offset).otherwise(F.try_element_at(_zone_offset(), F.upper(zone)))
-    instant = F.try_make_timestamp(year, month, day, hour, minute,
-                                   second.cast("decimal(16,6)"), offset)
+    # Subtracting minutes takes every written offset; zone names stop at 18 hours.
+    instant = F.timestamp_add("MINUTE", -offset, F.try_make_timestamp(
+        year, month, day, hour, minute, second.cast("decimal(16,6)"), F.lit("UTC")))
     return F.when(fields.isNotNull() & offset.isNotNull() & (second < 60), instant)
 
 

@@ -22,7 +22,7 @@ HEADER_END = r"(?:\A|\r?\n)\r?\n"
 FOLDED_BREAK = r"\r?\n(?=[ \t])"
 
 # Bytes 0x00 to 0x20 at either end, the characters Java's String.trim removes.
-EDGE_CONTROL = r"^[\x00-\x20]+|[\x00-\x20]+$"
+EDGE_CONTROL = r"\A[\x00-\x20]+|[\x00-\x20]+\z"
 
 
 # Bytes searched for the end of the header block before the whole message is decoded.

@@ -26,15 +26,33 @@ def _decoder():
     """
     if not _DECODER:
         def decode_all(values: pd.Series) -> pd.Series:
-            from email.header import decode_header, make_header
+            import binascii
+            import quopri
+            import re
+
+            word = re.compile(r"=\?([^?*\s]+)(?:\*[^?\s]*)?\?([BbQq])\?([^?\s]*)\?=")
+            # White space between two encoded words belongs to neither.
+            any_word = r"=\?[^?\s]+\?[BbQq]\?[^?\s]*\?="
+            run = re.compile(rf"{any_word}(?:\s+{any_word})*")
+
+            def decode_run(found):
+                parts = []
+                for charset, kind, data in word.findall(found[0]):
+                    try:
+                        "".encode(charset)
+                        raw = (binascii.a2b_base64(data + "=" * (-len(data) % 4)) if kind in "Bb"
+                               else quopri.decodestring(data.encode(), header=True))
+                    except (binascii.Error, LookupError, ValueError):
+                        return found[0]
+                    # A character may be split over two words of one character set.
+                    if parts and parts[-1][0] == charset.lower():
+                        parts[-1] = (parts[-1][0], parts[-1][1] + raw)
+                    else:
+                        parts.append((charset.lower(), raw))
+                return "".join(raw.decode(charset, "replace") for charset, raw in parts)
 
             def decode_one(text):
-                if text is None:
-                    return None
-                try:
-                    return str(make_header(decode_header(text)))
-                except Exception:
-                    return text
+                return None if text is None else run.sub(decode_run, text)
             return values.map(decode_one)
         _DECODER.append(F.pandas_udf(decode_all, T.StringType()))
     return _DECODER[0]
@@ -45,7 +63,8 @@ def decode_encoded_words(subject: Column) -> Column:
 
     Spark has no RFC 2047 decoder, so this is the one Python step of parsing. Only
     values that contain ``=?`` are sent to it (others go as NULL and cost nothing but
-    the Arrow null mask); plain values pass through unchanged.
+    the Arrow null mask); plain values pass through unchanged. Bytes that don't fit the
+    named character set become U+FFFD; words of an unknown set stay as written.
     """
     decoded = _decoder()(F.when(subject.contains("=?"), subject))
     return F.when(subject.contains("=?"), decoded).otherwise(subject)

@@ -65,7 +65,7 @@ def pagerank(messages: DataFrame, tolerance: float = 1e-6, max_iterations: int =
     Edge u -> v weighs the number of To entries from u to v; a node without out-edges
     spreads its rank evenly over all nodes. Iterates until no rank changes by more than
     ``tolerance`` relative to itself (the remaining error is then below about six times
-    that) or ``max_iterations`` is reached.
+    that); raises ``RuntimeError`` if that takes more than ``max_iterations`` rounds.
 
     The edge table, the largest input of every round, is checkpointed once, then
     hash-partitioned by source and cached, so each round shuffles only the per-node
@@ -118,6 +118,8 @@ def pagerank(messages: DataFrame, tolerance: float = 1e-6, max_iterations: int =
             ranks = updated.drop("_previous")
             if change < tolerance:
                 break
+        else:
+            raise RuntimeError(f"PageRank did not converge in {max_iterations} rounds")
     finally:
         light.unpersist()
     return ranks.join(ids, "nid").select(F.col("node").alias("address"), "rank")

@@ -15,7 +15,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from mailyard.operators import transforms
-from mailyard.session import materialize, scratch_path
+from mailyard.session import materialize, scratch_path, table_exists
 from mailyard.sinks import write_charts, write_counts, write_table
 from mailyard.sources import tables
 from mailyard.sources.mbox import MBOX_CHUNK_BYTES, mbox_mail_rows, read_mbox, split_mbox
@@ -128,10 +128,10 @@ def resume_import(spark: SparkSession, base: str) -> DataFrame:
 
 
 def _steps_done(spark: SparkSession, progress: str) -> set[str]:
-    try:
-        return {r["step"] for r in spark.read.parquet(progress).select("step").distinct().collect()}
-    except Exception:
+    if not table_exists(spark, progress):
         return set()
+    steps = spark.read.schema("step string").parquet(progress).distinct().collect()
+    return {r["step"] for r in steps}
 
 
 def _record_step(spark: SparkSession, progress: str, step: str) -> None:

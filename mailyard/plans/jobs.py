@@ -122,7 +122,7 @@ def run_quarantine(spark: SparkSession, mail_table: str, quarantine_target: str,
     The raw mail is parsed once: the parsed rows with their reasons are staged below
     the checkpoint folder, and both tables are written from the staged rows.
     """
-    mails = tables.spread_small_input(spark.read.schema(schema.MAIL_ROWS).parquet(mail_table))
+    mails = spark.read.schema(schema.MAIL_ROWS).parquet(mail_table)
     staged = scratch_path(spark, "parsed_with_reasons")
     write_table(quality.with_reasons(mails), staged)
     parsed = spark.read.parquet(staged)

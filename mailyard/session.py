@@ -58,6 +58,20 @@ def scratch_path(spark: SparkSession, name: str) -> str:
     return f"{checkpoint_root(spark)}/{name}-{uuid.uuid4().hex[:12]}"
 
 
+def table_exists(spark: SparkSession, path: str) -> bool:
+    """Whether a folder holds table files yet.
+
+    Only a missing or still empty folder counts as no table. Files that can't be read
+    make the table's reader fail later, instead of passing for an empty table here.
+    """
+    target = spark._jvm.org.apache.hadoop.fs.Path(path)
+    files = target.getFileSystem(spark._jsc.hadoopConfiguration())
+    if not files.exists(target):
+        return False
+    names = [status.getPath().getName() for status in files.listStatus(target)]
+    return any(name[0] not in "._" or "=" in name for name in names)
+
+
 def materialize(df: DataFrame) -> DataFrame:
     """Checkpoint ``df`` into the shared checkpoint folder and return the stored copy.
 

@@ -26,27 +26,24 @@ def load(spark: SparkSession, base: str, name: str) -> DataFrame:
     return reader.parquet(table_path(base, name))
 
 
-def spread_small_input(scan: DataFrame) -> DataFrame:
-    """Round-robin a freshly scanned table over the cluster's cores when it has fewer splits.
+def spread_over_cores(scan: DataFrame) -> DataFrame:
+    """Deal a scanned table's rows out to every core, for small tables stored in one piece.
 
-    Parsing costs CPU per message. A large table is read in many splits already and is
-    left alone (no shuffle); a small table stored as one Parquet row group would
-    otherwise be parsed by a single task. Call it on a scan, not on a plan with
-    shuffles: counting partitions of such a plan would run its shuffles.
+    This shuffles all its bytes. Large tables are better written in smaller row groups
+    or more files, which are read in parallel without a shuffle.
     """
-    cores = scan.sparkSession.sparkContext.defaultParallelism
-    return scan.repartition(cores) if scan.rdd.getNumPartitions() < cores else scan
+    return scan.repartition(scan.sparkSession.sparkContext.defaultParallelism)
 
 
-def read_mail_table(spark: SparkSession, source: str) -> DataFrame:
+def read_mail_table(spark: SparkSession, source: str, spread: bool = False) -> DataFrame:
     """Full scan of a stored mail table, skipping rows that hold no raw message.
 
     Rows with an empty (zero-byte) raw are kept here; the parser skips them. The
-    ``isNotNull`` filter is pushed into the Parquet scan. A table in fewer splits than
-    cores is spread over them (see :func:`spread_small_input`).
+    ``isNotNull`` filter is pushed into the Parquet scan. ``spread`` deals the rows out
+    to all cores first (see :func:`spread_over_cores`).
     """
-    return spread_small_input(spark.read.schema(schema.MAIL_ROWS).parquet(source)
-                              .where(F.col("raw").isNotNull()))
+    rows = spark.read.schema(schema.MAIL_ROWS).parquet(source).where(F.col("raw").isNotNull())
+    return spread_over_cores(rows) if spread else rows
 
 
 def write_mail_table(mails: DataFrame, target: str) -> None:

@@ -29,6 +29,8 @@ from mailyard.functions.calendar import calendar_parts
 from mailyard.functions.subjects import thread_of
 from mailyard.operators import transforms
 from mailyard.operators.reports import rank_counts
+from mailyard.session import table_exists
+
 
 def read_stream(spark: SparkSession, source: str, table_schema, files_per_batch: int | None = None) -> DataFrame:
     """Parquet files under ``source`` (a folder or glob) as a stream with a declared schema."""
@@ -38,14 +40,6 @@ def read_stream(spark: SparkSession, source: str, table_schema, files_per_batch:
     return reader.parquet(source)
 
 
-def _table_exists(spark: SparkSession, path: str) -> bool:
-    try:
-        spark.read.parquet(path).limit(0).collect()
-        return True
-    except Exception:
-        return False
-
-
 def _append_batch(batch: DataFrame, target: str, epoch: int) -> None:
     """Write a micro-batch's rows as partition ``_batch=<epoch>`` of ``target``, replacing
     that partition if the batch is replayed after a restart."""
@@ -83,7 +77,7 @@ def read_counts(spark: SparkSession, target: str, keys: list[str], empty_schema=
     task. ``empty_schema`` (the counts' schema) gives an empty result when no batch has
     written anything yet.
     """
-    if not _table_exists(spark, target):
+    if not table_exists(spark, target):
         if empty_schema is None:
             raise FileNotFoundError(target)
         return spark.createDataFrame([], empty_schema).select(*keys, "n")

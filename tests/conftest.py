@@ -1,24 +1,14 @@
-"""Shared fixtures: one local Spark session and the test-data folders.
+"""Shared fixtures: one local Spark session.
 
-The folder holding sf0.001, sf0.01, sf0.1 and odd comes from TEST_DATA_DIR. The
-session runs in a Los Angeles time zone on purpose: every result must be the same as
+The session runs in a Los Angeles time zone on purpose: every result must be the same as
 in UTC.
 """
 
 from __future__ import annotations
 
-import os
-
 import pytest
 from pyspark.sql import SparkSession
 
-DATA_DIR = os.environ["TEST_DATA_DIR"]
-
-
-def data_path(name: str) -> str:
-    return os.path.join(DATA_DIR, name)
-
-
 @pytest.fixture(scope="session")
 def spark(tmp_path_factory):
     checkpoints = tmp_path_factory.mktemp("checkpoints")

@@ -12,7 +12,7 @@ from mailbuilder import mails, message
 from mailyard.operators.statistics import count_received, count_received_with_copies
 from mailyard.operators.transforms import copy_recipients, parse_messages
 from mailyard.plans import jobs
-from conftest import data_path
+from datafolders import data_path
 
 RAWS = [
     message(["From: ann@example.com", "To: Bob <bob@example.com>, cy@example.com",

@@ -8,7 +8,7 @@ from pyspark.sql import functions as F
 
 from mailyard.operators.graph import connected_groups, graph_edges, graph_nodes, pagerank
 from mailyard.plans.archive import messages
-from conftest import data_path
+from datafolders import data_path
 
 
 @pytest.fixture(scope="module", params=["sf0.001", "odd"])

@@ -14,7 +14,7 @@ from mailyard.operators.transforms import mails_from_files
 from mailyard.plans.imports import import_resumable, upsert_into, upsert_listing
 from mailyard.plans.jobs import run_quarantine
 from mailyard.sources import tables
-from conftest import data_path
+from datafolders import data_path
 
 ODD = data_path("odd")
 

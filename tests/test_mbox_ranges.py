@@ -14,7 +14,7 @@ import pytest
 
 from mailyard.sources.maildir import read_mbox_files
 from mailyard.sources.mbox import read_mbox, split_mbox
-from conftest import data_path
+from datafolders import data_path
 
 CASES = {
     "plain": b"From a@x.test Mon Jan  1 00:00:00 2001\nFrom: a@x.test\n\nhello\n>From q\n"

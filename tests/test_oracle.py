@@ -7,7 +7,7 @@ import pytest
 from mailyard.plans import archive, archive_sql, imports, imports_sql, jobs, jobs_sql
 from mailyard.plans import streams
 from oracle import assert_same
-from conftest import data_path
+from datafolders import data_path
 
 CASES = {
     "count_by_year": (archive.count_by_year, archive_sql.COUNT_BY_YEAR),

@@ -11,7 +11,7 @@ from mailyard.operators import reports, statistics
 from mailyard.operators.transforms import parse_messages
 from mailyard.plans import archive, imports, jobs
 from mailyard.sources import tables
-from conftest import data_path
+from datafolders import data_path
 
 BASE = data_path("sf0.001")
 

@@ -10,7 +10,7 @@ import pytest
 
 from mailyard.operators.reports import CHARTS
 from mailyard.sinks import write_charts, write_counts, write_report
-from conftest import data_path
+from datafolders import data_path
 
 
 def read_lines(path):

@@ -13,7 +13,7 @@ from mailyard import schema
 from mailyard.operators import statistics, transforms
 from mailyard.streaming import streams
 from oracle import spark_rows
-from conftest import data_path
+from datafolders import data_path
 
 
 def split_table(name: str, folder: str, parts: int) -> list[str]:

@@ -7,7 +7,7 @@ import os
 
 from mailyard.plans import archive, imports, jobs
 from mailyard.session import checkpoint_root
-from conftest import data_path
+from datafolders import data_path
 
 BASE = data_path("sf0.001")
 
