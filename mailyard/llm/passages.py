@@ -23,7 +23,7 @@ from pyspark.sql import functions as F
 
 from mailyard.llm.marks import mark_table, marked
 from mailyard.llm.tables import read_table
-from mailyard.llm.words import SPACED, Words, batches, split_words
+from mailyard.llm.words import SPACED, Words, batches, mix, split_words
 from mailyard.session import materialize
 
 WINDOW_WORDS = 35
@@ -54,7 +54,8 @@ class Runs:
         begun = np.flatnonzero(np.diff(least[windows], prepend=-1))
         self.first = windows[begun]
         self.size = np.diff(np.append(begun, len(windows)))
-        self.minimiser = grams[least[self.first]]
+        # Smallest hashes lie close together; mixing spreads them over all values again.
+        self.minimiser = mix(grams[least[self.first]])
         self.owner = np.searchsorted(self.words.offsets, self.first, side="right") - 1
 
     def string(self, first: int, windows: int) -> bytes:
