@@ -69,14 +69,12 @@ def test_mbox_segments_are_spread_once_before_splitting(spark):
     assert "RoundRobinPartitioning" not in plan
 
 
-def test_small_tables_are_spread_at_the_scan_and_large_ones_are_not(spark, scratch):
-    cores = spark.sparkContext.defaultParallelism
+def test_stored_mail_is_shuffled_only_on_request(spark, scratch):
     rows = spark.createDataFrame([(f"m{i}", "ann", "inbox", None, b"x", None) for i in range(64)],
                                  schema.MAIL_ROWS)
     rows.coalesce(1).write.parquet(f"{scratch}/one")
-    rows.repartition(cores * 2).write.parquet(f"{scratch}/many")
-    assert "RoundRobinPartitioning" in physical(tables.read_mail_table(spark, f"{scratch}/one"))
-    assert "Exchange" not in physical(tables.read_mail_table(spark, f"{scratch}/many"))
+    assert "Exchange" not in physical(tables.read_mail_table(spark, f"{scratch}/one"))
+    assert "RoundRobinPartitioning" in physical(tables.read_mail_table(spark, f"{scratch}/one", spread=True))
 
 
 def test_year_reports_skip_rows_outside_their_years(spark):
