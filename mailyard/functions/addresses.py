@@ -111,17 +111,6 @@ def mailbox_source(from_values: Column, sender_values: Column) -> Column:
             .when(F.size(sender_values) > 0, F.array_join(sender_values, ",")))
 
 
-def first_mailbox(from_values: Column, sender_values: Column) -> Column:
-    """The first From address (the Sender header when there is no From), rendered.
-
-    NULL when neither header is present, when the list is empty, or when it is not a
-    well-formed address list. (The parser stages the same steps in separate projections.)
-    """
-    source = mailbox_source(from_values, sender_values)
-    first = F.get(entries(source), 0)
-    return F.when(is_well_formed(source), render_mailbox(first))
-
-
 def bare_address(sender: Column) -> Column:
     """A sender without its display name: the text inside its angle brackets, or all of it."""
     return angle_or_whole(sender)

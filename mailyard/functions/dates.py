@@ -83,8 +83,3 @@ def instant_from_fields(fields: Column) -> Column:
     instant = F.timestamp_add("MINUTE", -offset, F.try_make_timestamp(
         year, month, day, hour, minute, second.cast("decimal(16,6)"), F.lit("UTC")))
     return F.when(fields.isNotNull() & offset.isNotNull() & (second < 60), instant)
-
-
-def parse_date(value: Column) -> Column:
-    """The instant a ``Date`` header value names, or NULL."""
-    return instant_from_fields(date_fields(value))

@@ -115,11 +115,6 @@ def values_of(lines: Column, name: str) -> Column:
     return F.transform(named, lambda line: F.regexp_replace(line, r"^[^:]*:[ \t]*", ""))
 
 
-def first_header(header: Column, name: str) -> Column:
-    """The first value of header ``name``, or NULL when the header is absent."""
-    return F.get(header_values(header, name), 0)
-
-
 def java_trim(text: Column) -> Column:
     """Remove characters U+0000 to U+0020 from both ends."""
     return F.regexp_replace(text, EDGE_CONTROL, "")

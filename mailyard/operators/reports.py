@@ -129,9 +129,16 @@ CHARTS = {
 }
 
 
-def chart_series(messages: DataFrame) -> dict[str, DataFrame]:
-    """Every chart of the web view with default parameters, keyed by chart name."""
-    return {chart: report(messages) for chart, (report, _) in CHARTS.items()}
+def with_short_name(ranking: DataFrame) -> DataFrame:
+    """Add ``short_name`` for axis labels: names over 32 characters keep '...' and their last 29."""
+    name = F.col("name")
+    return ranking.withColumn("short_name", F.when(
+        F.length(name) > 32, F.concat(F.lit("..."), F.right(name, F.lit(29)))).otherwise(name))
+
+
+def with_scaled(histogram: DataFrame, unit: int = 1000) -> DataFrame:
+    """Add ``scaled``, the value in units of ``unit`` messages; size charts use 10."""
+    return histogram.withColumn("scaled", F.col("value") / F.lit(unit))
 
 
 def chart_counts(messages: DataFrame, tz: str = "UTC", width_kb: int = 20) -> DataFrame:

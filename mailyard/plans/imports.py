@@ -120,9 +120,13 @@ def upsert_into(spark: SparkSession, mail_rows: DataFrame, listing: DataFrame, t
     tables.write_mail_table(merged, target)
 
 
-def resume_import(spark: SparkSession, base: str) -> DataFrame:
-    """Run a resumable import of the folder's listing to completion and read the table back."""
-    target = scratch_path(spark, "mail_table")
+def resume_import(spark: SparkSession, base: str, target: str | None = None) -> DataFrame:
+    """Run a resumable import of the folder's listing to completion and read the table back.
+
+    A call that names the ``target`` of a stopped import skips the steps it finished.
+    Without a name, the import goes to a fresh table below the checkpoint folder.
+    """
+    target = target or scratch_path(spark, "mail_table")
     import_resumable(spark, files(spark, base), target)
     return spark.read.parquet(target).select(*MAIL_TABLE_COLUMNS)
 

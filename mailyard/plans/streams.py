@@ -1,8 +1,10 @@
 """Streaming jobs over the tables of an archive folder, each run until it has caught up.
 
-Each function streams one table of the folder (as files appear in it), keeps its
-checkpoint and result table in fresh folders below the session's checkpoint root, runs
-until every available file is processed, and returns the result table.
+Each function streams one table of the folder (as files appear in it), runs until every
+available file is processed, and returns the result table. Progress and results are
+kept in ``state``. A call that names the same folder again goes on from there: finished
+files are skipped, and only new ones are read. Without a name, a fresh folder below the
+session's checkpoint root is used.
 """
 
 from __future__ import annotations
@@ -23,47 +25,50 @@ def _messages(spark: SparkSession, base: str) -> DataFrame:
     return streams.read_stream(spark, table_glob(base, "parsed_messages"), schema.MESSAGES)
 
 
-def _counts(spark: SparkSession, aggregated, columns: list[str]) -> DataFrame:
+def _places(spark: SparkSession, state: str | None) -> tuple[str, str]:
+    """The result table and the stream checkpoint below ``state``."""
+    root = (state or scratch_path(spark, "stream")).rstrip("/")
+    return f"{root}/result", f"{root}/checkpoint"
+
+
+def _counts(spark: SparkSession, aggregated, columns: list[str], state: str | None) -> DataFrame:
     counts, keys = aggregated
-    target = scratch_path(spark, "stream_result")
-    streams.run_until_caught_up(
-        streams.maintain_counts(counts, keys, target, scratch_path(spark, "stream_checkpoint")))
+    target, checkpoint = _places(spark, state)
+    streams.run_until_caught_up(streams.maintain_counts(counts, keys, target, checkpoint))
     return streams.read_counts(spark, target, keys, counts.schema).select(*columns)
 
 
-def stream_count_by_date(spark: SparkSession, base: str) -> DataFrame:
-    return _counts(spark, streams.count_by_date_stream(_messages(spark, base)), ["date", "n"])
+def stream_count_by_date(spark: SparkSession, base: str, state: str | None = None) -> DataFrame:
+    return _counts(spark, streams.count_by_date_stream(_messages(spark, base)), ["date", "n"], state)
 
 
-def stream_hourly_volume(spark: SparkSession, base: str) -> DataFrame:
-    return _counts(spark, streams.hourly_volume_stream(_messages(spark, base)), ["window_start", "n"])
+def stream_hourly_volume(spark: SparkSession, base: str, state: str | None = None) -> DataFrame:
+    return _counts(spark, streams.hourly_volume_stream(_messages(spark, base)), ["window_start", "n"], state)
 
 
-def stream_top_senders(spark: SparkSession, base: str, k: int = 50) -> DataFrame:
-    counts = _counts(spark, streams.sender_counts_stream(_messages(spark, base)), ["sender", "n"])
+def stream_top_senders(spark: SparkSession, base: str, k: int = 50, state: str | None = None) -> DataFrame:
+    counts = _counts(spark, streams.sender_counts_stream(_messages(spark, base)), ["sender", "n"], state)
     return streams.top_from_counts(counts, k)
 
 
-def stream_thread_activity(spark: SparkSession, base: str) -> DataFrame:
+def stream_thread_activity(spark: SparkSession, base: str, state: str | None = None) -> DataFrame:
     return _counts(spark, streams.thread_activity_stream(_messages(spark, base)),
-                   ["grain", "thread", "sender", "n"])
+                   ["grain", "thread", "sender", "n"], state)
 
 
-def stream_received_by_period(spark: SparkSession, base: str) -> DataFrame:
+def stream_received_by_period(spark: SparkSession, base: str, state: str | None = None) -> DataFrame:
     return _counts(spark, streams.received_by_period_stream(_messages(spark, base)),
-                   ["grain", "recipient", "year", "month", "n"])
+                   ["grain", "recipient", "year", "month", "n"], state)
 
 
-def stream_drop_repeats(spark: SparkSession, base: str) -> DataFrame:
-    target = scratch_path(spark, "stream_result")
-    streams.run_until_caught_up(streams.drop_repeats(
-        _messages(spark, base), target, scratch_path(spark, "stream_checkpoint")))
+def stream_drop_repeats(spark: SparkSession, base: str, state: str | None = None) -> DataFrame:
+    target, checkpoint = _places(spark, state)
+    streams.run_until_caught_up(streams.drop_repeats(_messages(spark, base), target, checkpoint))
     return streams.read_result(spark, target, schema.MESSAGE_COLUMNS)
 
 
-def stream_import_maildir(spark: SparkSession, base: str) -> DataFrame:
+def stream_import_maildir(spark: SparkSession, base: str, state: str | None = None) -> DataFrame:
     files = streams.read_stream(spark, table_glob(base, "mail_files"), schema.MAIL_FILES)
-    target = scratch_path(spark, "stream_mail_table")
-    streams.run_until_caught_up(streams.import_files(
-        files, target, scratch_path(spark, "stream_checkpoint")))
+    target, checkpoint = _places(spark, state)
+    streams.run_until_caught_up(streams.import_files(files, target, checkpoint))
     return streams.mail_table_view(spark, target)

@@ -10,7 +10,7 @@ stop at any point followed by a restart neither loses nor double counts rows:
   table; counts only grow, so a group's current value is its largest row
   (:func:`read_counts`), and :func:`compact_counts` writes a compacted copy;
 * deduplication appends each batch into its own partition, replaced on replay;
-* the import appends each batch's listing rows the same way; a path's current version
+* the import appends each batch's mail rows the same way; a path's current version
   is resolved when the table is read (:func:`mail_table_view`), and
   :func:`compact_mail_versions` writes a copy holding only current versions.
 
@@ -29,7 +29,9 @@ from mailyard.functions.calendar import calendar_parts
 from mailyard.functions.subjects import thread_of
 from mailyard.operators import transforms
 from mailyard.operators.reports import rank_counts
-from mailyard.session import table_exists
+from mailyard.session import RECOMMENDED_CONF, table_exists
+
+STATE_STORE = "spark.sql.streaming.stateStore.providerClass"
 
 
 def read_stream(spark: SparkSession, source: str, table_schema, files_per_batch: int | None = None) -> DataFrame:
@@ -47,6 +49,25 @@ def _append_batch(batch: DataFrame, target: str, epoch: int) -> None:
      .option("partitionOverwriteMode", "dynamic").partitionBy("_batch").parquet(target))
 
 
+def _start(rows: DataFrame, mode: str, target: str, checkpoint: str, available_now: bool) -> StreamingQuery:
+    """Start a stream that appends each micro-batch to ``target``.
+
+    Its state is kept in RocksDB whatever the session uses otherwise: a query takes the
+    settings of the moment it starts, so the session's own setting is put back at once.
+    """
+    writer = rows.writeStream.outputMode(mode).option("checkpointLocation", checkpoint).foreachBatch(
+        lambda batch, epoch: _append_batch(batch, target, epoch))
+    if available_now:
+        writer = writer.trigger(availableNow=True)
+    conf = rows.sparkSession.conf
+    before = conf.get(STATE_STORE)
+    conf.set(STATE_STORE, RECOMMENDED_CONF[STATE_STORE])
+    try:
+        return writer.start()
+    finally:
+        conf.set(STATE_STORE, before)
+
+
 def run_until_caught_up(query: StreamingQuery) -> None:
     """Wait for an ``availableNow`` query to process everything it found, re-raising failures."""
     query.awaitTermination()
@@ -62,12 +83,7 @@ def maintain_counts(counts: DataFrame, keys: list[str], target: str, checkpoint:
     Each micro-batch appends the groups it changed with their new running totals; read
     the current counts with :func:`read_counts`.
     """
-    writer = (counts.writeStream.outputMode("update")
-              .option("checkpointLocation", checkpoint)
-              .foreachBatch(lambda batch, epoch: _append_batch(batch, target, epoch)))
-    if available_now:
-        writer = writer.trigger(availableNow=True)
-    return writer.start()
+    return _start(counts, "update", target, checkpoint, available_now)
 
 
 def read_counts(spark: SparkSession, target: str, keys: list[str], empty_schema=None) -> DataFrame:
@@ -159,38 +175,34 @@ def drop_repeats(messages: DataFrame, target: str, checkpoint: str,
     """Forward each distinct full row once into ``target``; repeats arriving later are dropped.
 
     Every column takes part in the comparison, so rows sharing only an id or Message-ID
-    are kept. Each micro-batch is written to its own partition, replaced if the batch
-    is replayed after a restart.
+    are kept. The state holds a SHA-256 of each row, not the row itself. Each micro-batch
+    is written to its own partition, replaced if the batch is replayed after a restart.
     """
-    writer = (messages.dropDuplicates(schema.MESSAGE_COLUMNS).writeStream
-              .outputMode("append").option("checkpointLocation", checkpoint)
-              .foreachBatch(lambda batch, epoch: _append_batch(batch, target, epoch)))
-    if available_now:
-        writer = writer.trigger(availableNow=True)
-    return writer.start()
+    # JSON would cut timestamps to milliseconds.
+    values = F.struct(*[F.unix_micros(c).alias(c) if c == "sent_at" else F.col(c) for c in schema.MESSAGE_COLUMNS])
+    digest = F.sha2(F.to_json(values, {"ignoreNullFields": "false"}), 256)
+    distinct = messages.withColumn("_digest", digest).dropDuplicates(["_digest"]).drop("_digest")
+    return _start(distinct, "append", target, checkpoint, available_now)
 
 
 def import_files(files: DataFrame, target: str, checkpoint: str,
                  available_now: bool = True) -> StreamingQuery:
     """Keep a mail table current as listed files arrive; rewrites replace older versions.
 
-    Each micro-batch appends its listing rows (path, modified_at, length, raw) as its
-    own partition, so a batch writes only what arrived. :func:`mail_table_view` reads
-    every path's current version (greatest ``modified_at``, then length, then bytes)
-    across all batches, so a late, older row never brings back a file that was since
-    rewritten or emptied.
+    Each micro-batch appends its mail rows (id, person, folder, path, raw, and the file's
+    ``modified_at`` and ``length``) as its own partition, so a batch writes only what
+    arrived. :func:`mail_table_view` reads every path's current version (greatest
+    ``modified_at``, then length, then bytes) across all batches, so a late, older row
+    never brings back a file that was since rewritten or emptied.
     """
-    writer = (files.select("path", "modified_at", "length", "raw").writeStream
-              .option("checkpointLocation", checkpoint)
-              .foreachBatch(lambda batch, epoch: _append_batch(batch, target, epoch)))
-    if available_now:
-        writer = writer.trigger(availableNow=True)
-    return writer.start()
+    person, folder = transforms.path_labels(F.col("path"))
+    mails = files.select(F.sha2("path", 256).alias("id"), "path", person.alias("person"), folder.alias("folder"),
+                         "raw", "modified_at", "length")
+    return _start(mails, "append", target, checkpoint, available_now)
 
 
 def _current_versions(spark: SparkSession, target: str) -> DataFrame:
-    return transforms.current_versions(
-        spark.read.parquet(target).select("path", "modified_at", "length", "raw"))
+    return transforms.current_versions(spark.read.parquet(target).drop("_batch"))
 
 
 def mail_table_view(spark: SparkSession, target: str) -> DataFrame:
@@ -198,10 +210,8 @@ def mail_table_view(spark: SparkSession, target: str) -> DataFrame:
 
     Resolving current versions shuffles the stored versions by path once per read.
     """
-    person, folder = transforms.path_labels(F.col("path"))
     return (_current_versions(spark, target).where(F.octet_length("raw") > 0)
-            .select(F.sha2("path", 256).alias("id"), "path", person.alias("person"),
-                    folder.alias("folder"), "raw"))
+            .select("id", "path", "person", "folder", "raw"))
 
 
 def compact_mail_versions(spark: SparkSession, source: str, target: str) -> None:

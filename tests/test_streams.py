@@ -11,6 +11,7 @@ from pyspark.sql import functions as F
 
 from mailyard import schema
 from mailyard.operators import statistics, transforms
+from mailyard.plans import streams as plans
 from mailyard.streaming import streams
 from oracle import spark_rows
 from datafolders import data_path
@@ -71,6 +72,20 @@ def test_repeats_across_batches_are_dropped_once(spark, tmp_path):
     assert spark_rows(kept) == spark_rows(whole.distinct())
 
 
+def test_named_jobs_go_on_where_they_stopped(spark, tmp_path):
+    staged = split_table("parsed_messages", str(tmp_path), 2)
+    base, table = str(tmp_path), str(tmp_path / "parsed_messages.parquet")
+    jobs = {plans.stream_count_by_date: statistics.count_by_date, plans.stream_drop_repeats: lambda m: m.distinct()}
+    for arrived in ([staged[0]], [], [staged[1]]):
+        arrive(arrived, table)
+        whole = spark.read.parquet(table)
+        for job, expected in jobs.items():
+            found = job(spark, base, state=str(tmp_path / job.__name__))
+            assert spark_rows(found) == spark_rows(expected(whole))
+    for job in jobs:  # one batch for each file: the call without new files did nothing
+        assert len(list((tmp_path / job.__name__ / "checkpoint" / "commits").glob("[0-9]*"))) == 2
+
+
 def test_late_older_rows_never_replace_newer_versions(spark, tmp_path):
     inbox, target, checkpoint = (str(tmp_path / d) for d in ("inbox", "result", "checkpoint"))
     os.makedirs(inbox)
