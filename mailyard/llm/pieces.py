@@ -30,7 +30,8 @@ from mailyard.llm.tables import read_table
 from mailyard.llm.words import batches
 
 CHUNK_CHARS = 1 << 16
-REMEMBERED_WORDS = 600_000
+REMEMBERED_WORDS = 300_000
+REMEMBERED_PAIRS = 200_000
 SPACE = "▁"
 NEVER = -np.inf
 # A state at a cut: (piece before it, characters the piece reaches beyond it).
@@ -82,6 +83,8 @@ class Lattice:
         """Whether a byte-pair model can put ``piece`` right after ``before``."""
         found = self.allowed.get((before, piece))
         if found is None:
+            if len(self.allowed) >= REMEMBERED_PAIRS:
+                self.allowed.clear()
             joint = self.library.encode((before + piece).replace(SPACE, " "))
             found = self.allowed[before, piece] = joint == self.ids(before) + self.ids(piece)
         return found
@@ -196,15 +199,17 @@ def _encode_giants(giants: DataFrame, model, chunk_chars: int) -> DataFrame:
     """(key, pieces) of each distinct giant text; every chunk is worked on by itself."""
 
     def cut(source: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        lattice = Lattice(model.value)
+        lattice = None
         for others, texts in batches(source):
+            lattice = lattice or Lattice(model.value)
             for key, text in zip(others["key"].to_pylist(), texts):
                 for row in chunk_rows(key, text.decode(), lattice, chunk_chars):
                     yield pa.RecordBatch.from_pylist([row])
 
     def matrices(source: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        lattice = Lattice(model.value)
+        lattice = None  # many tasks have no rows and need none
         for batch in source:
+            lattice = lattice or Lattice(model.value)
             for row in batch.to_pylist():
                 yield pa.RecordBatch.from_pylist([transfer(lattice, row)], schema=pa.schema([
                     ("key", pa.int64()), ("part", pa.int64()), ("from_piece", pa.list_(pa.string())),
@@ -212,15 +217,19 @@ def _encode_giants(giants: DataFrame, model, chunk_chars: int) -> DataFrame:
                     ("to_beyond", pa.list_(pa.int64())), ("score", pa.list_(pa.float64()))]))
 
     def trace(source: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        lattice = Lattice(model.value)
+        lattice = None  # many tasks have no rows and need none
         for batch in source:
+            lattice = lattice or Lattice(model.value)
             for row in batch.to_pylist():
                 yield pa.RecordBatch.from_arrays(
                     [pa.array([row["key"]]), pa.array([row["part"]]),
                      pa.array([trace_back(lattice, row)], pa.list_(pa.int32()))], ["key", "part", "pieces"])
 
+    # Chunks are small but slow to work on. With a stated number of partitions, adaptive
+    # execution doesn't merge them into a few tasks by their size.
+    partitions = int(giants.sparkSession.conf.get("spark.sql.shuffle.partitions"))
     chunks = giants.dropDuplicates(["key"]).mapInArrow(
-        cut, "key long, part long, begin long, stop long, text string").repartition("key", "part")
+        cut, "key long, part long, begin long, stop long, text string").repartition(partitions, "key", "part")
     settled = chunks.mapInArrow(
         matrices, "key long, part long, from_piece array<string>, from_beyond array<long>, "
                   "to_piece array<string>, to_beyond array<long>, score array<double>") \
