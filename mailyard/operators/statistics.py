@@ -99,13 +99,14 @@ def count_by_period(messages: DataFrame, tz: str = "UTC") -> DataFrame:
     """Year, month, day, weekday and hour counts of dated messages from one pass.
 
     Columns (grain, year, month, day, day_of_week, hour, n); a row sets only the columns
-    of its grain, the others are NULL.
+    of its grain, the others are NULL. Messages are counted per day and hour first; the
+    five grains are summed from that small table.
     """
     parts = ["year", "month", "day", "day_of_week", "hour"]
-    dated = _dated(messages, tz, *parts).select(*parts)
+    hourly = _count(_dated(messages, tz, *parts).select(*parts), *parts)
     sets = [["year"], ["year", "month"], ["year", "month", "day"], ["day_of_week"], ["hour"]]
-    counted = (dated.groupingSets(sets, *parts)
-               .agg(F.count(F.lit(1)).alias("n"), F.grouping_id(*parts).alias("_gid")))
+    counted = (hourly.groupingSets(sets, *parts)
+               .agg(F.sum("n").alias("n"), F.grouping_id(*parts).alias("_gid")))
     # grouping_id bits, most significant first: year, month, day, day_of_week, hour.
     grain = (F.when(F.col("_gid") == 0b01111, "YEAR")
              .when(F.col("_gid") == 0b00111, "MONTH")
@@ -270,10 +271,14 @@ def sender_span(messages: DataFrame) -> DataFrame:
 
 
 def duplicate_copies(messages: DataFrame) -> DataFrame:
-    """Message-IDs stored more than once: copies, distinct row ids, distinct (person, folder)."""
-    rows = messages.where(F.col("message_id").isNotNull())
-    return (rows.groupBy("message_id").agg(
+    """Message-IDs stored more than once: copies, distinct row ids, distinct (person, folder).
+
+    Most messages are stored once. They are dropped by a plain count, before the distinct
+    counts expand every remaining row.
+    """
+    rows = messages.where(F.col("message_id").isNotNull()).select("message_id", "id", "person", "folder")
+    repeated = _count(rows, "message_id").where(F.col("n") >= 2)
+    return rows.join(repeated, "message_id", "left_semi").groupBy("message_id").agg(
         F.count(F.lit(1)).alias("copies"),
         F.countDistinct("id").alias("distinct_ids"),
         F.countDistinct(F.struct("person", "folder")).alias("folders"))
-        .where(F.col("copies") >= 2))
