@@ -185,7 +185,9 @@ def link_documents(docs: DataFrame) -> DataFrame:
     sets = rows.where("size > 0 and size(shingles) > 0").dropDuplicates(["own"])
     entries = stored(sets.select("own", "size", F.explode(F.arrays_zip("shingles", "places")).alias("entry")).select(
         "own", "size", F.col("entry.shingles").alias("shingle"), F.col("entry.places").alias("place")), "prefixes")
-    kept = stored(_kept_texts(texts, sets.select("own", "text_key")), "candidates")
+    # Read twice, so each set's text must not depend on the order in which rows arrive.
+    chosen = rows.where("size > 0 and size(shingles) > 0").groupBy("own").agg(F.min("text_key").alias("text_key"))
+    kept = stored(_kept_texts(texts, chosen), "candidates")
     links = groups = None
     open_entries = entries.withColumn("group", F.col("own"))
     for turn in range(LEADER_ROUNDS + 1):

@@ -8,10 +8,12 @@ import os
 import random
 from collections import Counter
 
+import numpy as np
+import pyarrow as pa
 import pytest
 from tokenizers import Tokenizer
 
-from mailyard.llm import contamination, language, passages, perplexity, pieces, quality, similar, token_counts
+from mailyard.llm import contamination, language, passages, perplexity, pieces, quality, similar, tables, token_counts
 
 TOKENIZERS = os.environ["TOKENIZER_DIR"]
 PIECES = os.path.join(TOKENIZERS, "piece_bpe_32k.model")
@@ -68,6 +70,25 @@ def test_groups_of_similar_documents_match_all_pairs(docs):
     assert {r.doc_id for r in similar.keep_one_of_each(docs).collect()} == set(group)
 
 
+def test_links_do_not_depend_on_the_order_of_rows(spark, monkeypatch):
+    def reordered(source):
+        for batch in source:
+            yield batch.take(pa.array(np.random.default_rng().permutation(batch.num_rows)))
+
+    def stored(df, name):  # like a shuffle on a cluster: another order each time the rows are read
+        kept = tables.stored(df, name)
+        return kept.coalesce(1).mapInArrow(reordered, kept.schema) if name == "shingles" else kept
+
+    monkeypatch.setattr(similar, "stored", stored)
+    pick = random.Random(3)
+    rows = []
+    for i in range(0, 60, 3):  # made-up texts: one, the same in capitals, and a near copy
+        text = " ".join("".join(pick.choices("abcdeghil", k=6)) for _ in range(80))
+        rows += [(i, text), (i + 1, text.upper()), (i + 2, f"{text} more")]
+    found = similar.link_documents(spark.createDataFrame(rows, "doc_id long, text string")).collect()
+    assert {(r.doc_id, r.component_id) for r in found} == {(i, i - i % 3) for i in range(60)}
+
+
 def test_repeated_passages_match_counting_every_window(docs):
     words = [(text or "").encode().split() for text in made_up_texts()]
     seen = Counter(tuple(w[i:i + 35]) for w in words for i in range(len(w) - 34))
