@@ -17,7 +17,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from mailyard.llm.marks import mark_table, marked
-from mailyard.llm.tables import read_table
+from mailyard.llm.tables import read_table, row_key
 from mailyard.llm.words import ALPHANUMERIC_LOWER, Words, batches, split_words
 from mailyard.session import materialize
 
@@ -160,8 +160,9 @@ def find_passages(docs: DataFrame, items: DataFrame) -> DataFrame:
 
 def drop_contaminated(docs: DataFrame, items: DataFrame) -> DataFrame:
     """The rows of ``docs`` whose text holds no passage of ``items``, with all their columns."""
-    found = find_passages(docs, items).where(F.col("n_hit") > 0).select(F.col("doc_id").alias("_found")).distinct()
-    return docs.join(found, F.col("doc_id").eqNullSafe(F.col("_found")), "left_anti")
+    rows = docs.select(row_key().alias("doc_id"), "text")
+    found = find_passages(rows, items).where(F.col("n_hit") > 0).select(F.col("doc_id").alias("_row")).distinct()
+    return docs.withColumn("_row", row_key()).join(found, "_row", "left_anti").drop("_row")
 
 
 def document_contamination(spark: SparkSession, base_dir: str) -> DataFrame:

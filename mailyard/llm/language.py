@@ -17,7 +17,7 @@ import pyarrow as pa
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
-from mailyard.llm.tables import fold, read_table
+from mailyard.llm.tables import fold, read_table, row_key
 from mailyard.llm.words import batches
 
 UNDETERMINED = "und"
@@ -147,9 +147,9 @@ def keep_identified(docs: DataFrame) -> DataFrame:
 
     The model learns from the rows' own ``lang``. Texts without a letter are rejected.
     """
-    known = identify_languages(docs, train_language_model(docs))
-    rejected = known.where(F.col("lang_pred") == UNDETERMINED).select(F.col("doc_id").alias("_rejected")).distinct()
-    return docs.join(rejected, F.col("doc_id").eqNullSafe(F.col("_rejected")), "left_anti")
+    known = identify_languages(docs.select(row_key().alias("doc_id"), "text"), train_language_model(docs))
+    rejected = known.where(F.col("lang_pred") == UNDETERMINED).select(F.col("doc_id").alias("_row")).distinct()
+    return docs.withColumn("_row", row_key()).join(rejected, "_row", "left_anti").drop("_row")
 
 
 def document_languages(spark: SparkSession, base_dir: str) -> DataFrame:

@@ -22,7 +22,7 @@ from pyspark.sql import functions as F
 
 from mailyard.llm.components import connected_components
 from mailyard.llm.marks import mark_table, marked
-from mailyard.llm.tables import read_table, stored
+from mailyard.llm.tables import read_table, row_key, stored
 from mailyard.llm.words import SPACED_LOWER, batches, mix, split_words
 
 SHINGLE_WORDS = 5
@@ -170,15 +170,8 @@ def _possible(size: str, place: str, other_size: str, other_place: str) -> Colum
             & ((100 + PERCENT) * F.least(a - F.col(place), b - F.col(other_place)) >= PERCENT * (a + b)))
 
 
-def link_documents(docs: DataFrame) -> DataFrame:
-    """(doc_id, n_shingles, component_id): the near-duplicate group of every whole text.
-
-    Two texts link when their sets of five-word shingles (A to Z without regard to case)
-    have a Jaccard similarity of at least 0.8; ``component_id`` is the smallest doc_id
-    reachable by links. A null or empty text has no shingles and links with nothing.
-    There is one output row per input row; rows that repeat a doc_id are further
-    documents of that id. ``docs`` needs a long ``doc_id`` and ``text``; others are ignored.
-    """
+def _grouped(docs: DataFrame) -> DataFrame:
+    """(doc_id, text_key, size, group) of every row; rows without shingles (size 0) belong to no group."""
     texts = docs.select("doc_id", F.xxhash64("text").alias("text_key"), F.col("text").cast("binary").alias("text"))
     frequencies = _frequencies(texts)
     rows = stored(_documents(texts, frequencies, _shared_shingles(texts, frequencies)), "shingles")
@@ -213,8 +206,20 @@ def link_documents(docs: DataFrame) -> DataFrame:
         open_entries = stored(grouped.join(unsettled, "shingle"), "unsettled")
         if open_entries.isEmpty():
             break
-    named = rows.select("doc_id", "own", "size").join(groups, rows["own"] == groups["node"], "left").select(
-        "doc_id", "size", F.coalesce("component", "own").alias("group"))
+    return rows.select("doc_id", "text_key", "own", "size").join(groups, rows["own"] == groups["node"], "left").select(
+        "doc_id", "text_key", "size", F.coalesce("component", "own").alias("group"))
+
+
+def link_documents(docs: DataFrame) -> DataFrame:
+    """(doc_id, n_shingles, component_id): the near-duplicate group of every whole text.
+
+    Two texts link when their sets of five-word shingles (A to Z without regard to case)
+    have a Jaccard similarity of at least 0.8; ``component_id`` is the smallest doc_id
+    reachable by links. A null or empty text has no shingles and links with nothing.
+    There is one output row per input row; rows that repeat a doc_id are further
+    documents of that id. ``docs`` needs a long ``doc_id`` and ``text``; others are ignored.
+    """
+    named = _grouped(docs)
     smallest = named.where("size > 0").groupBy("group").agg(F.min("doc_id").alias("component_id"))
     linked = named.where("size > 0").join(smallest, "group").select(
         "doc_id", F.col("size").alias("n_shingles"), "component_id")
@@ -223,9 +228,16 @@ def link_documents(docs: DataFrame) -> DataFrame:
 
 
 def keep_one_of_each(docs: DataFrame) -> DataFrame:
-    """The rows of ``docs``, with all their columns, less all but the first document of each group."""
-    extra = link_documents(docs).where("doc_id != component_id").select(F.col("doc_id").alias("_extra")).distinct()
-    return docs.join(extra, F.col("doc_id") == F.col("_extra"), "left_anti")
+    """One row of each group of ``docs``, with all its columns: the one with the smallest doc_id.
+
+    Rows count one by one, whether or not they share an id; of equal rows one stays.
+    """
+    order = F.struct(F.col("doc_id").isNull(), "doc_id", "text_key")
+    rows = _grouped(docs).where("size > 0").select("group", order.alias("row"))
+    first = rows.groupBy("group").agg(F.min("row").alias("first"))
+    extra = rows.join(first, "group").where("row != first").select(
+        F.xxhash64("row.doc_id", "row.text_key").alias("_row")).distinct()
+    return docs.withColumn("_row", row_key()).join(extra, "_row", "left_anti").dropDuplicates(["_row"]).drop("_row")
 
 
 def document_groups(spark: SparkSession, base_dir: str) -> DataFrame:

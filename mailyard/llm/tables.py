@@ -17,6 +17,11 @@ def fold(key: Column, folds: int) -> Column:
     return F.coalesce(F.crc32(key.cast("string")) % folds, F.lit(0))
 
 
+def row_key() -> Column:
+    """What tells rows of a documents table apart: id and text. Only equal ones share a key."""
+    return F.xxhash64("doc_id", F.xxhash64("text"))
+
+
 def stored(df: DataFrame, name: str) -> DataFrame:
     """``df`` written once, compressed, to a fresh table in the shared checkpoint folder and read back."""
     path = scratch_path(df.sparkSession, name)

@@ -13,6 +13,7 @@ import pyarrow as pa
 import pytest
 from tokenizers import Tokenizer
 
+import corpus_pipeline
 from mailyard.llm import contamination, language, passages, perplexity, pieces, quality, similar, tables, token_counts
 
 TOKENIZERS = os.environ["TOKENIZER_DIR"]
@@ -89,6 +90,21 @@ def test_links_do_not_depend_on_the_order_of_rows(spark, monkeypatch):
     assert {(r.doc_id, r.component_id) for r in found} == {(i, i - i % 3) for i in range(60)}
 
 
+def test_repeated_rows_and_ids_keep_one_whole_text(spark, tmp_path):
+    pick = random.Random(4)
+    # Made-up texts of one language.
+    first, second, third = (" ".join("".join(pick.choices("abcdeghil", k=6)) for _ in range(80)) for _ in range(3))
+    rows = [(1, first), (1, first), (2, second), (3, f"{second} more"), (3, third), (4, third.upper()), (4, "12 34"),
+            (5, None), (5, None)]
+    docs = spark.createDataFrame([(i, t, "aa", 0) for i, t in rows], "doc_id long, text string, lang string, n_chars int")
+    docs.write.parquet(f"{tmp_path}/documents.parquet")
+    spark.createDataFrame([(1, third)], "item_id long, text string").write.parquet(f"{tmp_path}/benchmark.parquet")
+    one_each = [(1, first), (2, second), (3, third), (4, "12 34"), (5, None)]
+    assert sorted(map(tuple, similar.keep_one_of_each(docs).select("doc_id", "text").collect()), key=str) == one_each
+    kept = corpus_pipeline.run(spark, str(tmp_path)).select("doc_id", "text").collect()
+    assert sorted(map(tuple, kept)) == [(1, first), (2, second)]
+
+
 def test_repeated_passages_match_counting_every_window(docs):
     words = [(text or "").encode().split() for text in made_up_texts()]
     seen = Counter(tuple(w[i:i + 35]) for w in words for i in range(len(w) - 34))
