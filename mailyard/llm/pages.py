@@ -2,7 +2,7 @@
 
 Every element of a page gets a density: characters per tag, lowered where much of its
 text is link text. Body text sits in elements whose children are dense, so the element
-with the largest sum of its children's densities holds the article.
+with the largest sum of its children's densities lies in the article.
 """
 
 from __future__ import annotations
@@ -90,6 +90,13 @@ class PageTree(HTMLParser):
             self.open = node.parent
 
 
+def upwards(node: Node | None) -> Iterator[Node]:
+    """``node`` and all elements around it, the body last."""
+    while node is not None:
+        yield node
+        node = node.parent
+
+
 def measure(nodes: list[Node]) -> None:
     """Set every node's counts and its composite density. Children come after their parents."""
     for node in reversed(nodes):
@@ -114,20 +121,33 @@ def measure(nodes: list[Node]) -> None:
             node.density = node.chars / max(node.tags, 1) * math.log(max(ratio, 1.0)) / math.log(base + 1.0)
 
 
-def main_node(nodes: list[Node]) -> Node:
-    """The element whose children's densities have the largest sum, widened to its article.
+def densest(nodes: list[Node]) -> Node:
+    """The element whose children's densities have the largest sum.
 
     Only blocks count as children; bold words inside a paragraph don't make it an article.
-    It widens to a parent that is denser than halfway between the page's body and the
-    element itself, which takes in a heading beside the paragraphs but no page furniture.
     """
-    body = nodes[0]
-    best = max(nodes, key=lambda n: sum(
-        p.density for p in n.parts if isinstance(p, Node) and p.tag not in INLINE))
-    threshold = (body.density + best.density) / 2
-    while best.parent not in (None, body) and best.parent.density >= threshold:
-        best = best.parent
-    return best
+    return max(nodes, key=lambda n: sum(p.density for p in n.parts if isinstance(p, Node) and p.tag not in INLINE))
+
+
+def main_node(nodes: list[Node]) -> Node:
+    """The element that holds the whole article, found from the densest element outwards.
+
+    That is the ``article`` or else the ``main`` around it. On pages without them the
+    lowest density on the path up to the body is the threshold: everything beside the
+    path stays, short or long, except blocks below the threshold that are mostly links.
+    """
+    path = list(upwards(densest(nodes)))
+    for tag in ("article", "main"):
+        around = [node for node in path if node.tag == tag]
+        if around:
+            return around[-1]
+    threshold = min(node.density for node in path)
+    for outer, inner in zip(path[1:], path):
+        for part in outer.parts:
+            if isinstance(part, Node) and part is not inner and part.density < threshold \
+                    and 2 * part.link_chars > part.chars:
+                part.dropped = True
+    return path[-1]
 
 
 def blocks(node: Node) -> Iterator[str]:

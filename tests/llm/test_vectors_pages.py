@@ -51,3 +51,14 @@ def test_main_text_leaves_page_furniture_out(spark):
                                  "page_id long, url string, html string")
     assert [tuple(r) for r in extract_text(rows).orderBy("page_id").collect()] == [
         (1, "u", text, len(text)), (2, None, "", 0), (3, "v", "", 0), (4, "w", "just < text", 11)]
+
+
+@pytest.mark.parametrize("around", ["<article>{}</article>", "<div id=page><div>{}</div></div>", "{}"])
+def test_uneven_sections_belong_to_one_article(around):
+    long, short = "A long made-up sentence of it. " * 13, "A short made-up sentence of it. " * 4
+    parts = ["Title", "First", *[long.strip()] * 6, "Second", *[short.strip()] * 6, "Item one", "Item two", "A quote."]
+    inner = (f"<h1>Title</h1><section><h2>First</h2>{f'<p>{long}</p>' * 6}</section>"
+             f"<section><h2>Second</h2>{f'<p>{short}</p>' * 6}</section>"
+             "<ul><li>Item one<li>Item two</ul><blockquote>A quote.</blockquote>")
+    links = "<div><ul>" + "<li><a href=/a>Another page</a>" * 9 + "</ul></div>"
+    assert main_text(f"<body>{links}{around.format(inner)}{links}</body>").split("\n") == parts
