@@ -22,13 +22,16 @@ VOID = frozenset("area base br col embed hr img input link meta source track wbr
 INLINE = frozenset("a abbr acronym b bdi bdo big br cite code data del dfn em font i img ins kbd label mark "
                    "q s samp small span strike strong sub sup time tt u var wbr".split())
 # Elements that never hold article text.
-DROPPED = frozenset("head script style noscript template nav footer aside form button select option "
+DROPPED = frozenset("head script style noscript template nav footer aside button select option "
                     "textarea iframe object svg canvas dialog menu".split())
-# Words in class, id or role that mark a page's furniture.
-FURNITURE = re.compile(
-    r"(?:^|[\s_-])(?:ads?|adverts?|advertis\w*|banner|sponsor\w*|promo\w*|menu|nav|navbar|navigation|header|"
+_FURNITURE_WORD = (
+    r"(?:ads?|adverts?|advertis[a-z]*|banner|sponsor[a-z]*|promo[a-z]*|menu|nav|navbar|navigation|header|"
     r"footer|sidebar|complementary|notice|cookies?|consent|popup|modal|comments?|respond|disqus|share|social|"
-    r"related|breadcrumbs?|pagination|newsletter|subscribe|search|contentinfo)(?:$|[\s_-])", re.IGNORECASE)
+    r"related|breadcrumbs?|pagination|newsletter|subscribe|search|contentinfo)")
+# Names in class, id or role that mark a page's furniture; "has-sidebar" says nothing of the kind.
+FURNITURE = re.compile(rf"(?<!\S){_FURNITURE_WORD}(?:[_-]+{_FURNITURE_WORD})*(?!\S)", re.IGNORECASE)
+# An ``article`` below these is a reader's comment or a teaser.
+OTHERS = re.compile(r"(?<!\S)(?:comments?|respond|disqus|related)(?!\S)", re.IGNORECASE)
 # An opening tag of the first kind ends an open element of the second kind.
 ENDS_SAME = frozenset("li dt dd tr td th option".split())
 
@@ -36,10 +39,11 @@ ENDS_SAME = frozenset("li dt dd tr td th option".split())
 class Node:
     """An element: its parts in page order are texts and further elements."""
 
-    __slots__ = ("tag", "parent", "parts", "dropped", "chars", "tags", "link_chars", "link_tags", "density")
+    __slots__ = ("tag", "parent", "parts", "dropped", "furniture", "others", "chars", "tags", "link_chars", "link_tags", "density")
 
     def __init__(self, tag: str, parent: Node | None, dropped: bool) -> None:
         self.tag, self.parent, self.dropped = tag, parent, dropped
+        self.furniture = self.others = False
         self.parts: list[str | Node] = []
         self.chars = self.tags = self.link_chars = self.link_tags = 0
         self.density = 0.0
@@ -62,8 +66,9 @@ class PageTree(HTMLParser):
             self._end(tag, INLINE | {"p"})
         hints = " ".join(value for name, value in attrs if name in ("class", "id", "role") and value)
         heading = tag == "header" and not self._within(("article", "main"))
-        node = Node(tag, self.open, self.open.dropped or tag in DROPPED or heading
-                    or bool(hints and FURNITURE.search(hints)))
+        node = Node(tag, self.open, self.open.dropped or tag in DROPPED or heading)
+        node.furniture = tag == "form" or bool(hints and FURNITURE.search(hints))
+        node.others = self.open.others or bool(hints and OTHERS.search(hints))
         self.open.parts.append(node)
         self.nodes.append(node)
         if tag not in VOID:
@@ -99,6 +104,9 @@ def upwards(node: Node | None) -> Iterator[Node]:
 
 def measure(nodes: list[Node]) -> None:
     """Set every node's counts and its composite density. Children come after their parents."""
+    for node in nodes:
+        node.chars = node.tags = node.link_chars = node.link_tags = 0
+        node.density = 0.0
     for node in reversed(nodes):
         if node.dropped:
             continue
@@ -129,6 +137,27 @@ def densest(nodes: list[Node]) -> Node:
     return max(nodes, key=lambda n: sum(p.density for p in n.parts if isinstance(p, Node) and p.tag not in INLINE))
 
 
+def drop_furniture(nodes: list[Node]) -> None:
+    """Drop the elements marked as furniture, except those around the article or its title.
+
+    The article is the page's first ``article`` or ``main``. A page without either has it
+    around its ``h1``, and one without titles where its text is densest.
+    """
+    if not any(node.furniture for node in nodes):
+        return
+    read = [node for node in nodes if not node.dropped]
+    article = next((node for node in read if node.tag in ("article", "main") and not node.others), None)
+    inside = [node for node in read if node.tag == "h1" and (article is None or article in upwards(node))]
+    if article is not None:
+        inside.append(article)
+    if not inside:
+        measure(nodes)
+        inside = [densest([node for node in read if not node.others])]
+    around = {id(outer) for node in inside for outer in upwards(node)}
+    for node in nodes[1:]:
+        node.dropped = node.dropped or node.parent.dropped or node.furniture and id(node) not in around
+
+
 def main_node(nodes: list[Node]) -> Node:
     """The element that holds the whole article, found from the densest element outwards.
 
@@ -177,6 +206,7 @@ def main_text(html: str | None) -> str:
     tree = PageTree()
     tree.feed(html or "")
     tree.close()
+    drop_furniture(tree.nodes)
     measure(tree.nodes)
     return "\n".join(blocks(main_node(tree.nodes)))
 

@@ -62,3 +62,13 @@ def test_uneven_sections_belong_to_one_article(around):
              "<ul><li>Item one<li>Item two</ul><blockquote>A quote.</blockquote>")
     links = "<div><ul>" + "<li><a href=/a>Another page</a>" * 9 + "</ul></div>"
     assert main_text(f"<body>{links}{around.format(inner)}{links}</body>").split("\n") == parts
+
+
+@pytest.mark.parametrize("page", [
+    '<div class="content has-sidebar">{}</div>', '<article class="post with-comments">{}</article>',
+    '<div class="content search"><main>{}</main></div>', '<form id=search>{}</form>'])
+def test_furniture_words_never_drop_the_article(page):
+    inner = '<header class="entry-header"><h1>Title</h1></header><p>The made-up text of a page.</p>'
+    inner = inner if "article" in page or "main" in page else inner.replace("header", "div")
+    rest = '<div class="cookie-notice">Cookies!</div><div id="comments"><article>A long comment. </article></div>'
+    assert main_text(f"<body>{page.format(inner)}{rest}</body>") == "Title\nThe made-up text of a page."
