@@ -4,7 +4,7 @@ The base model knows how often each word occurs in all training texts. The secon
 is a causal self-attention network over subword ids. It starts from the subwords'
 frequencies in all training texts and learns, from a sample, how the context shifts
 them. Long texts are read in overlapping windows, each token scored in one of them only.
-A text's score is the log probability under an even mixture of both models.
+A text's score is its log probability under the network.
 """
 
 from __future__ import annotations
@@ -231,12 +231,12 @@ def _train(training: DataFrame, vocabulary: DataFrame, documents: int, model, sa
 def score_texts(docs: DataFrame, training: DataFrame, model_file: str, sample_texts: int = 1500) -> DataFrame:
     """Token counts and log10 probabilities of every whole text of ``docs``.
 
-    Columns: doc_id, n_tokens, n_known, train_tokens, base_score, score, network_score.
+    Columns: doc_id, n_tokens, n_known, train_tokens, base_score, score.
 
     Tokens are words, A to Z without regard to case, and one end per text. ``base_score``
     sums log10 of each token's smoothed share of all tokens of ``training``; ``n_known``
-    counts the tokens that occur there. ``network_score`` is the attention network's log10
-    probability of the text, and ``score`` that of the even mixture of both. A null text is empty and has the end only. There is one
+    counts the tokens that occur there. ``score`` is the attention network's log10
+    probability of the text. A null text is empty and has the end only. There is one
     output row per input row; both inputs need ``doc_id`` and ``text``, others are ignored.
     ``model_file`` names the subwords; ``sample_texts`` bounds what the network is fitted on.
     """
@@ -280,24 +280,21 @@ def score_texts(docs: DataFrame, training: DataFrame, model_file: str, sample_te
                 pa.array(np.bincount(owner[known], logs, len(block))),
                 pa.array(network.value.log10_probabilities(encoder.ids([_plain(text) for text in block]))),
                 pa.ListArray.from_arrays(pa.array(ends), pa.array(own[rare])),
-            ], ["doc_id", "n_tokens", "n_known", "base_score", "network_score", "rare"])
+            ], ["doc_id", "n_tokens", "n_known", "base_score", "score", "rare"])
 
     rows = stored(docs.select("doc_id", F.col("text").cast("binary").alias("text")).mapInArrow(
-        score, f"doc_id {kind}, n_tokens long, n_known long, base_score double, network_score double, rare array<long>")
+        score, f"doc_id {kind}, n_tokens long, n_known long, base_score double, score double, rare array<long>")
         .withColumn("row", F.monotonically_increasing_id()), "scores")
     seldom = rows.select("row", F.explode("rare").alias("hash")).join(
         counts.where(F.col("n") < least), "hash", "left").groupBy("row").agg(
         F.count("n").alias("more_known"), F.sum(F.log10((F.coalesce("n", F.lit(0)) + SMOOTHING) / scale)).alias("more_score"))
     end = float(np.log10((documents + SMOOTHING) / scale))
-    base, network_score = F.col("base_score"), F.col("network_score")
-    mixture = (F.greatest(base, network_score)
-               + F.log10((1 + F.pow(F.lit(10.0), -F.abs(base - network_score))) / 2))
     return rows.join(seldom, "row", "left").select(
         "doc_id", "n_tokens",
         (F.col("n_known") + F.coalesce("more_known", F.lit(0)) + int(documents > 0)).alias("n_known"),
         F.lit(total).cast("long").alias("train_tokens"),
         (F.col("base_score") + F.coalesce("more_score", F.lit(0.0)) + end).alias("base_score"),
-        "network_score").withColumn("score", mixture)
+        "score")
 
 
 def document_scores(spark: SparkSession, base_dir: str) -> DataFrame:
@@ -306,4 +303,4 @@ def document_scores(spark: SparkSession, base_dir: str) -> DataFrame:
     model_file = os.path.join(os.environ["TOKENIZER_DIR"], "piece_bpe_32k.model")
     scored = score_texts(docs, docs.where(fold(F.col("doc_id"), 10) != 0), model_file)
     return scored.select("doc_id", (fold(F.col("doc_id"), 10) == 0).alias("held_out"), "n_tokens", "n_known",
-                         "train_tokens", "base_score", "score", "network_score")
+                         "train_tokens", "base_score", "score")
