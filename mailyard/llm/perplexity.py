@@ -2,19 +2,21 @@
 
 The base model knows how often each word occurs in all training texts. The second model
 is a causal self-attention network over subword ids. It starts from the subwords'
-frequencies in all training texts and learns, from a sample, how the context shifts
-them. Long texts are read in overlapping windows, each token scored in one of them only.
-A text's score is its log probability under the network.
+frequencies and learns from every training text how the context shifts them: each task
+learns from its own texts, and the tasks' weights are averaged after each round. Long
+texts are read in overlapping windows, each token scored in one of them only. A text's
+score is its log probability under the network.
 """
 
 from __future__ import annotations
 
 import os
-from collections.abc import Iterator
+from collections.abc import Iterable, Iterator
 from dataclasses import dataclass, field
 
 import numpy as np
 import pyarrow as pa
+from pyspark.core.broadcast import Broadcast
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -25,10 +27,17 @@ from mailyard.llm.words import SPACED_LOWER, batches, split_words
 SMOOTHING = 0.1
 # Frequent words whose counts are broadcast, 16 MB at most; rare words are joined.
 COMMON_WORDS = 1_000_000
-WINDOW = 16
-STRIDE = 13
+# Past a text's first window, each scored subword has at least WINDOW - STRIDE others before it.
+WINDOW = 64
+STRIDE = 48
 WIDTH = 24
-WINDOWS_AT_ONCE = 1024
+WINDOWS_AT_ONCE = 256
+WINDOWS_A_STEP = 64
+# Learning rate of each round; a round reads its own share of the training texts.
+RATES = (0.02, 0.01, 0.005, 0.002)
+# Every task sends its weights, so small tasks are joined until they have about this many words.
+WORDS_A_TASK = 4_000_000
+_SLOTS = 64
 BEGIN, END = 1, 2
 _DIGIT = 32  # a subword's rank is written as three digits of this base
 
@@ -38,6 +47,13 @@ def _plain(text: bytes | None) -> str:
     return b" ".join((text or b"").lower().split()).decode()
 
 
+def _row_sums(rows: np.ndarray, values: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+    """The distinct ``rows``, and the sum of the ``values`` of each."""
+    order = np.argsort(rows, kind="stable")
+    found, starts = np.unique(rows[order], return_index=True)
+    return found, np.add.reduceat(values[order], starts, axis=0)
+
+
 @dataclass
 class AttentionModel:
     """One layer of causal self-attention that predicts a subword's rank digit by digit.
@@ -78,7 +94,7 @@ class AttentionModel:
         """Log probability of the ``wanted`` ones of ``ranks``, each after the ranks ``before`` it.
 
         The three have a row per window. With ``slopes``, also puts the mean loss's
-        gradient for every weight there.
+        gradient for every weight there; those of tables are pairs of (rows, their gradients).
         """
         w, size, shape = self.weights, np.float32(WIDTH ** -0.5), (*before.shape, WIDTH)
         state = w["tokens"][before] + w["places"]
@@ -111,8 +127,7 @@ class AttentionModel:
                 slopes[f"digit{level}"] = gated.T @ powers
                 back = powers @ w[f"digit{level}"].T
                 if level:
-                    slopes[f"gate{level}"] = gates = np.zeros_like(w[f"gate{level}"])
-                    np.add.at(gates, head, back * context)
+                    slopes[f"gate{level}"] = _row_sums(head, back * context)
                     back *= w[f"gate{level}"][head]
                 pull += back
         if slopes is not None:
@@ -127,43 +142,58 @@ class AttentionModel:
             slopes["mix"] = state.reshape(-1, WIDTH).T @ into
             whole += into @ w["mix"].T
             slopes["places"] = whole.reshape(shape).sum(axis=0)
-            slopes["tokens"] = np.zeros_like(w["tokens"])
-            np.add.at(slopes["tokens"], before.ravel(), whole)
+            slopes["tokens"] = _row_sums(before.ravel(), whole)
         return total
 
-    def fit(self, ids: np.ndarray, steps: int = 800, rows: int = 128, rate: float = 0.02) -> None:
-        """Learn from windows of ``WINDOW + 1`` subword ids, one per row, with Adam."""
-        random = np.random.default_rng(3)
-        ranks = self.ranks[ids]
-        first = {n: np.zeros_like(v) for n, v in self.weights.items()}
-        second = {n: np.zeros_like(v) for n, v in self.weights.items()}
-        for step in range(1, steps + 1):
-            chosen = ranks[random.integers(0, len(ranks), rows)]
-            slopes: dict[str, np.ndarray] = {}
-            self.run(chosen[:, :-1], chosen[:, 1:], np.ones((rows, WINDOW), bool), slopes)
-            pace = np.float32(rate * min(1, 2 * (1 - step / (steps + 1))) * np.sqrt(1 - 0.99 ** step) / (1 - 0.9 ** step))
-            for name, slope in slopes.items():
-                first[name] += np.float32(0.1) * (slope - first[name])
-                second[name] += np.float32(0.01) * (slope ** 2 - second[name])
-                self.weights[name] -= pace * first[name] / (np.sqrt(second[name]) + np.float32(1e-8))
+    def windows(self, texts: list[np.ndarray], stride: int,
+                order: np.random.Generator | None = None, size: int = WINDOWS_AT_ONCE) -> Iterator[tuple]:
+        """(text, ranks before, ranks, which count) of ``size`` windows at a time, a row per window.
 
-    def log10_probabilities(self, texts: list[np.ndarray]) -> np.ndarray:
-        """Log10 probability of each text's subword ids followed by the end."""
-        # Each text is BEGIN, its ids and END; a window's first tokens may only serve as context.
+        Each text is BEGIN, its ids and END; each rank after BEGIN counts in one window.
+        """
         lengths = np.array([len(t) + 1 for t in texts])
         joined = self.ranks[np.concatenate([part for t in texts for part in ((BEGIN,), t, (END,))] +
                                            [np.zeros(WINDOW, np.int64)]).astype(np.int64)]
         begins = np.cumsum(lengths + 1) - lengths - 1
-        windows = 1 + np.maximum(0, -(-(lengths - WINDOW) // STRIDE))
+        windows = 1 + np.maximum(0, -(-(lengths - WINDOW) // stride))
         owner = np.repeat(np.arange(len(texts)), windows)
-        turn = np.arange(len(owner)) - np.repeat(np.cumsum(windows) - windows, windows)
-        sums = np.zeros(len(texts))
+        offsets = (np.arange(len(owner)) - np.repeat(np.cumsum(windows) - windows, windows)) * stride
+        if order is not None:
+            mixed = order.permutation(len(owner))
+            owner, offsets = owner[mixed], offsets[mixed]
         step = np.arange(WINDOW)
-        for at in range(0, len(owner), WINDOWS_AT_ONCE):
-            own, offset = owner[at:at + WINDOWS_AT_ONCE], turn[at:at + WINDOWS_AT_ONCE] * STRIDE
-            places = (begins[own] + offset)[:, None] + step
-            counted = (offset[:, None] + step < lengths[own][:, None]) & ((offset == 0)[:, None] | (step >= WINDOW - STRIDE))
-            scores = self.run(joined[places], joined[places + 1], counted)
+        for at in range(0, len(owner), size):
+            own, offset = owner[at:at + size], offsets[at:at + size, None]
+            places = begins[own][:, None] + offset + step
+            counted = (offset + step < lengths[own][:, None]) & ((offset == 0) | (step >= WINDOW - stride))
+            yield own, joined[places], joined[places + 1], counted
+
+    def learn(self, blocks: Iterable[list[np.ndarray]], rate: float) -> np.ndarray:
+        """Learn once from every subword of all texts, with Adam; returns how often each rank was read."""
+        random = np.random.default_rng(3)
+        first = {n: np.zeros_like(v) for n, v in self.weights.items()}
+        second = {n: np.zeros_like(v) for n, v in self.weights.items()}
+        seen = np.zeros(_DIGIT ** 3)
+        step = 0
+        for texts in blocks:
+            for _, before, ranks, counted in self.windows(texts, WINDOW, random, WINDOWS_A_STEP):
+                step += 1
+                slopes: dict[str, np.ndarray | tuple] = {}
+                self.run(before, ranks, counted, slopes)
+                seen += np.bincount(before[counted], minlength=len(seen))
+                pace = np.float32(rate * np.sqrt(1 - 0.99 ** step) / (1 - 0.9 ** step))
+                for name, slope in slopes.items():
+                    rows, slope = slope if isinstance(slope, tuple) else (slice(None), slope)
+                    first[name][rows] += np.float32(0.1) * (slope - first[name][rows])
+                    second[name][rows] += np.float32(0.01) * (slope ** 2 - second[name][rows])
+                    self.weights[name][rows] -= pace * first[name][rows] / (np.sqrt(second[name][rows]) + np.float32(1e-8))
+        return seen
+
+    def log10_probabilities(self, texts: list[np.ndarray]) -> np.ndarray:
+        """Log10 probability of each text's subword ids followed by the end."""
+        sums = np.zeros(len(texts))
+        for own, before, ranks, counted in self.windows(texts, STRIDE):
+            scores = self.run(before, ranks, counted)
             sums += np.bincount(np.repeat(own, counted.sum(axis=1)), scores, len(texts))
         return sums / np.log(10)
 
@@ -192,8 +222,49 @@ def _hashed(vocabulary: DataFrame) -> DataFrame:
     return vocabulary.mapInArrow(add, "hash long, n long")
 
 
-def _train(training: DataFrame, vocabulary: DataFrame, documents: int, model, sample_texts: int) -> AttentionModel:
-    """Start from subword counts over all words and fit on windows of a bounded sample of texts."""
+def _learn_round(texts: DataFrame, fitted: AttentionModel, model: Broadcast, rate: float) -> None:
+    """Let every task learn from its ``texts``, then move ``fitted`` to the average of their weights.
+
+    A task counts by the subwords it read; for a subword's own weights, by how often it read that one.
+    """
+    start = texts.sparkSession.sparkContext.broadcast(fitted)
+    names = [name for name in fitted.weights if name != "tokens"]
+    shape = "slot long, sums binary"
+
+    def learn(source: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        encoder = WordPieces(model.value)
+        before = start.value
+        own = AttentionModel(before.ranks, before.priors, {n: v.copy() for n, v in before.weights.items()})
+        seen = own.learn((encoder.ids([_plain(text) for text in block]) for _, block in batches(source)), rate)
+        if seen.any():
+            moved = {n: own.weights[n] - before.weights[n] for n in own.weights}
+            sums = np.concatenate([(moved["tokens"] * seen[:, None]).ravel(), seen, [seen.sum()],
+                                   *(moved[n].ravel() * seen.sum() for n in names)]).astype(np.float32)
+            yield pa.RecordBatch.from_arrays(
+                [pa.array(range(_SLOTS), pa.int64()), pa.array([p.tobytes() for p in np.array_split(sums, _SLOTS)])],
+                ["slot", "sums"])
+
+    def add(source: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        totals: dict[int, np.ndarray] = {}
+        for batch in source:
+            for slot, sums in zip(batch.column("slot").to_pylist(), batch.column("sums").to_pylist()):
+                totals[slot] = totals.get(slot, 0) + np.frombuffer(sums, np.float32).astype(np.float64)
+        for slot, total in totals.items():
+            yield pa.RecordBatch.from_arrays([pa.array([slot]), pa.array([total.tobytes()])], ["slot", "sums"])
+
+    rows = texts.mapInArrow(learn, shape).repartition("slot").mapInArrow(add, shape).collect()
+    if rows:
+        sums = np.concatenate([np.frombuffer(r.sums) for r in sorted(rows, key=lambda r: r.slot)])
+        size = _DIGIT ** 3
+        tokens, seen, total, rest = np.split(sums, [size * WIDTH, size * (WIDTH + 1), size * (WIDTH + 1) + 1])
+        fitted.weights["tokens"] += (tokens.reshape(size, WIDTH) / np.maximum(seen, 1)[:, None]).astype(np.float32)
+        ends = np.cumsum([fitted.weights[n].size for n in names])[:-1]
+        for name, part in zip(names, np.split(rest / total, ends)):
+            fitted.weights[name] += part.reshape(fitted.weights[name].shape).astype(np.float32)
+
+
+def _train(training: DataFrame, vocabulary: DataFrame, words: int, documents: int, model: Broadcast) -> AttentionModel:
+    """Start from subword counts over all words and learn from all texts, each in one round."""
 
     def pieces(source: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         encoder = WordPieces(model.value)
@@ -204,41 +275,31 @@ def _train(training: DataFrame, vocabulary: DataFrame, documents: int, model, sa
         used = np.flatnonzero(counts)
         yield pa.RecordBatch.from_arrays([pa.array(used), pa.array(counts[used])], ["id", "n"])
 
-    def windows(source: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        encoder = WordPieces(model.value)
-        for _, block in batches(source):
-            for ids in encoder.ids([_plain(text) for text in block]):
-                whole = np.concatenate([[BEGIN], ids, [END]])
-                starts = np.linspace(0, len(whole) - WINDOW - 1, 32).astype(int) if len(whole) > WINDOW else []
-                yield pa.RecordBatch.from_arrays(
-                    [pa.array([whole[s:s + WINDOW + 1].astype(np.int32).tobytes() for s in np.unique(starts)], pa.binary())],
-                    ["ids"])
-
     size = WordPieces(model.value).library.get_piece_size()
     counts = np.zeros(size)
     for row in vocabulary.mapInArrow(pieces, "id long, n double").groupBy("id").agg(F.sum("n").alias("n")).collect():
         counts[row.id] = row.n
     counts[END] += documents
     fitted = AttentionModel.start(counts)
-    chosen = training.select("doc_id").orderBy(F.xxhash64("doc_id"), "doc_id").limit(sample_texts).distinct()
-    rows = training.join(F.broadcast(chosen), "doc_id").select(F.col("text").cast("binary").alias("text")) \
-        .mapInArrow(windows, "ids binary").limit(64 * sample_texts).collect()
-    if rows:
-        fitted.fit(np.frombuffer(b"".join(sorted(bytes(r.ids) for r in rows)), np.int32).reshape(-1, WINDOW + 1))
+    tasks = max(training.sparkSession.sparkContext.defaultParallelism, words // WORDS_A_TASK)
+    share = F.pmod(F.xxhash64("text"), F.lit(len(RATES)))
+    for turn, rate in enumerate(RATES):
+        _learn_round(training.where(share == turn).select(F.col("text").cast("binary").alias("text")).coalesce(tasks),
+                     fitted, model, rate)
     return fitted
 
 
-def score_texts(docs: DataFrame, training: DataFrame, model_file: str, sample_texts: int = 1500) -> DataFrame:
+def score_texts(docs: DataFrame, training: DataFrame, model_file: str) -> DataFrame:
     """Token counts and log10 probabilities of every whole text of ``docs``.
 
     Columns: doc_id, n_tokens, n_known, train_tokens, base_score, score.
 
     Tokens are words, A to Z without regard to case, and one end per text. ``base_score``
     sums log10 of each token's smoothed share of all tokens of ``training``; ``n_known``
-    counts the tokens that occur there. ``score`` is the attention network's log10
-    probability of the text. A null text is empty and has the end only. There is one
-    output row per input row; both inputs need ``doc_id`` and ``text``, others are ignored.
-    ``model_file`` names the subwords; ``sample_texts`` bounds what the network is fitted on.
+    counts the tokens that occur there. ``score`` is the log10 probability of the text's
+    subwords and its end under the attention network, which learns from all of ``training``.
+    A null text is empty and has the end only. There is one output row per input row; both
+    inputs need ``doc_id`` and ``text``, others are ignored. ``model_file`` names the subwords.
     """
     spark = docs.sparkSession
     with open(model_file, "rb") as file:
@@ -248,7 +309,7 @@ def score_texts(docs: DataFrame, training: DataFrame, model_file: str, sample_te
     words, distinct = vocabulary.agg(F.coalesce(F.sum("n"), F.lit(0)), F.count(F.lit(1))).first()
     total = words + documents
     scale = total + SMOOTHING * (distinct + (documents > 0) + 1)
-    network = spark.sparkContext.broadcast(_train(training, vocabulary, documents, model, sample_texts))
+    network = spark.sparkContext.broadcast(_train(training, vocabulary, words, documents, model))
 
     # The smallest count that at most COMMON_WORDS words reach; distinct counts are few.
     least, above = 1, 0

@@ -176,13 +176,24 @@ def test_base_scores_match_counting(docs):
     words = {i: [*lower_words(t), None] for i, t in enumerate(made_up_texts())}
     counts = Counter(w for i, own in words.items() if i % 3 for w in own)
     scale = counts.total() + 0.1 * (len(counts) + 1)
-    for row in perplexity.score_texts(docs, training, PIECES, sample_texts=5).collect():
+    for row in perplexity.score_texts(docs, training, PIECES).collect():
         own = words[row.doc_id]
         assert (row.n_tokens, row.n_known, row.train_tokens) == (len(own), sum(counts[w] > 0 for w in own), counts.total())
         assert row.base_score == pytest.approx(sum(math.log10((counts[w] + 0.1) / scale) for w in own))
         assert row.score < 0
 
 
+def test_scores_follow_the_context_in_short_texts(spark):
+    # Made-up texts in which each word decides the next one; all are shorter than a window.
+    ring = "house water green seven music paper under light stone river".split()
+    texts = [" ".join((ring * 2)[i % 10:i % 10 + 8]) for i in range(20_000)]
+    training = spark.createDataFrame(list(enumerate(f"{t} {i}" for i, t in enumerate(texts))), "doc_id long, text string")
+    asked = spark.createDataFrame([(1, texts[0]), (2, " ".join(reversed(texts[0].split())))], "doc_id long, text string")
+    ordered, mixed = perplexity.score_texts(asked, training.coalesce(1), PIECES).orderBy("doc_id").collect()
+    assert ordered.base_score == pytest.approx(mixed.base_score)
+    assert ordered.score > mixed.score + 3
+
+
 def test_languages_and_quality_are_learned(spark):
     pick = random.Random(2)
     sounds = {"aa": ["ba", "la", "ma", "ta"], "oo": ["sko", "jor", "nö", "ky"]}
