@@ -16,13 +16,13 @@ from pyspark import TaskContext
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from mailyard.llm.tables import stored
+from mailyard.session import stored
 
 
 def placed(rows: DataFrame, group: str, *order: Column) -> DataFrame:
     """``rows``, stored once, with ``place``: each row's place in its group by ``order``, from 0.
 
-    ``group`` names a long column without nulls. Rows that are equal in ``order`` follow
+    ``group`` names a column without nulls. Rows that are equal in ``order`` follow
     each other in any order.
     """
 
@@ -30,7 +30,7 @@ def placed(rows: DataFrame, group: str, *order: Column) -> DataFrame:
         part = TaskContext.get().partitionId()
         last, held = None, 0
         for batch in source:
-            groups = batch.column(group).to_numpy()
+            groups = batch.column(group).to_numpy(zero_copy_only=False)
             if not len(groups):
                 continue
             starts = np.flatnonzero(np.concatenate(([True], groups[1:] != groups[:-1])))

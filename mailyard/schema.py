@@ -42,6 +42,21 @@ MESSAGES = T.StructType([
     T.StructField("size_bytes", T.LongType(), True),
 ])
 
+# Typed header columns with the headers that say which message a reply answers.
+THREADED_MESSAGES = T.StructType([
+    T.StructField("msg_key", T.LongType(), False),
+    T.StructField("person", T.StringType(), True),
+    T.StructField("folder", T.StringType(), True),
+    T.StructField("message_id", T.StringType(), True),
+    T.StructField("in_reply_to", T.StringType(), True),
+    T.StructField("reference_ids", T.ArrayType(T.StringType(), True), True),
+    T.StructField("sender", T.StringType(), True),
+    T.StructField("recipients", T.ArrayType(T.StringType(), True), True),
+    T.StructField("subject", T.StringType(), True),
+    T.StructField("sent_at", T.TimestampType(), True),
+    T.StructField("size_bytes", T.LongType(), True),
+])
+
 MESSAGE_COLUMNS = [f.name for f in MESSAGES.fields]
 
 # Table name -> declared schema, for the tables an archive folder holds.
@@ -50,4 +65,5 @@ TABLES = {
     "mbox_files": MBOX_FILES,
     "mail_rows": MAIL_ROWS,
     "parsed_messages": MESSAGES,
+    "threaded_messages": THREADED_MESSAGES,
 }

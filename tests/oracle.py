@@ -11,7 +11,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
-TABLES = ["mail_files", "mail_rows", "mbox_files", "parsed_messages", "orders"]
+TABLES = ["mail_files", "mail_rows", "mbox_files", "parsed_messages", "threaded_messages", "orders"]
 
 
 def _normalize(value):
