@@ -5,8 +5,6 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from mailyard.session import scratch_path
-
 
 def read_table(spark: SparkSession, base_dir: str, name: str) -> DataFrame:
     return spark.read.parquet(f"{base_dir}/{name}.parquet")
@@ -21,9 +19,3 @@ def row_key() -> Column:
     """What tells rows of a documents table apart: id and text. Only equal ones share a key."""
     return F.xxhash64("doc_id", F.xxhash64("text"))
 
-
-def stored(df: DataFrame, name: str) -> DataFrame:
-    """``df`` written once, compressed, to a fresh table in the shared checkpoint folder and read back."""
-    path = scratch_path(df.sparkSession, name)
-    df.write.parquet(path)
-    return df.sparkSession.read.schema(df.schema).parquet(path)

@@ -229,19 +229,20 @@ def fit_weights(rows: list[np.ndarray], labels: np.ndarray, size: int, decay: fl
 
 
 def train_toxicity_model(docs: DataFrame, labels: DataFrame, vocabulary: int = 2000,
-                         sample_rows: int = 20000) -> ToxicityModel | None:
+                         sample_rows: int = 50_000) -> ToxicityModel | None:
     """Fit on the labelled texts of ``docs``; None without any.
 
     ``labels`` holds ``doc_id`` and ``toxic`` (0 or 1). The character model reads all of
-    ``docs``, and all labelled texts choose the ``vocabulary`` words that tell toxic texts
-    best. The weights are fitted on at most ``sample_rows`` labelled texts, chosen by a hash
-    of their id; only their words' places in the vocabulary reach Spark's driver.
+    ``docs``. The classifier learns from at most ``sample_rows`` labels, chosen by a hash of
+    their id: their texts choose the ``vocabulary`` words that tell toxic texts best, and
+    only these words' places in the vocabulary reach Spark's driver.
     """
     surprise = train_characters(docs)
     shared = docs.sparkSession.sparkContext.broadcast(surprise)
     known = labels.where(F.col("toxic").isNotNull() & F.col("doc_id").isNotNull()) \
-        .groupBy("doc_id").agg(F.max("toxic").cast("double").alias("toxic"))
-    texts = docs.select("doc_id", F.col("text").cast("binary").alias("text")).join(known, "doc_id")
+        .groupBy("doc_id").agg(F.max("toxic").cast("double").alias("toxic")) \
+        .orderBy(F.xxhash64("doc_id"), "doc_id").limit(sample_rows)
+    texts = docs.select("doc_id", F.col("text").cast("binary").alias("text")).join(F.broadcast(known), "doc_id")
 
     def words(source: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         restorer = Restorer(shared.value)
@@ -253,7 +254,7 @@ def train_toxicity_model(docs: DataFrame, labels: DataFrame, vocabulary: int = 2
                 [pa.array(values.view(np.int64)), pa.array(np.bincount(owner, toxic, len(values))),
                  pa.array(np.bincount(owner, 1 - toxic, len(values)))], ["word", "toxic", "clean"])
 
-    totals = known.join(docs.select("doc_id"), "doc_id").agg(F.sum("toxic"), F.sum(1 - F.col("toxic"))).first()
+    totals = texts.agg(F.sum("toxic"), F.sum(1 - F.col("toxic"))).first()
     if totals[0] is None:
         return None
     toxic, clean = totals[0] + 1, totals[1] + 1
@@ -266,7 +267,6 @@ def train_toxicity_model(docs: DataFrame, labels: DataFrame, vocabulary: int = 2
                      .view(np.uint64))
     if not len(chosen):
         return ToxicityModel(surprise, chosen, np.zeros(0), float(np.log(toxic / clean)))
-    sample = known.orderBy(F.xxhash64("doc_id"), "doc_id").limit(sample_rows)
 
     def places(source: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         restorer = Restorer(shared.value)
@@ -274,8 +274,8 @@ def train_toxicity_model(docs: DataFrame, labels: DataFrame, vocabulary: int = 2
             found = known_words(block, chosen, restorer)
             yield pa.RecordBatch.from_arrays([others["toxic"], pa.array(found, pa.list_(pa.int64()))], ["toxic", "places"])
 
-    rows = docs.select("doc_id", F.col("text").cast("binary").alias("text")).join(F.broadcast(sample), "doc_id") \
-        .select("toxic", "text").mapInArrow(places, "toxic double, places array<long>").limit(2 * sample_rows).collect()
+    rows = texts.select("toxic", "text").mapInArrow(places, "toxic double, places array<long>") \
+        .limit(2 * sample_rows).collect()
     rows.sort(key=lambda row: (row.toxic, row.places))
     weights, bias = fit_weights([np.array(row.places, np.int64) for row in rows],
                                 np.array([row.toxic for row in rows]), len(chosen))

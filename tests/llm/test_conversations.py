@@ -9,7 +9,8 @@ from heapq import heappop, heappush
 import pytest
 from pyspark.sql import functions as F
 
-from mailyard.llm import order, prefixes, repair
+from mailyard.llm import prefixes, repair
+from mailyard.operators import order
 
 TURNS = "conv_id long, turn int, role string, text string, place string, span int"
 
