@@ -48,6 +48,12 @@ def angle_or_whole(entry: Column) -> Column:
     return F.when(entry.rlike("<.*>"), F.regexp_extract(entry, "<(.*)>", 1)).otherwise(entry)
 
 
+def recipient_address(entry: Column) -> Column:
+    """The address of one To entry: the text in its angle brackets, else the entry without comments."""
+    plain = java_trim(F.regexp_replace(entry, COMMENT, ""))
+    return F.when(entry.rlike("<.*>"), F.regexp_extract(entry, "<(.*)>", 1)).otherwise(plain)
+
+
 def recipient_list(values: Column) -> Column:
     """Recipients from every value of one header (e.g. all To headers), in order.
 
@@ -59,7 +65,7 @@ def recipient_list(values: Column) -> Column:
     empty = F.array().cast("array<string>")
     return (F.when(F.size(values) == 0, empty)
             .when(~is_well_formed(joined), empty)
-            .otherwise(F.transform(entries(joined), angle_or_whole)))
+            .otherwise(F.transform(entries(joined), recipient_address)))
 
 
 def _unquote(name: Column) -> Column:

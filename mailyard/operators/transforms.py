@@ -10,11 +10,14 @@ from __future__ import annotations
 
 import uuid
 
+import numpy as np
+import pandas as pd
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from mailyard.functions import addresses, dates, headers, subjects
 from mailyard.functions.calendar import calendar_parts
+from mailyard.operators.marks import mark_table, marked
 
 
 def path_labels(path: Column) -> tuple[Column, Column]:
@@ -57,14 +60,27 @@ def current_versions(files: DataFrame, *groups: str) -> DataFrame:
             .where(F.col("_rank") == 1).drop("_rank"))
 
 
+def current_files(files: DataFrame) -> DataFrame:
+    """:func:`current_versions` that only moves the bytes of paths listed several times.
+
+    Repeated paths are found from the paths alone. A broadcast bit table of fixed size stands
+    for them and picks their rows where they lie; it may take a few single files along.
+    """
+    repeated = files.groupBy("path").agg(F.count(F.lit(1)).alias("n")).where("n > 1")
+    table = mark_table(repeated.select(F.xxhash64("path").alias("key")), "key")
+    maybe = F.pandas_udf(lambda keys: pd.Series(marked(table.value, keys.to_numpy().view(np.uint64))), "boolean")
+    several = maybe(F.xxhash64("path"))
+    return files.where(~several).unionByName(current_versions(files.where(several)))
+
+
 def mails_from_files(files: DataFrame) -> DataFrame:
     """Mail table rows from a directory listing: current, non-empty versions, labelled.
 
     ``id`` is the hex SHA-256 of the path, so a rerun over the same listing writes the
-    same ids.
+    same ids. Only files whose path is listed several times are shuffled.
     """
     person, folder = path_labels(F.col("path"))
-    current = current_versions(files.select("path", "modified_at", "length", "raw"))
+    current = current_files(files.select("path", "modified_at", "length", "raw"))
     return (current.where(F.octet_length("raw") > 0)
             .select(F.sha2("path", 256).alias("id"), "path",
                     person.alias("person"), folder.alias("folder"), "raw"))
@@ -129,7 +145,7 @@ def parse_with_diagnostics(mails: DataFrame) -> DataFrame:
         "id", "person", "folder",
         headers.java_trim(F.col("_message_id")).alias("message_id"),
         F.when(F.col("_source_ok"), addresses.render_parts(F.col("_name"), F.col("_addr"))).alias("sender"),
-        F.when(F.col("_to_ok"), F.transform("_to_entries", addresses.angle_or_whole))
+        F.when(F.col("_to_ok"), F.transform("_to_entries", addresses.recipient_address))
         .otherwise(F.array().cast("array<string>")).alias("recipients"),
         subjects.decode_encoded_words(F.col("_subject")).alias("subject"),
         dates.instant_from_fields(F.col("_date")).alias("sent_at"),

@@ -8,7 +8,7 @@ from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
 
-from mailyard.operators import reports, statistics, transforms
+from mailyard.operators import correspondents, reports, statistics, transforms
 from mailyard.session import materialize, scratch_path
 from mailyard.sinks import write_chart_table, write_report
 from mailyard.sources import tables
@@ -192,3 +192,11 @@ def chart_exports(spark: SparkSession, base: str) -> DataFrame:
     write_chart_table(rows, scratch_path(spark, "charts"))
     return rows
 
+
+
+def address_book(spark: SparkSession, base: str) -> DataFrame:
+    return correspondents.address_book(messages(spark, base))
+
+
+def unusual_weeks(spark: SparkSession, base: str) -> DataFrame:
+    return correspondents.unusual_weeks(messages(spark, base))

@@ -291,3 +291,35 @@ SELECT m.person, m.folder, o.owner, CAST(count(*) AS BIGINT) AS messages,
 FROM parsed_messages m LEFT JOIN owners o ON m.person = o.person
 GROUP BY 1, 2, 3
 """
+
+ADDRESS_BOOK = r"""
+WITH texts AS (
+  SELECT sender AS text, sent_at, true AS sent FROM parsed_messages
+  UNION ALL SELECT unnest(recipients), sent_at, false FROM parsed_messages),
+parts AS (
+  SELECT *, regexp_extract(text, '<(.*)>', 1, 's') AS inner_part, regexp_matches(text, '<.*>', 's') AS angled FROM texts
+  WHERE text IS NOT NULL),
+entries AS (
+  SELECT lower(regexp_replace(CASE WHEN angled THEN inner_part ELSE text END, '^[\x00-\x20]+|[\x00-\x20]+$', '', 'g')) AS address,
+    CASE WHEN sent AND angled THEN regexp_replace(regexp_replace(
+      substr(text, 1, strpos(text, '<') - 1), '^[\x00-\x20]+|[\x00-\x20]+$', '', 'g'), '^"(.*)"$', '\1', 's') END AS name, text, sent_at
+  FROM parts),
+named AS (
+  SELECT address, name, row_number() OVER (PARTITION BY address ORDER BY count(*) DESC, name) AS place
+  FROM entries WHERE name <> '' GROUP BY address, name)
+SELECT e.address, any_value(n.name) AS name, count(DISTINCT e.text) AS spellings, min(sent_at) AS first_seen, max(sent_at) AS last_seen
+FROM entries e LEFT JOIN named n ON n.address = e.address AND n.place = 1
+WHERE e.address <> '' GROUP BY e.address
+"""
+
+UNUSUAL_WEEKS = """
+WITH weeks AS (
+  SELECT CASE WHEN regexp_matches(sender, '<.*>') THEN regexp_extract(sender, '<(.*)>', 1) ELSE sender END AS address,
+    date_trunc('week', CAST(sent_at AT TIME ZONE 'UTC' AS DATE))::DATE AS week, count(*) AS n
+  FROM parsed_messages WHERE sender IS NOT NULL AND sent_at IS NOT NULL GROUP BY 1, 2),
+sums AS (
+  SELECT a.address, a.week, a.n, coalesce(sum(b.n), 0) AS total, coalesce(sum(b.n * b.n), 0) AS squares
+  FROM weeks a LEFT JOIN weeks b ON b.address = a.address AND b.week < a.week AND b.week >= a.week - 140 GROUP BY ALL)
+SELECT address, week, n, total / 20 AS usual, sqrt(squares / 20 - (total / 20) ** 2) AS spread,
+  (n - total / 20) / greatest(sqrt(squares / 20 - (total / 20) ** 2), 1) AS score FROM sums
+"""

@@ -4,7 +4,7 @@ from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
 
-from mailyard.operators import graph
+from mailyard.operators import correspondents, graph
 from mailyard.plans.archive import messages
 
 
@@ -16,3 +16,8 @@ def address_rank(spark: SparkSession, base: str) -> DataFrame:
 def correspondent_groups(spark: SparkSession, base: str) -> DataFrame:
     """Connected groups of addresses that exchanged any mail."""
     return graph.connected_groups(messages(spark, base).select("sender", "recipients"))
+
+
+def correspondent_cores(spark: SparkSession, base: str) -> DataFrame:
+    """How deep each address sits in the network of people who write to each other."""
+    return correspondents.correspondent_cores(messages(spark, base).select("sender", "recipients"))

@@ -14,7 +14,7 @@ import math
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from mailyard.operators import transforms
+from mailyard.operators import copies, transforms
 from mailyard.session import materialize, scratch_path, table_exists
 from mailyard.sinks import write_charts, write_counts, write_table
 from mailyard.sources import tables
@@ -246,6 +246,29 @@ def import_mbox_tree(spark: SparkSession, root: str, target: str,
     tables.write_mail_table(mbox_mail_rows(read_mbox(spark, root, chunk_bytes)), target)
 
 
+def verify_import(spark: SparkSession, base: str) -> DataFrame:
+    """Check the folder's stored mail table against its listing, path by path."""
+    return copies.verify_import(files(spark, base), tables.load(spark, base, "mail_rows"))
+
+
+def merge_sources(spark: SparkSession, base: str, target: str) -> None:
+    """Store every message of the folder's listing, mail table and mbox archives once.
+
+    Writes ``<target>/archive``, one row per distinct message, and ``<target>/index``, one row
+    per copy with the place it is filed.
+    """
+    found = copies.all_copies(files(spark, base), tables.load(spark, base, "mail_rows"), split_mbox(mbox_files(spark, base)))
+    write_table(found.drop("raw"), f"{target}/index")
+    write_table(copies.single_copies(found), f"{target}/archive")
+
+
+def single_copy_archive(spark: SparkSession, base: str) -> DataFrame:
+    """The folder's merged archive, written with its index below the checkpoint folder and read back."""
+    target = scratch_path(spark, "single_copies")
+    merge_sources(spark, base, target)
+    return spark.read.parquet(f"{target}/archive")
+
+
 def mbox_sent_counts(spark: SparkSession, base: str) -> DataFrame:
     """Messages per sender straight from mbox archives: split, parse and count in one job."""
     from mailyard.operators.statistics import count_sent

@@ -12,7 +12,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 
 from mailyard import schema
-from mailyard.operators import keyed, quality, statistics, transforms
+from mailyard.operators import keyed, quality, search, statistics, transforms
 from mailyard.session import materialize, scratch_path
 from mailyard.sinks import write_counts, write_table
 from mailyard.sources import tables
@@ -107,6 +107,14 @@ def run_job(spark: SparkSession, job: str, mail_table: str, output: str) -> None
     write_counts(statistic(parsed), output, numeric_keys=numeric)
 
 
+def search_index(spark: SparkSession, base: str) -> DataFrame:
+    """Index the words of the folder's stored mail in a fresh folder below the checkpoint folder
+    and read the index back."""
+    target = scratch_path(spark, "search_index")
+    search.write_index(search.message_words(read_mail_table(spark, base)), target)
+    return spark.read.schema(search.INDEX).parquet(target).drop("shelf")
+
+
 def quarantine_unparsed(spark: SparkSession, base: str) -> DataFrame:
     """Quarantine the folder's stored mail table: writes the quarantined (id, reason) rows
     and the remaining parsed messages to two fresh tables and reads the first back."""

@@ -4,7 +4,7 @@ A line that begins with the five bytes ``From `` at the start of the file or rig
 after a line break (LF or CRLF) is an envelope line. It starts a message and is not
 part of it. A message runs from the byte after the envelope line's line break up to,
 but not including, the line break before the next envelope line, or to the end of the
-file. Bytes before the first envelope line are not a message. ``>From `` lines are
+file. An empty message gives no row but keeps its position. Bytes before the first envelope line are not a message. ``>From `` lines are
 left as they are and bytes are never re-encoded.
 
 Two readers apply this rule, both splitting one large archive in many tasks:
@@ -107,7 +107,7 @@ def split_mbox(mbox_files: DataFrame, segment_bytes: int = SEGMENT_BYTES) -> Dat
     person, folder = path_labels(F.col("path"))
     return messages.select(
         "path", position.cast("int").alias("position"), person.alias("person"),
-        folder.alias("folder"), F.encode(content, "ISO-8859-1").alias("raw"))
+        folder.alias("folder"), F.encode(content, "ISO-8859-1").alias("raw")).where(F.octet_length("raw") > 0)
 
 
 def mbox_mail_rows(messages: DataFrame) -> DataFrame:
@@ -227,5 +227,5 @@ def read_mbox(spark: SparkSession, root: str, chunk_bytes: int = MBOX_CHUNK_BYTE
     located = spread.join(offsets, ["path", "chunk"]).repartition(tasks, "path", "chunk")
     messages = located.mapInArrow(_split_ranges, "path string, position long, raw binary")
     person, folder = path_labels(F.col("path"))
-    return messages.select("path", F.col("position").cast("int"), person.alias("person"),
-                           folder.alias("folder"), "raw")
+    return messages.where(F.octet_length("raw") > 0).select(
+        "path", F.col("position").cast("int"), person.alias("person"), folder.alias("folder"), "raw")

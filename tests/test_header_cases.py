@@ -21,7 +21,7 @@ def parsed(spark, header: str):
 @pytest.mark.parametrize("header, column, expected", [
     ('From: "x <y> z" <b@x.test>', "sender", '"x <y> z" <b@x.test>'),
     ("From: a@x.test (Ann (work))", "sender", '"Ann (work)" <a@x.test>'),
-    ("To: b@x.test (Bob (home)), c@x.test", "recipients", ["b@x.test (Bob (home))", "c@x.test"]),
+    ("To: b@x.test (Bob (home)), c@x.test", "recipients", ["b@x.test", "c@x.test"]),
     ("Subject: =?utf-8?Q?caf=C3=A9?= =?no-such-set?Q?x?=", "subject", "=?utf-8?Q?caf=C3=A9?= =?no-such-set?Q?x?="),
     ("Subject: é =?utf-8?Q?caf=C3=A9_au?= lait", "subject", "é café au lait"),
     ("Subject: =?utf-8?B?w6k=?= =?utf-8?Q?=C3?= =?utf-8?Q?=A9=FF?=", "subject", "éé�"),

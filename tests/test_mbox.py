@@ -44,6 +44,11 @@ def test_empty_file_and_identical_messages(spark):
     assert [p for p, _ in split(spark, same + same)] == [1, 2]
 
 
+def test_empty_messages_keep_their_position(spark):
+    raw = ENVELOPE_A + b"\n" + ENVELOPE_B + b"\nFrom: b@x.test\n\nbye\n" + ENVELOPE_A
+    assert split(spark, raw) == [(2, b"From: b@x.test\n\nbye")]
+
+
 def test_labels_come_from_the_mbox_path(spark):
     row = split_mbox(files(spark, ENVELOPE_A + b"\nx")).first()
     assert (row["person"], row["folder"]) == ("ann", "inbox")

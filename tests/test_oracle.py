@@ -52,6 +52,9 @@ CASES = {
     "largest_messages": (archive.largest_messages, archive_sql.LARGEST_MESSAGES),
     "busiest_days": (archive.busiest_days, archive_sql.BUSIEST_DAYS),
     "chart_exports": (archive.chart_exports, archive_sql.CHART_EXPORTS),
+    "address_book": (archive.address_book, archive_sql.ADDRESS_BOOK),
+    "unusual_weeks": (archive.unusual_weeks, archive_sql.UNUSUAL_WEEKS),
+    "verify_import": (imports.verify_import, imports_sql.VERIFY_IMPORT),
     "label_mailboxes": (imports.label_mailboxes, imports_sql.LABEL_MAILBOXES),
     "drop_empty": (imports.drop_empty, imports_sql.DROP_EMPTY),
     "import_summary": (imports.import_summary, imports_sql.IMPORT_SUMMARY),

@@ -80,7 +80,7 @@ def test_recipients_from_every_to_header_in_order(spark):
 def test_recipients_keep_repeats_and_drop_display_names(spark):
     raw = message(['To: Bob <b@x.test>, b@x.test,\n\t"Doe, J" <j@x.test>, a@x.test (Ann)'], "")
     assert parse_one(spark, raw)["recipients"] == [
-        "b@x.test", "b@x.test", "j@x.test", "a@x.test (Ann)"]
+        "b@x.test", "b@x.test", "j@x.test", "a@x.test"]
 
 
 def test_unbalanced_recipient_list_is_empty_and_nothing_else_changes(spark):
