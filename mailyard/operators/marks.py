@@ -9,9 +9,10 @@ from __future__ import annotations
 from collections.abc import Iterator
 
 import numpy as np
+import pandas as pd
 import pyarrow as pa
 from pyspark.core.broadcast import Broadcast
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 SLOT_BITS = 8
@@ -46,3 +47,9 @@ def marked(table: tuple[int, bytes], hashes: np.ndarray) -> np.ndarray:
     bits, data = table
     places = (hashes >> np.uint64(64 - bits)).astype(np.int64)
     return (np.frombuffer(data, np.uint8)[places >> 3] >> (7 - (places & 7)).astype(np.uint8)) & 1 == 1
+
+
+def may_be_marked(table: Broadcast, hashes: Column) -> Column:
+    """:func:`marked` for a column of longs; only the hashes leave the JVM, no other column."""
+    look_up = F.pandas_udf(lambda keys: pd.Series(marked(table.value, keys.to_numpy().view(np.uint64))), "boolean")
+    return look_up(hashes)

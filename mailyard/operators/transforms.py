@@ -10,14 +10,12 @@ from __future__ import annotations
 
 import uuid
 
-import numpy as np
-import pandas as pd
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from mailyard.functions import addresses, dates, headers, subjects
 from mailyard.functions.calendar import calendar_parts
-from mailyard.operators.marks import mark_table, marked
+from mailyard.operators.marks import mark_table, may_be_marked
 
 
 def path_labels(path: Column) -> tuple[Column, Column]:
@@ -67,9 +65,7 @@ def current_files(files: DataFrame) -> DataFrame:
     for them and picks their rows where they lie; it may take a few single files along.
     """
     repeated = files.groupBy("path").agg(F.count(F.lit(1)).alias("n")).where("n > 1")
-    table = mark_table(repeated.select(F.xxhash64("path").alias("key")), "key")
-    maybe = F.pandas_udf(lambda keys: pd.Series(marked(table.value, keys.to_numpy().view(np.uint64))), "boolean")
-    several = maybe(F.xxhash64("path"))
+    several = may_be_marked(mark_table(repeated.select(F.xxhash64("path").alias("key")), "key"), F.xxhash64("path"))
     return files.where(~several).unionByName(current_versions(files.where(several)))
 
 
