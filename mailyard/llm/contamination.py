@@ -16,10 +16,10 @@ import pyarrow as pa
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from mailyard.llm.tables import read_table, row_key
+from mailyard.llm.tables import read_table, row_key, spare_name, without_rows
 from mailyard.llm.words import ALPHANUMERIC_LOWER, Words, batches, split_words
 from mailyard.operators.marks import mark_table, marked
-from mailyard.session import materialize
+from mailyard.session import materialize, stored
 
 WINDOW_WORDS = 10
 SHINGLE_WORDS = 3
@@ -161,8 +161,9 @@ def find_passages(docs: DataFrame, items: DataFrame) -> DataFrame:
 def drop_contaminated(docs: DataFrame, items: DataFrame) -> DataFrame:
     """The rows of ``docs`` whose text holds no passage of ``items``, with all their columns."""
     rows = docs.select(row_key().alias("doc_id"), "text")
-    found = find_passages(rows, items).where(F.col("n_hit") > 0).select(F.col("doc_id").alias("_row")).distinct()
-    return docs.withColumn("_row", row_key()).join(found, "_row", "left_anti").drop("_row")
+    row = spare_name(docs)
+    found = find_passages(rows, items).where(F.col("n_hit") > 0).select(F.col("doc_id").alias(row)).distinct()
+    return without_rows(docs, stored(found, "contaminated"), row)
 
 
 def document_contamination(spark: SparkSession, base_dir: str) -> DataFrame:

@@ -17,13 +17,16 @@ import pyarrow as pa
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
-from mailyard.llm.tables import fold, read_table, row_key
+from mailyard.llm.tables import fold, read_table, row_key, spare_name, without_rows
 from mailyard.llm.words import batches
+from mailyard.session import stored
 
 UNDETERMINED = "und"
 DIMENSIONS = 1 << 15
 LONGEST_GRAM = 4
 ROWS_AT_ONCE = 64
+# Below this a text fits no learned language clearly; even chance among four is 0.25.
+MIN_SCORE = 0.3
 # Letters stay (lower-cased), every other ASCII byte becomes a word boundary.
 _LETTERS = bytes(b if b >= 128 or bytes([b]).isalpha() else 32 for b in range(256)).lower()
 _PIECE = 1 << 20
@@ -142,14 +145,21 @@ def identify_languages(docs: DataFrame, model: LanguageModel | None) -> DataFram
         .mapInArrow(score, f"doc_id {kind}, lang_pred string, score double")
 
 
-def keep_identified(docs: DataFrame) -> DataFrame:
+def keep_identified(docs: DataFrame, min_score: float = MIN_SCORE) -> DataFrame:
     """The rows of ``docs``, with all their columns, whose language can be told.
 
-    The model learns from the rows' own ``lang``. Texts without a letter are rejected.
+    The model learns from the rows' own ``lang``. Texts without a letter are rejected, and
+    those that no learned language fits with a score of ``min_score``. Where no row has a
+    ``lang`` and a text, there is nothing to learn from and every row stays.
     """
-    known = identify_languages(docs.select(row_key().alias("doc_id"), "text"), train_language_model(docs))
-    rejected = known.where(F.col("lang_pred") == UNDETERMINED).select(F.col("doc_id").alias("_row")).distinct()
-    return docs.withColumn("_row", row_key()).join(rejected, "_row", "left_anti").drop("_row")
+    model = train_language_model(docs)
+    if model is None:
+        return docs
+    row = spare_name(docs)
+    known = identify_languages(docs.select(row_key().alias("doc_id"), "text"), model)
+    rejected = known.where((F.col("lang_pred") == UNDETERMINED) | (F.col("score") < min_score)).select(
+        F.col("doc_id").alias(row)).distinct()
+    return without_rows(docs, stored(rejected, "unidentified"), row)
 
 
 def document_languages(spark: SparkSession, base_dir: str) -> DataFrame:

@@ -21,10 +21,10 @@ from pyspark.core.broadcast import Broadcast
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from mailyard.llm.tables import read_table
+from mailyard.llm.tables import named_rows, read_table, row_key, spare_name
 from mailyard.llm.words import SPACED, Words, batches, mix, split_words
 from mailyard.operators.marks import mark_table, marked
-from mailyard.session import materialize
+from mailyard.session import materialize, stored
 
 WINDOW_WORDS = 35
 GRAM_WORDS = 4
@@ -185,19 +185,12 @@ def _cut_text(text: bytes, firsts: list[int], masks: list[int]) -> tuple[int, in
     return count, int(gone.sum()), b" ".join(b" ".join(kept).split()), b"\n".join(kept)
 
 
-def remove_repeats(docs: DataFrame) -> DataFrame:
-    """(doc_id, text_key, n_words, n_removed, kept_sha256, text): every whole text without repeats.
+def _repeats(texts: DataFrame) -> DataFrame:
+    """(doc_id, text_key, cuts) of the texts (doc_id, text_key, text) that hold repeated windows.
 
-    A word goes when a window of 35 words around it occurs a second time anywhere, in the
-    same text too; all copies go, judged on the texts as given. ``text`` keeps the white
-    space between kept words and has a line end where words were cut out; ``kept_sha256``
-    is the digest of the kept words with single spaces. Null texts stay null and have no
-    words. There is one output row per input row; rows that repeat both id and text count
-    as copies of each other. ``text_key`` is ``xxhash64`` of the text. ``docs`` needs
-    ``doc_id`` and ``text``; other columns are ignored.
+    ``cuts`` lists the first word and the repeated windows of each string.
     """
-    spark = docs.sparkSession
-    texts = docs.select("doc_id", F.xxhash64("text").alias("text_key"), F.col("text").cast("binary").alias("text"))
+    spark = texts.sparkSession
     counts = materialize(_minimiser_counts(texts).where("n > 1"))
     total = counts.agg(F.coalesce(F.sum("n"), F.lit(0))).first()[0]
     # At most 1 / FREQUENT_SHARE minimisers can pass, 8 MB.
@@ -208,9 +201,22 @@ def remove_repeats(docs: DataFrame) -> DataFrame:
     heads = found.select(F.conv(F.substring(F.hex("digest"), 1, 16), 16, -10).cast("long").alias("head"))
     places = _places(texts, repeated, frequent, mark_table(heads, "head", 27)).join(found, "digest")
     # Equal rows have equal places; one set of them serves all.
-    cuts = places.groupBy("doc_id", "text_key").agg(
-        F.collect_set(F.struct("first", "windows")).alias("cuts")).withColumnsRenamed(
-        {"doc_id": "_id", "text_key": "_key"})
+    return places.groupBy("doc_id", "text_key").agg(F.collect_set(F.struct("first", "windows")).alias("cuts"))
+
+
+def remove_repeats(docs: DataFrame) -> DataFrame:
+    """(doc_id, text_key, n_words, n_removed, kept_sha256, text): every whole text without repeats.
+
+    A word goes when a window of 35 words around it occurs a second time anywhere, in the
+    same text too; all copies go, judged on the texts as given. ``text`` keeps the white
+    space between kept words and has a line end where words were cut out; ``kept_sha256``
+    is the digest of the kept words with single spaces. Null texts stay null and have no
+    words. There is one output row per input row; rows that repeat both id and text count
+    as copies of each other. ``text_key`` is ``xxhash64`` of the text. ``docs`` needs
+    ``doc_id`` and ``text``; other columns are ignored.
+    """
+    texts = docs.select("doc_id", F.xxhash64("text").alias("text_key"), F.col("text").cast("binary").alias("text"))
+    cuts = _repeats(texts).withColumnsRenamed({"doc_id": "_id", "text_key": "_key"})
     joined = texts.join(cuts, F.col("doc_id").eqNullSafe(F.col("_id")) & (F.col("text_key") == F.col("_key")), "left")
     kind = docs.schema["doc_id"].dataType.simpleString()
 
@@ -231,17 +237,25 @@ def remove_repeats(docs: DataFrame) -> DataFrame:
 
 
 def cut_repeats(docs: DataFrame) -> DataFrame:
-    """``docs`` with repeated passages cut out of ``text`` and ``n_chars`` counted anew.
+    """``docs`` with repeated passages cut out of ``text`` and ``n_chars``, if there, counted anew.
 
-    Every row stays, with all its columns; a text of nothing but repeats becomes empty.
+    Every row stays, with all its columns; a text of nothing but repeats becomes empty. Only
+    texts that may lose words are moved.
     """
-    cut = remove_repeats(docs).where("n_removed > 0").dropDuplicates(["doc_id", "text_key"]).select(
-        F.col("doc_id").alias("_id"), F.col("text_key").alias("_key"), F.col("text").alias("_text"))
-    joined = docs.join(cut, F.col("doc_id").eqNullSafe(F.col("_id")) & (F.xxhash64("text") == F.col("_key")), "left")
-    text = F.coalesce("_text", "text")
-    changed = {"text": text, "n_chars": F.when(F.col("_text").isNull(), docs["n_chars"]).otherwise(
-        F.length("_text")).cast(docs.schema["n_chars"].dataType)}
-    return joined.select(*(changed.get(c, docs[c]).alias(c) for c in docs.columns))
+    row = spare_name(docs)
+    texts = docs.select(row_key().alias("doc_id"), F.xxhash64("text").alias("text_key"), F.col("text").cast("binary").alias("text"))
+    cuts = stored(_repeats(texts).select(F.col("doc_id").alias(row), F.col("cuts.first").alias("firsts"),
+                                         F.col("cuts.windows").alias("masks")), "cuts")
+    named, rest = named_rows(docs, cuts, row)
+    shorten = F.udf(lambda text, firsts, masks: _cut_text(bytes(text), firsts, masks)[3].decode(), "string", useArrow=True)
+    changed = named.select(F.struct(*docs.columns).alias("doc"), row).join(cuts, row, "left").select(
+        "doc", shorten(F.coalesce(F.col("doc.text"), F.lit("")).cast("binary"), F.coalesce("firsts", F.array().cast("array<long>")),
+                       F.coalesce("masks", F.array().cast("array<long>"))).alias("kept"), F.col("firsts").isNotNull().alias("cut"))
+    value = {name: F.col(f"doc.`{name}`") for name in docs.columns}
+    value["text"] = F.when(F.col("cut"), F.col("kept")).otherwise(F.col("doc.text"))
+    if "n_chars" in value:
+        value["n_chars"] = F.when(F.col("cut"), F.length("kept").cast(docs.schema["n_chars"].dataType)).otherwise(value["n_chars"])
+    return rest.unionByName(changed.select(*(column.alias(name) for name, column in value.items())))
 
 
 def document_repeats(spark: SparkSession, base_dir: str) -> DataFrame:

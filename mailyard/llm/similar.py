@@ -6,8 +6,8 @@ joined. The sets' sizes and the shared shingle's place in each bound the overlap
 can have, and the pairs that remain are compared once, on their whole texts.
 
 Groups of copies would make a pair of every two members. Instead each shared shingle
-first proposes one leader to all others. Texts that are already connected need no
-further comparison, so only pairs between different groups are left for the last round.
+first proposes one leader to all others. Texts that are then connected need no further
+comparison, so only pairs between different groups are left, and each pair is compared once.
 """
 
 from __future__ import annotations
@@ -20,8 +20,8 @@ from pyspark.core.broadcast import Broadcast
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from mailyard.llm.components import connected_components
-from mailyard.llm.tables import read_table, row_key
+from mailyard.llm.components import connected_components, likely_groups
+from mailyard.llm.tables import named_rows, read_table, row_key, spare_name
 from mailyard.llm.words import SPACED_LOWER, batches, mix, split_words
 from mailyard.operators.marks import mark_table, marked
 from mailyard.session import stored
@@ -29,7 +29,6 @@ from mailyard.session import stored
 SHINGLE_WORDS = 5
 # Sets link when PERCENT of the size of their union is in both.
 PERCENT = 80
-LEADER_ROUNDS = 3
 # Cells of the table of approximate shingle frequencies, 16 MiB whatever the input.
 FREQUENCY_BITS = 22
 _SLOTS = 64
@@ -159,8 +158,15 @@ def _verified(pairs: DataFrame, texts: DataFrame) -> DataFrame:
                 found.append(similar(leading, other))
             yield pa.RecordBatch.from_arrays([c.filter(pa.array(found)) for c in (others["a"], others["b"])], ["a", "b"])
 
-    members = pairs.join(texts.select(F.col("own").alias("b"), F.col("text").alias("b_text")), "b")
-    return members.join(texts.select(F.col("own").alias("a"), F.col("text").alias("a_text")), "a") \
+    named = mark_table(pairs.select(F.explode(F.array("a", "b")).alias("own")).distinct(), "own")
+
+    def keep(source: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for batch in source:
+            yield batch.filter(pa.array(marked(named.value, batch.column("own").to_numpy().view(np.uint64))))
+
+    near = texts.mapInArrow(keep, texts.schema)
+    members = pairs.join(near.select(F.col("own").alias("b"), F.col("text").alias("b_text")), "b")
+    return members.join(near.select(F.col("own").alias("a"), F.col("text").alias("a_text")), "a") \
         .select("a", "b", "a_text", "b_text").mapInArrow(compare, "a long, b long")
 
 
@@ -171,6 +177,14 @@ def _possible(size: str, place: str, other_size: str, other_place: str) -> Colum
             & ((100 + PERCENT) * F.least(a - F.col(place), b - F.col(other_place)) >= PERCENT * (a + b)))
 
 
+def _pairs(entries: DataFrame, others: DataFrame) -> DataFrame:
+    """(a, b): each two sets of different groups that share a prefix shingle and may be similar, once."""
+    others = others.select("shingle", *(F.col(c).alias(f"a_{c}") for c in ("own", "size", "place", "group")))
+    return entries.join(others, "shingle").where(
+        (F.col("group") != F.col("a_group")) & _possible("size", "place", "a_size", "a_place")) \
+        .select(F.least("a_own", "own").alias("a"), F.greatest("a_own", "own").alias("b")).distinct()
+
+
 def _grouped(docs: DataFrame) -> DataFrame:
     """(doc_id, text_key, size, group) of every row; rows without shingles (size 0) belong to no group."""
     texts = docs.select("doc_id", F.xxhash64("text").alias("text_key"), F.col("text").cast("binary").alias("text"))
@@ -182,31 +196,20 @@ def _grouped(docs: DataFrame) -> DataFrame:
     # Read twice, so each set's text must not depend on the order in which rows arrive.
     chosen = rows.where("size > 0 and size(shingles) > 0").groupBy("own").agg(F.min("text_key").alias("text_key"))
     kept = stored(_kept_texts(texts, chosen), "candidates")
-    links = groups = None
-    open_entries = entries.withColumn("group", F.col("own"))
-    for turn in range(LEADER_ROUNDS + 1):
-        last = turn == LEADER_ROUNDS
-        others = open_entries.select("shingle", *(F.col(c).alias(f"a_{c}") for c in ("own", "size", "place", "group")))
-        if not last:  # one leader for each shingle, the same for most shingles of a group of copies
-            others = others.groupBy("shingle").agg(F.min(F.struct(
-                F.xxhash64("a_own", F.lit(turn)).alias("order"), "a_own", "a_size", "a_place", "a_group")).alias("first")) \
-                .select("shingle", "first.*")
-        pairs = open_entries.join(others, "shingle").where(
-            (F.col("group") != F.col("a_group")) & _possible("size", "place", "a_size", "a_place"))
-        pairs = pairs.where("a_own < own") if last else pairs
-        found = _verified(pairs.select(F.col("a_own").alias("a"), F.col("own").alias("b")).distinct(), kept)
-        links = stored(found if groups is None else found.unionByName(
-            groups.select(F.col("node").alias("a"), F.col("component").alias("b"))), "links")
-        groups = stored(connected_components(links), "groups")
-        if last:
-            break
-        grouped = entries.join(groups, entries["own"] == groups["node"], "left").select(
-            *entries.columns, F.coalesce("component", "own").alias("group"))
-        unsettled = grouped.groupBy("shingle").agg(F.min("group").alias("low"), F.max("group").alias("high")) \
-            .where("low != high").select("shingle")
-        open_entries = stored(grouped.join(unsettled, "shingle"), "unsettled")
-        if open_entries.isEmpty():
-            break
+    # One leader for each shingle, the same for most shingles of a group of copies.
+    leader = F.min_by(F.struct("own", "size", "place", "group"), F.struct(F.xxhash64("own"), "own"))
+    single = entries.withColumn("group", F.col("own"))
+    led = stored(_pairs(single, single.groupBy("shingle").agg(leader.alias("leader")).select("shingle", "leader.*")), "pairs")
+    found = stored(_verified(led, kept), "links")
+    # Sets that share a name now are connected and need no further comparison.
+    named = likely_groups(found)
+    grouped = stored(entries.join(named, entries["own"] == named["node"], "left").select(
+        *entries.columns, F.coalesce("component", "own").alias("group")), "groups")
+    unsettled = grouped.groupBy("shingle").agg(F.min("group").alias("low"), F.max("group").alias("high")) \
+        .where("low != high").select("shingle")
+    open_entries = stored(grouped.join(unsettled, "shingle"), "unsettled")
+    rest = stored(_pairs(open_entries, open_entries).join(led, ["a", "b"], "left_anti"), "pairs")
+    groups = stored(connected_components(found.unionByName(_verified(rest, kept))), "groups")
     return rows.select("doc_id", "text_key", "own", "size").join(groups, rows["own"] == groups["node"], "left").select(
         "doc_id", "text_key", "size", F.coalesce("component", "own").alias("group"))
 
@@ -233,12 +236,19 @@ def keep_one_of_each(docs: DataFrame) -> DataFrame:
 
     Rows count one by one, whether or not they share an id; of equal rows one stays.
     """
-    order = F.struct(F.col("doc_id").isNull(), "doc_id", "text_key")
-    rows = _grouped(docs).where("size > 0").select("group", order.alias("row"))
-    first = rows.groupBy("group").agg(F.min("row").alias("first"))
-    extra = rows.join(first, "group").where("row != first").select(
-        F.xxhash64("row.doc_id", "row.text_key").alias("_row")).distinct()
-    return docs.withColumn("_row", row_key()).join(extra, "_row", "left_anti").dropDuplicates(["_row"]).drop("_row")
+    row = spare_name(docs)
+    key = F.struct(F.col("doc_id").isNull().alias("unnamed"), F.col("doc_id"), row_key().alias("key"))
+    rows = stored(_grouped(docs.select(key.alias("doc_id"), "text")).select("group", "size", F.col("doc_id").alias("row")), "rows")
+    linked = rows.where("size > 0")
+    first = linked.groupBy("group").agg(F.min("row").alias("first"))
+    extra = linked.join(first, "group").where("row.key != first.key").select(
+        F.col("row.key").alias(row), F.lit(True).alias("extra")).distinct()
+    # Equal rows share a key; one of them stays unless its text is an extra one.
+    equal = rows.groupBy(F.col("row.key").alias(row)).agg(F.count(F.lit(1)).alias("n")).where("n > 1").select(
+        row, F.lit(False).alias("extra"))
+    concerned = stored(extra.unionByName(equal), "extra_rows")
+    named, rest = named_rows(docs, concerned, row)
+    return rest.unionByName(named.join(concerned.where("extra").select(row), row, "left_anti").dropDuplicates([row]).drop(row))
 
 
 def document_groups(spark: SparkSession, base_dir: str) -> DataFrame:

@@ -14,7 +14,8 @@ import pytest
 from tokenizers import Tokenizer
 
 import corpus_pipeline
-from mailyard.llm import contamination, language, passages, perplexity, pieces, quality, similar, tables, token_counts
+from mailyard import session
+from mailyard.llm import contamination, language, passages, perplexity, pieces, quality, similar, token_counts
 
 TOKENIZERS = os.environ["TOKENIZER_DIR"]
 PIECES = os.path.join(TOKENIZERS, "piece_bpe_32k.model")
@@ -77,7 +78,7 @@ def test_links_do_not_depend_on_the_order_of_rows(spark, monkeypatch):
             yield batch.take(pa.array(np.random.default_rng().permutation(batch.num_rows)))
 
     def stored(df, name):  # like a shuffle on a cluster: another order each time the rows are read
-        kept = tables.stored(df, name)
+        kept = session.stored(df, name)
         return kept.coalesce(1).mapInArrow(reordered, kept.schema) if name == "shingles" else kept
 
     monkeypatch.setattr(similar, "stored", stored)
