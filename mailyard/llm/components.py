@@ -32,16 +32,6 @@ def connected_components(links: DataFrame, max_rounds: int = 100) -> DataFrame:
     return leaves.unionByName(centres)
 
 
-def likely_groups(links: DataFrame) -> DataFrame:
-    """(node, component) after a single round: nodes with the same component are connected, but
-    connected nodes may still have different ones."""
-    edges = _small_star(_large_star(links.where("a != b").select(
-        F.greatest("a", "b").alias("hi"), F.least("a", "b").alias("lo")).distinct()))
-    named = edges.groupBy(F.col("hi").alias("node")).agg(F.min("lo").alias("component"))
-    return named.unionByName(edges.select(F.col("lo").alias("node"), F.col("lo").alias("component")).distinct()) \
-        .groupBy("node").agg(F.min("component").alias("component"))
-
-
 def _fingerprint(edges: DataFrame) -> tuple:
     return tuple(edges.agg(F.count(F.lit(1)), F.sum(F.xxhash64("hi", "lo").cast("decimal(38,0)"))).first())
 

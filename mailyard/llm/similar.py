@@ -6,7 +6,7 @@ joined. The sets' sizes and the shared shingle's place in each bound the overlap
 can have, and the pairs that remain are compared once, on their whole texts.
 
 Groups of copies would make a pair of every two members. Instead each shared shingle
-first proposes one leader to all others. Texts that are then connected need no further
+first proposes a few of its texts to all others. Texts that are then connected need no further
 comparison, so only pairs between different groups are left, and each pair is compared once.
 """
 
@@ -20,7 +20,7 @@ from pyspark.core.broadcast import Broadcast
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from mailyard.llm.components import connected_components, likely_groups
+from mailyard.llm.components import connected_components
 from mailyard.llm.tables import named_rows, read_table, row_key, spare_name
 from mailyard.llm.words import SPACED_LOWER, batches, mix, split_words
 from mailyard.operators.marks import mark_table, marked
@@ -29,6 +29,8 @@ from mailyard.session import stored
 SHINGLE_WORDS = 5
 # Sets link when PERCENT of the size of their union is in both.
 PERCENT = 80
+# Texts that each shared shingle proposes to all others that have it.
+LEADERS = 16
 # Cells of the table of approximate shingle frequencies, 16 MiB whatever the input.
 FREQUENCY_BITS = 22
 _SLOTS = 64
@@ -54,6 +56,7 @@ def shingle_sets(texts: list[bytes | None]) -> list[np.ndarray]:
 def _frequencies(texts: DataFrame) -> Broadcast:
     """Broadcast how many texts have a shingle, in a table of cells that shingles share by hash."""
     size = (1 << FREQUENCY_BITS) // _SLOTS
+    pack = lambda counts: pa.compress(counts.tobytes(), "zstd", asbytes=True)
 
     def count(source: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         table = np.zeros(1 << FREQUENCY_BITS, np.uint32)
@@ -62,14 +65,14 @@ def _frequencies(texts: DataFrame) -> Broadcast:
             np.add.at(table, cells, np.uint32(1))
         if table.any():
             yield pa.RecordBatch.from_arrays(
-                [pa.array(range(_SLOTS), pa.int64()), pa.array([r.tobytes() for r in table.reshape(_SLOTS, size)])],
+                [pa.array(range(_SLOTS), pa.int64()), pa.array([pack(r) for r in table.reshape(_SLOTS, size)])],
                 ["slot", "counts"])
 
     def add(source: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         sums: dict[int, np.ndarray] = {}
         for batch in source:
             for slot, counts in zip(batch.column("slot").to_pylist(), batch.column("counts").to_pylist()):
-                sums[slot] = sums.get(slot, 0) + np.frombuffer(counts, np.uint32)
+                sums[slot] = sums.get(slot, 0) + np.frombuffer(pa.decompress(counts, 4 * size, "zstd"), np.uint32)
         for slot, counts in sums.items():
             yield pa.RecordBatch.from_arrays([pa.array([slot]), pa.array([counts.tobytes()])], ["slot", "counts"])
 
@@ -145,8 +148,11 @@ def similar(a: np.ndarray, b: np.ndarray) -> bool:
     return np.minimum(*ranges).sum() >= needed and len(np.intersect1d(a, b, assume_unique=True)) >= needed
 
 
-def _verified(pairs: DataFrame, texts: DataFrame) -> DataFrame:
-    """The ``pairs`` (a, b) of sets that really link, each compared once on the whole texts."""
+def _verified(pairs: DataFrame, texts: DataFrame, chosen: DataFrame) -> DataFrame:
+    """The ``pairs`` (a, b) of sets that really link, each compared once on the whole texts.
+
+    ``chosen`` (own, text_key) says which text stands for a set.
+    """
 
     def compare(source: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         leader, leading = None, np.zeros(0, np.uint64)
@@ -158,13 +164,8 @@ def _verified(pairs: DataFrame, texts: DataFrame) -> DataFrame:
                 found.append(similar(leading, other))
             yield pa.RecordBatch.from_arrays([c.filter(pa.array(found)) for c in (others["a"], others["b"])], ["a", "b"])
 
-    named = mark_table(pairs.select(F.explode(F.array("a", "b")).alias("own")).distinct(), "own")
-
-    def keep(source: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for batch in source:
-            yield batch.filter(pa.array(marked(named.value, batch.column("own").to_numpy().view(np.uint64))))
-
-    near = texts.mapInArrow(keep, texts.schema)
+    named = pairs.select(F.explode(F.array("a", "b")).alias("own")).distinct()
+    near = stored(_kept_texts(texts, stored(chosen.join(named, "own", "left_semi"), "named_sets")), "named_texts")
     members = pairs.join(near.select(F.col("own").alias("b"), F.col("text").alias("b_text")), "b")
     return members.join(near.select(F.col("own").alias("a"), F.col("text").alias("a_text")), "a") \
         .select("a", "b", "a_text", "b_text").mapInArrow(compare, "a long, b long")
@@ -194,22 +195,23 @@ def _grouped(docs: DataFrame) -> DataFrame:
     entries = stored(sets.select("own", "size", F.explode(F.arrays_zip("shingles", "places")).alias("entry")).select(
         "own", "size", F.col("entry.shingles").alias("shingle"), F.col("entry.places").alias("place")), "prefixes")
     # Read twice, so each set's text must not depend on the order in which rows arrive.
-    chosen = rows.where("size > 0 and size(shingles) > 0").groupBy("own").agg(F.min("text_key").alias("text_key"))
-    kept = stored(_kept_texts(texts, chosen), "candidates")
-    # One leader for each shingle, the same for most shingles of a group of copies.
-    leader = F.min_by(F.struct("own", "size", "place", "group"), F.struct(F.xxhash64("own"), "own"))
+    chosen = stored(rows.where("size > 0 and size(shingles) > 0").groupBy("own").agg(F.min("text_key").alias("text_key")), "sets")
+    # A set meets several members of a large group, and hardly ever none that it is similar to.
+    leaders = F.array_distinct(F.array(*(F.min_by(
+        F.struct("own", "size", "place", "group"), F.struct(F.xxhash64("own", F.lit(turn)), "own")) for turn in range(LEADERS))))
     single = entries.withColumn("group", F.col("own"))
-    led = stored(_pairs(single, single.groupBy("shingle").agg(leader.alias("leader")).select("shingle", "leader.*")), "pairs")
-    found = stored(_verified(led, kept), "links")
-    # Sets that share a name now are connected and need no further comparison.
-    named = likely_groups(found)
+    leading = single.groupBy("shingle").agg(leaders.alias("leaders")).select("shingle", F.explode("leaders").alias("leader"))
+    led = stored(_pairs(single, leading.select("shingle", "leader.*")), "pairs")
+    found = stored(_verified(led, texts, chosen), "links")
+    # Connected sets need no further comparison.
+    named = connected_components(found)
     grouped = stored(entries.join(named, entries["own"] == named["node"], "left").select(
         *entries.columns, F.coalesce("component", "own").alias("group")), "groups")
     unsettled = grouped.groupBy("shingle").agg(F.min("group").alias("low"), F.max("group").alias("high")) \
         .where("low != high").select("shingle")
     open_entries = stored(grouped.join(unsettled, "shingle"), "unsettled")
     rest = stored(_pairs(open_entries, open_entries).join(led, ["a", "b"], "left_anti"), "pairs")
-    groups = stored(connected_components(found.unionByName(_verified(rest, kept))), "groups")
+    groups = stored(connected_components(found.unionByName(_verified(rest, texts, chosen))), "groups")
     return rows.select("doc_id", "text_key", "own", "size").join(groups, rows["own"] == groups["node"], "left").select(
         "doc_id", "text_key", "size", F.coalesce("component", "own").alias("group"))
 
