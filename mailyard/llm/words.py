@@ -13,6 +13,7 @@ from functools import lru_cache
 
 import numpy as np
 import pyarrow as pa
+import pyarrow.compute as pc
 
 WHITE_SPACE = b" \t\n\v\f\r"
 _LOWER = bytes(range(256)).lower()
@@ -114,24 +115,26 @@ def split_words(texts: Sequence[bytes | None], table: bytes) -> Words:
                  np.searchsorted(begin, origins), origins)
 
 
-def slices(texts: Sequence[bytes | None], limit: int = 8 * BLOCK_BYTES) -> Iterator[slice]:
-    """Cut a batch into runs of texts of about ``limit`` bytes; a longer text stands alone."""
+def slices(sizes: Sequence[int], limit: int = 8 * BLOCK_BYTES) -> Iterator[slice]:
+    """Cut texts of ``sizes`` bytes into runs of about ``limit`` bytes; a longer text stands alone."""
     first, held = 0, 0
-    for i, text in enumerate(texts):
-        size = len(text or b"")
+    for i, size in enumerate(sizes):
         if held and held + size > limit:
             yield slice(first, i)
             first, held = i, 0
         held += size + 1
     if held:
-        yield slice(first, len(texts))
+        yield slice(first, len(sizes))
 
 
 def batches(source: Iterator[pa.RecordBatch], text: str = "text") -> Iterator[tuple[dict, list]]:
-    """(other columns, texts) of each small run of rows, for functions given to ``mapInArrow``."""
+    """(other columns, texts) of each small run of rows, for functions given to ``mapInArrow``.
+
+    Only one run's texts are Python objects at a time.
+    """
     for batch in source:
-        texts = batch.column(text).to_pylist()
+        column = batch.column(text)
         others = [n for n in batch.schema.names if n != text]
-        for part in slices(texts):
+        for part in slices(pc.fill_null(pc.binary_length(column), 0).to_pylist()):
             size = part.stop - part.start
-            yield {n: batch.column(n).slice(part.start, size) for n in others}, texts[part]
+            yield {n: batch.column(n).slice(part.start, size) for n in others}, column.slice(part.start, size).to_pylist()
