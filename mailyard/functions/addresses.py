@@ -120,3 +120,12 @@ def mailbox_source(from_values: Column, sender_values: Column) -> Column:
 def bare_address(sender: Column) -> Column:
     """A sender without its display name: the text inside its angle brackets, or all of it."""
     return angle_or_whole(sender)
+
+
+def mail_address(text: Column) -> Column:
+    """The address in a sender or recipient text, the same for all its spellings.
+
+    That is the text in angle brackets, or all of it, trimmed and in lower case.
+    """
+    inner = F.when(text.rlike("(?s)<.*>"), F.regexp_extract(text, "(?s)<(.*)>", 1)).otherwise(text)
+    return F.lower(java_trim(inner))

@@ -1,16 +1,21 @@
-"""What an address is called, how tightly it is tied to others, and when it writes unusually much."""
+"""What an address is called, who else it may belong to, how tightly it is tied to others, what
+news could reach it, and when it writes unusually much."""
 
 from __future__ import annotations
 
+from datetime import datetime, timezone
+
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
-from mailyard.functions.addresses import bare_address
+from mailyard.functions.addresses import bare_address, mail_address
 from mailyard.functions.headers import java_trim
 from mailyard.operators.graph import graph_edges, graph_nodes
-from mailyard.session import materialize
+from mailyard.operators.order import placed
+from mailyard.session import materialize, stored
 
 WEEKS_BEFORE = 20
+NEWS_SINCE = datetime(2001, 1, 1, tzinfo=timezone.utc)
 
 
 def address_book(messages: DataFrame) -> DataFrame:
@@ -26,8 +31,7 @@ def address_book(messages: DataFrame) -> DataFrame:
         F.sum("use").alias("uses"), F.min("sent_at").alias("first"), F.max("sent_at").alias("last"))
     shown = F.when(F.col("text").rlike("(?s)<.*>"), java_trim(F.substring_index("text", "<", 1)))
     named = texts.select(
-        F.lower(java_trim(F.when(F.col("text").rlike("(?s)<.*>"), F.regexp_extract("text", "(?s)<(.*)>", 1))
-                          .otherwise(F.col("text")))).alias("address"),
+        mail_address(F.col("text")).alias("address"),
         F.regexp_replace(shown, r'(?s)\A"(.*)"\z', "$1").alias("name"), "uses", "first", "last").where("address != ''")
     spelled = named.select("address", F.when((F.col("uses") > 0) & (F.col("name") != ""), F.col("name")).alias("name"),
                            "uses", "first", "last").groupBy("address", "name").agg(
@@ -93,3 +97,76 @@ def unusual_weeks(messages: DataFrame) -> DataFrame:
         (F.col("sum") / WEEKS_BEFORE).alias("usual"),
         (F.sqrt(WEEKS_BEFORE * F.col("squares") - F.col("sum") * F.col("sum")) / WEEKS_BEFORE).alias("spread"))
     return measured.withColumn("score", (F.col("n") - F.col("usual")) / F.greatest("spread", F.lit(1.0)))
+
+
+def same_owner_addresses(messages: DataFrame, min_shared: int = 5, min_similarity: float = 0.5) -> DataFrame:
+    """(address_a, address_b, shared, similarity, same_name): pairs of addresses with nearly the same contacts.
+
+    An address's contacts are all others that it wrote to or got mail from. ``similarity`` is the
+    number of common contacts over the number that either has. Contacts are ordered from rare to
+    common, and two sets that are similar enough share one in the first part of that order. Only
+    that part is joined, so a contact that very many people have seldom makes pairs. Common
+    contacts are then counted row by row; no address's contacts are ever held as one value.
+    """
+    sent = messages.where("sender is not null").select("sender", F.explode("recipients").alias("recipient")).distinct()
+    edges = sent.select(mail_address(F.col("sender")).alias("a"), mail_address(F.col("recipient")).alias("b")).where(
+        "a != b and a != '' and b != ''")
+    links = stored(edges.unionByName(edges.select(F.col("b").alias("a"), F.col("a").alias("b"))).distinct(), "contacts")
+    sizes = links.groupBy("a").agg(F.count(F.lit(1)).alias("size"))
+    # Links go both ways, so a contact is as common as its own contacts are many.
+    common = sizes.select(F.col("a").alias("b"), F.col("size").alias("uses"))
+    open_links = links.join(sizes.where(F.col("size") >= min_shared), "a").join(common, "b")
+    ordered = placed(open_links.select("a", "b", "size", "uses"), "a", F.col("uses"), F.col("b"))
+    # Rounded down a little, so that no pair is lost to the arithmetic.
+    needed = F.greatest(F.lit(min_shared), F.ceil(F.col("size") * min_similarity - 1e-6))
+    first = stored(ordered.where(F.col("place") <= F.col("size") - needed), "rare_contacts")
+    other = first.select("b", *(F.col(c).alias(f"other_{c}") for c in ("a", "size", "place")))
+    together = F.greatest(F.lit(float(min_shared)), (F.col("size") + F.col("other_size")) * (
+        min_similarity / (1 + min_similarity)) - 1e-6)
+    pairs = first.join(other, "b").where(
+        (F.col("a") < F.col("other_a")) & (F.least("size", "other_size") >= together)
+        & (F.least(F.col("size") - F.col("place"), F.col("other_size") - F.col("other_place")) >= together)) \
+        .select("a", F.col("other_a").alias("c"), (F.col("size") + F.col("other_size")).alias("both")).distinct()
+    counted = pairs.join(links, "a").join(links.select(F.col("a").alias("c"), "b"), ["c", "b"]) \
+        .groupBy("a", "c", "both").agg(F.count(F.lit(1)).alias("shared"))
+    alike = counted.withColumn("similarity", F.col("shared") / (F.col("both") - F.col("shared"))).where(
+        (F.col("shared") >= min_shared) & (F.col("similarity") >= min_similarity))
+    names = materialize(address_book(messages).where("name is not null").select("address", "name"))
+    return (alike.join(names.withColumnsRenamed({"address": "a", "name": "name_a"}), "a", "left")
+            .join(names.withColumnsRenamed({"address": "c", "name": "name_c"}), "c", "left")
+            .select(F.col("a").alias("address_a"), F.col("c").alias("address_b"), "shared", "similarity",
+                    F.coalesce(F.col("name_a") == F.col("name_c"), F.lit(False)).alias("same_name")))
+
+
+def news_spread(messages: DataFrame, start: str | None = None, since: datetime = NEWS_SINCE) -> DataFrame:
+    """(address, reached_at, told_by): who could have learned what ``start`` knew, when first and from whom.
+
+    News passes with every message to its recipients, who can pass it on with any later one.
+    ``start`` defaults to the address that sent most of the messages since ``since``. Each round
+    follows only the mail of addresses that were just reached, or reached earlier than known
+    before; there are as many rounds as the longest chain of first tellings has messages.
+    """
+    considered = messages.where(F.col("sender").isNotNull() & (
+        F.col("sent_at") >= F.timestamp_micros(F.lit(int(since.timestamp()) * 1_000_000 + since.microsecond))))
+    if start is None:
+        senders = considered.groupBy("sender").agg(F.count(F.lit(1)).alias("n")).groupBy(
+            mail_address(F.col("sender")).alias("address")).agg(F.sum("n").alias("n")).where("address != ''")
+        most = senders.orderBy(F.col("n").desc(), "address").first()
+        start = most.address if most else ""
+    texts = considered.select("sender", "sent_at", F.explode("recipients").alias("recipient")).distinct()
+    told = stored(texts.select(
+        mail_address(F.col("sender")).alias("source"), mail_address(F.col("recipient")).alias("address"), "sent_at").where(
+        (F.col("address") != start) & (F.col("address") != "") & (F.col("source") != F.col("address"))), "tellings")
+
+    def earliest(rows: DataFrame) -> DataFrame:
+        return rows.groupBy("address").agg(F.min(F.struct("sent_at", "source")).alias("first"))
+
+    reached = materialize(earliest(told.where(F.col("source") == start)).withColumn("news", F.lit(True)))
+    while not reached.where("news").isEmpty():
+        tellers = reached.where("news").select(F.col("address").alias("source"), F.col("first.sent_at").alias("known_at"))
+        passed = earliest(told.join(tellers, "source").where("sent_at > known_at"))
+        before = reached.select("address", F.col("first").alias("before"))
+        reached = materialize(before.join(passed, "address", "full").select(
+            "address", F.least("before", "first").alias("first"),
+            F.coalesce(F.col("first.sent_at") < F.col("before.sent_at"), F.col("before").isNull()).alias("news")))
+    return reached.select("address", F.col("first.sent_at").alias("reached_at"), F.col("first.source").alias("told_by"))

@@ -6,9 +6,10 @@ tell who answered what, so they give each message a parent and each conversation
 
 from __future__ import annotations
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
+from mailyard.functions.addresses import mail_address
 from mailyard.operators.order import placed
 from mailyard.session import materialize, stored
 
@@ -131,3 +132,35 @@ def reply_latency(messages: DataFrame) -> DataFrame:
     counts = sent.groupBy("sender").agg(F.count(F.lit(1)).alias("messages"))
     return counts.join(totals, "sender", "left").join(medians, "sender", "left").select(
         "sender", "messages", F.coalesce("answered", F.lit(0)).alias("answered"), "mean_seconds", "median_seconds")
+
+
+def missing_messages(messages: DataFrame) -> DataFrame:
+    """(missing_id, mentions, sent_after, sent_before, people): messages that others name but the archive lacks.
+
+    ``messages`` has the columns of the ``threaded_messages`` table. A missing message was sent
+    before every message that names it, and after those that stand before it in a list of
+    references, which runs from the oldest to the newest. ``people`` are the addresses of those
+    who answered it or got the answers.
+    """
+    direct = F.array_distinct(F.regexp_extract_all(F.coalesce("in_reply_to", F.lit("")), F.lit(MESSAGE_ID), 0))
+    known = stored(messages.where("message_id is not null").groupBy(F.col("message_id").alias("id")).agg(
+        F.min("sent_at").alias("known_at")).withColumn("held", F.lit(True)), "known_ids")
+    listed = messages.select("msg_key", "sent_at", F.posexplode("reference_ids").alias("place", "id"))
+    answered = messages.select("msg_key", "sent_at", F.lit(None).cast("int").alias("place"), F.explode(direct).alias("id"))
+    named = listed.unionByName(answered).where("id is not null").join(known, "id", "left")
+    # A window holds one message's references.
+    earlier = Window.partitionBy("msg_key").orderBy("place").rowsBetween(Window.unboundedPreceding, -1)
+    after = F.max(F.when(F.col("place").isNotNull(), F.col("known_at"))).over(earlier)
+    mentions = named.withColumn("after", after).where("held is null").groupBy("msg_key", "id").agg(
+        F.min_by("after", "place").alias("after"), F.any_value("sent_at").alias("sent_at"))
+    found = mentions.groupBy("id").agg(F.count(F.lit(1)).alias("mentions"), F.max("after").alias("sent_after"),
+                                       F.min("sent_at").alias("sent_before"))
+    last = F.try_element_at("reference_ids", F.lit(-1))
+    answers = messages.select(F.explode(F.array_union(direct, F.array(last))).alias("id"), F.concat(
+        F.array("sender"), F.coalesce("recipients", F.array().cast("array<string>"))).alias("people"))
+    texts = answers.where("id is not null").join(known, "id", "left_anti").select("id", F.explode("people").alias("text")).distinct()
+    people = texts.select("id", mail_address(F.col("text")).alias("address")).where("address != ''").groupBy("id").agg(
+        F.array_sort(F.collect_set("address")).alias("people"))
+    return found.join(people, "id", "left").select(
+        F.col("id").alias("missing_id"), "mentions", "sent_after", "sent_before",
+        F.coalesce("people", F.array().cast("array<string>")).alias("people"))

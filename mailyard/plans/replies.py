@@ -16,3 +16,8 @@ def reply_trees(spark: SparkSession, base: str) -> DataFrame:
 def reply_latency(spark: SparkSession, base: str) -> DataFrame:
     """Time to the first reply for each sender's messages."""
     return replies.reply_latency(tables.load(spark, base, "threaded_messages"))
+
+
+def missing_messages(spark: SparkSession, base: str) -> DataFrame:
+    """Lost or deleted mail that other messages still name."""
+    return replies.missing_messages(tables.load(spark, base, "threaded_messages"))
