@@ -212,3 +212,17 @@ def chart_exports(messages: DataFrame, year: int = 2001, first: int = 1997, last
     parts = [df.select(F.lit(chart).alias("chart"), "position", "label", "value")
              for chart, df in series.items()]
     return reduce(DataFrame.unionByName, parts)
+
+
+def chart_display(charts: DataFrame) -> DataFrame:
+    """Rows of :func:`chart_exports` with ``shown_label`` and ``shown_value``, as readers see the charts.
+
+    Rankings show short names and plain values; size charts count in tens of messages and
+    calendar charts in thousands.
+    """
+    ranking = F.col("chart").isin("msg-sent", "msg-received", "msg-thread-length")
+    short = with_short_name(charts.withColumn("name", F.col("label"))).drop("name")
+    unit = F.when(ranking, 1).when(F.col("chart") == "msg-by-size", 10).otherwise(1000)
+    return short.select("chart", "position", "label", "value",
+                        F.when(ranking, F.col("short_name")).otherwise(F.col("label")).alias("shown_label"),
+                        (F.col("value") / unit).alias("shown_value"))

@@ -59,6 +59,11 @@ def _bodies(source: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
             yield pa.RecordBatch.from_arrays([part.column("id"), pa.array(texts, pa.string())], ["id", "text"])
 
 
+def body_texts(mails: DataFrame) -> DataFrame:
+    """(id, text): the plain text of each raw mail's body."""
+    return mails.where(F.octet_length("raw") > 0).select("id", "raw").mapInArrow(_bodies, "id string, text string")
+
+
 def message_words(mails: DataFrame) -> DataFrame:
     """(word, id, n): how often each word occurs in the subject and plain text of each raw mail.
 
@@ -72,7 +77,7 @@ def message_words(mails: DataFrame) -> DataFrame:
     lines = parts.select("id", headers.header_lines(headers.header_block(F.col("_parts")), ["subject"]).alias("_lines"))
     subject = lines.select("id", F.get(headers.values_of(F.col("_lines"), "subject"), 0).alias("text")) \
         .select("id", subjects.decode_encoded_words(F.col("text")).alias("text"))
-    texts = subject.unionByName(mails.mapInArrow(_bodies, "id string, text string"))
+    texts = subject.unionByName(body_texts(mails))
     words = texts.select("id", F.explode(F.regexp_extract_all(F.lower("text"), F.lit(WORD), 0)).alias("word"))
     return words.groupBy("word", "id").agg(F.count(F.lit(1)).alias("n"))
 

@@ -8,7 +8,7 @@ from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
 
-from mailyard.operators import correspondents, reports, statistics, transforms
+from mailyard.operators import correspondents, reports, sharing, statistics, transforms
 from mailyard.session import materialize, scratch_path
 from mailyard.sinks import write_chart_table, write_report
 from mailyard.sources import tables
@@ -193,6 +193,15 @@ def chart_exports(spark: SparkSession, base: str) -> DataFrame:
     return rows
 
 
+def chart_display(spark: SparkSession, base: str) -> DataFrame:
+    """The charts with shortened names and scaled values."""
+    return reports.chart_display(reports.chart_exports(messages(spark, base)))
+
+
+def shareable_archive(spark: SparkSession, base: str) -> DataFrame:
+    """The archive's messages under pseudonyms, with a secret that nobody keeps."""
+    return sharing.shareable_archive(messages(spark, base))
+
 
 def address_book(spark: SparkSession, base: str) -> DataFrame:
     return correspondents.address_book(messages(spark, base))

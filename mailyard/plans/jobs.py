@@ -12,8 +12,8 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 
 from mailyard import schema
-from mailyard.operators import keyed, quality, search, statistics, transforms
-from mailyard.session import materialize, scratch_path
+from mailyard.operators import keyed, quality, search, sharing, statistics, topics, transforms
+from mailyard.session import materialize, scratch_path, stored
 from mailyard.sinks import write_counts, write_table
 from mailyard.sources import tables
 
@@ -115,6 +115,18 @@ def search_index(spark: SparkSession, base: str) -> DataFrame:
     return spark.read.schema(search.INDEX).parquet(target).drop("shelf")
 
 
+def export_mbox(spark: SparkSession, base: str) -> DataFrame:
+    """Write the folder's stored mail as mbox files below the checkpoint folder; returns their entries."""
+    entries = stored(sharing.mbox_entries(read_mail_table(spark, base)), "mbox_entries")
+    sharing.write_mbox(entries, scratch_path(spark, "export")).count()
+    return entries
+
+
+def mail_topics(spark: SparkSession, base: str) -> DataFrame:
+    """Topics in the folder's stored mail and their share of each month."""
+    return topics.mail_topics(read_mail_table(spark, base))
+
+
 def quarantine_unparsed(spark: SparkSession, base: str) -> DataFrame:
     """Quarantine the folder's stored mail table: writes the quarantined (id, reason) rows
     and the remaining parsed messages to two fresh tables and reads the first back."""
