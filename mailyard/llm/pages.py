@@ -28,10 +28,16 @@ _FURNITURE_WORD = (
     r"(?:ads?|adverts?|advertis[a-z]*|banner|sponsor[a-z]*|promo[a-z]*|menu|nav|navbar|navigation|header|"
     r"footer|sidebar|complementary|notice|cookies?|consent|popup|modal|comments?|respond|disqus|share|social|"
     r"related|breadcrumbs?|pagination|newsletter|subscribe|search|contentinfo)")
+# Words that only say where such a part is or how it is made: "site-footer", "ad-slot".
+_PLACE_WORD = (
+    r"(?:site|page|global|top|bottom|left|right|primary|secondary|slot|list|box|block|bar|area|widget|unit|"
+    r"wrap|wrapper|container|inner|links|section)")
 # Names in class, id or role that mark a page's furniture; "has-sidebar" says nothing of the kind.
-FURNITURE = re.compile(rf"(?<!\S){_FURNITURE_WORD}(?:[_-]+{_FURNITURE_WORD})*(?!\S)", re.IGNORECASE)
+FURNITURE = re.compile(rf"(?<!\S)(?:{_PLACE_WORD}[_-]+)*{_FURNITURE_WORD}(?:[_-]+(?:{_FURNITURE_WORD}|{_PLACE_WORD}))*(?!\S)",
+                       re.IGNORECASE)
 # An ``article`` below these is a reader's comment or a teaser.
-OTHERS = re.compile(r"(?<!\S)(?:comments?|respond|disqus|related)(?!\S)", re.IGNORECASE)
+OTHERS = re.compile(rf"(?<!\S)(?:comments?|respond|disqus|related)(?:[_-]+{_PLACE_WORD})*(?!\S)", re.IGNORECASE)
+HEADINGS = frozenset("h1 h2 h3 h4 h5 h6".split())
 # An opening tag of the first kind ends an open element of the second kind.
 ENDS_SAME = frozenset("li dt dd tr td th option".split())
 
@@ -158,12 +164,25 @@ def drop_furniture(nodes: list[Node]) -> None:
         node.dropped = node.dropped or node.parent.dropped or node.furniture and id(node) not in around
 
 
+def holds(node: Node, tags: frozenset[str]) -> bool:
+    """Whether ``node`` is or holds an element of ``tags`` that isn't dropped."""
+    waiting = [node]
+    while waiting:
+        part = waiting.pop()
+        if not part.dropped:
+            if part.tag in tags:
+                return True
+            waiting.extend(p for p in part.parts if isinstance(p, Node))
+    return False
+
+
 def main_node(nodes: list[Node]) -> Node:
     """The element that holds the whole article, found from the densest element outwards.
 
-    That is the ``article`` or else the ``main`` around it. On pages without them the
-    lowest density on the path up to the body is the threshold: everything beside the
-    path stays, short or long, except blocks below the threshold that are mostly links.
+    That is the ``article`` or else the ``main`` around it. On pages without them it is the
+    smallest element around it that also holds a title (``h1``). Without titles, the lowest
+    density on the path up to the body is the threshold, and all blocks that reach it belong to
+    the article. Sections, lists and paragraphs beside the path stay, however dense they are.
     """
     path = list(upwards(densest(nodes)))
     for tag in ("article", "main"):
@@ -171,12 +190,35 @@ def main_node(nodes: list[Node]) -> Node:
         if around:
             return around[-1]
     threshold = min(node.density for node in path)
+    place = {id(node): i for i, node in enumerate(path)}
+
+    def common(node: Node) -> int:
+        """How far up the path the first element lies that also holds ``node``."""
+        return next(place[id(outer)] for outer in upwards(node) if id(outer) in place)
+
+    read = [node for node in nodes if not node.dropped]
+    titles = [common(node) for node in read if node.tag == "h1" and node.chars]
+    dense = [common(node) for node in read if node.tag not in INLINE and node.chars and node.density >= threshold
+             and not any(isinstance(p, Node) and p.tag not in INLINE for p in node.parts)]
+    top = min(titles) if titles else max(dense, default=0)
+    drop_beside(path[:top + 1], threshold)
+    return path[top]
+
+
+def drop_beside(path: list[Node], threshold: float) -> None:
+    """Drop what the page puts around the article from beside ``path``, the densest element first.
+
+    Below ``threshold``, that is blocks that are mostly links, and ``div`` elements without a
+    heading, except between the title and the text, where an article names its author.
+    """
     for outer, inner in zip(path[1:], path):
-        for part in outer.parts:
-            if isinstance(part, Node) and part is not inner and part.density < threshold \
-                    and 2 * part.link_chars > part.chars:
+        children = [part for part in outer.parts if isinstance(part, Node)]
+        at = next(i for i, part in enumerate(children) if part is inner)
+        title = next((i for i, part in enumerate(children[:at]) if holds(part, frozenset(["h1"]))), at)
+        for i, part in enumerate(children):
+            loose = part.tag == "div" and not title <= i < at and not holds(part, HEADINGS)
+            if part is not inner and part.density < threshold and (2 * part.link_chars > part.chars or loose):
                 part.dropped = True
-    return path[-1]
 
 
 def blocks(node: Node) -> Iterator[str]:

@@ -72,3 +72,25 @@ def test_furniture_words_never_drop_the_article(page):
     inner = inner if "article" in page or "main" in page else inner.replace("header", "div")
     rest = '<div class="cookie-notice">Cookies!</div><div id="comments"><article>A long comment. </article></div>'
     assert main_text(f"<body>{page.format(inner)}{rest}</body>") == "Title\nThe made-up text of a page."
+
+
+@pytest.mark.parametrize("names", [("site-footer", "left-sidebar", "ad-slot", "comment-list"), ("", "", "", "")])
+@pytest.mark.parametrize("title", ["<h1>Title</h1>", ""])
+def test_text_beside_the_article_is_left_out(names, title):
+    sentence = "A made-up sentence of this article, which says a little more. "
+    article = f"<div>{title}{f'<p>{sentence * 4}</p>' * 5}<p>Short end.</p></div>"
+    footer, sidebar, advert, comments = (f'<div class="{name}">{text}</div>' for name, text in zip(names, [
+        "Made-up Site, all rights reserved", "<a href=/a>One</a> and <a href=/b>another page</a>", "Buy this now!", "Nice!"]))
+    text = main_text(f"<body><div>{sidebar}{article}{advert}</div>{comments}{footer}</body>")
+    assert text.split("\n") == ["Title"] * bool(title) + [(sentence * 4).strip()] * 5 + ["Short end."]
+
+
+def test_comments_inside_an_article_are_left_out():
+    comments = '<div class="comment-list"><p>A long made-up comment of a reader.</p></div>'
+    assert main_text(f"<body><article><h1>Title</h1><p>Text.</p>{comments}</article></body>") == "Title\nText."
+
+
+def test_title_and_author_above_the_text_stay():
+    text = "A made-up sentence of this article. " * 6
+    page = f"<div>Menu</div><h1>Title</h1><div>By Ann</div><div>{f'<p>{text}</p>' * 4}</div><div>Made-up Site</div>"
+    assert main_text(f"<body>{page}</body>").split("\n") == ["Title", "By Ann", *[text.strip()] * 4]
