@@ -50,9 +50,10 @@ def _plain(text: bytes | None) -> str:
 
 def _row_sums(rows: np.ndarray, values: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
     """The distinct ``rows``, and the sum of the ``values`` of each."""
-    order = np.argsort(rows, kind="stable")
-    found, starts = np.unique(rows[order], return_index=True)
-    return found, np.add.reduceat(values[order], starts, axis=0)
+    order = np.argsort(rows.astype(np.uint16), kind="stable")  # 16-bit numbers sort in linear time
+    ordered = rows[order]
+    starts = np.flatnonzero(np.concatenate(([True], ordered[1:] != ordered[:-1])))
+    return ordered[starts], np.add.reduceat(values[order], starts, axis=0)
 
 
 @dataclass
