@@ -19,7 +19,7 @@ from pyspark.sql import functions as F
 
 from mailyard.llm.tables import read_table
 from mailyard.llm.words import batches
-from mailyard.session import scratch_path
+from mailyard.session import checkpoint_root
 
 TOKEN_LIMIT = 2048
 CACHE_SCHEMA = "content string, tokenizer string, n_tokens long"
@@ -96,9 +96,18 @@ def count_tokens(docs: DataFrame, tokenizer_file: str, cache: str) -> DataFrame:
     return keyed.join(counts, "content").select("doc_id", "n_bytes", "n_tokens")
 
 
+def lasting_cache(spark: SparkSession) -> str:
+    """The folder of counts that all runs share, below the folder the cluster names for checkpoints.
+
+    Its keys are digests of the text and of the tokenizer, so no entry ever becomes stale.
+    """
+    shared = spark.sparkContext.getConf().get("spark.checkpoint.dir")
+    return f"{(shared or checkpoint_root(spark)).rstrip('/')}/token-counts"
+
+
 def document_token_counts(spark: SparkSession, base_dir: str) -> DataFrame:
     """Token count of every document, and whether it exceeds a model's context of 2,048."""
     tokenizer_file = os.path.join(os.environ["TOKENIZER_DIR"], "word_bpe_49k.json")
     counts = count_tokens(read_table(spark, base_dir, "documents"), tokenizer_file,
-                          scratch_path(spark, "token-counts"))
+                          lasting_cache(spark))
     return counts.withColumn("over_limit", F.col("n_tokens") > TOKEN_LIMIT)

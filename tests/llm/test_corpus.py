@@ -15,6 +15,7 @@ from tokenizers import Tokenizer
 
 import corpus_pipeline
 from mailyard import session
+from datafolders import data_path
 from mailyard.llm import contamination, language, passages, perplexity, pieces, quality, similar, token_counts
 
 TOKENIZERS = os.environ["TOKENIZER_DIR"]
@@ -161,6 +162,13 @@ def test_token_counts_equal_the_library_and_are_kept(spark, docs, tmp_path):
     assert spark.read.parquet(cache).count() == size
 
 
+def test_a_second_run_encodes_nothing(spark):
+    first = token_counts.document_token_counts(spark, data_path("odd")).collect()
+    cached = spark.read.parquet(token_counts.lasting_cache(spark)).count()
+    assert sorted(token_counts.document_token_counts(spark, data_path("odd")).collect()) == sorted(first)
+    assert spark.read.parquet(token_counts.lasting_cache(spark)).count() == cached > 0
+
+
 def test_pieces_equal_the_library_whatever_the_chunk(docs):
     texts = {i: t or "" for i, t in enumerate(made_up_texts())}
     library = pieces.WordPieces(open(PIECES, "rb").read()).library
