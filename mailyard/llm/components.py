@@ -5,7 +5,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from mailyard.session import materialize
+from mailyard.session import stored
 
 
 def connected_components(links: DataFrame, max_rounds: int = 100) -> DataFrame:
@@ -15,13 +15,13 @@ def connected_components(links: DataFrame, max_rounds: int = 100) -> DataFrame:
     one star around each component's smallest node. Links are stored after each round in
     the shared checkpoint folder. Raises ``RuntimeError`` if that takes over ``max_rounds``.
     """
-    edges = materialize(links.where("a != b").select(
-        F.greatest("a", "b").alias("hi"), F.least("a", "b").alias("lo")).distinct())
+    edges = stored(links.where("a != b").select(
+        F.greatest("a", "b").alias("hi"), F.least("a", "b").alias("lo")).distinct(), "edges")
     state = _fingerprint(edges)
     for _ in range(max_rounds):
         if not state[0]:
             break
-        edges = materialize(_small_star(_large_star(edges)))
+        edges = stored(_small_star(_large_star(edges)), "edges")
         before, state = state, _fingerprint(edges)
         if state == before:
             break

@@ -161,12 +161,12 @@ def news_spread(messages: DataFrame, start: str | None = None, since: datetime =
     def earliest(rows: DataFrame) -> DataFrame:
         return rows.groupBy("address").agg(F.min(F.struct("sent_at", "source")).alias("first"))
 
-    reached = materialize(earliest(told.where(F.col("source") == start)).withColumn("news", F.lit(True)))
+    reached = stored(earliest(told.where(F.col("source") == start)).withColumn("news", F.lit(True)), "reached")
     while not reached.where("news").isEmpty():
         tellers = reached.where("news").select(F.col("address").alias("source"), F.col("first.sent_at").alias("known_at"))
         passed = earliest(told.join(tellers, "source").where("sent_at > known_at"))
         before = reached.select("address", F.col("first").alias("before"))
-        reached = materialize(before.join(passed, "address", "full").select(
+        reached = stored(before.join(passed, "address", "full").select(
             "address", F.least("before", "first").alias("first"),
-            F.coalesce(F.col("first.sent_at") < F.col("before.sent_at"), F.col("before").isNull()).alias("news")))
+            F.coalesce(F.col("first.sent_at") < F.col("before.sent_at"), F.col("before").isNull()).alias("news")), "reached")
     return reached.select("address", F.col("first.sent_at").alias("reached_at"), F.col("first.source").alias("told_by"))

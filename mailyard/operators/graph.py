@@ -12,7 +12,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from mailyard.functions.addresses import bare_address
-from mailyard.session import materialize
+from mailyard.session import materialize, stored
 
 DAMPING = 0.85
 
@@ -176,19 +176,18 @@ def connected_groups(messages: DataFrame, max_rounds: int = 200) -> DataFrame:
     to one star per component by alternating large-star and small-star steps
     (Kiveris et al., "Connected Components in MapReduce and Beyond", 2014), which takes
     O(log^2 n) rounds with random node order, independent of the graph's diameter.
-    Each round is two joins and aggregations on Spark and one checkpoint; a node of
+    Each round is two joins and aggregations on Spark and one stored table; a node of
     very high degree is one join key that adaptive execution splits. Raises
     ``RuntimeError`` if the edges are not stars after ``max_rounds`` rounds.
     """
     ids, numbered = _numbered_graph(messages)
     links = numbered.where(F.col("s") != F.col("d"))
     keyed = links.select(_ordered(F.col("s")).alias("x"), _ordered(F.col("d")).alias("y"))
-    edges = _materialize(keyed.select(F.greatest("x", "y").alias("hi"),
-                                      F.least("x", "y").alias("lo")).distinct())
+    edges = stored(keyed.select(F.greatest("x", "y").alias("hi"), F.least("x", "y").alias("lo")).distinct(), "edges")
     for _ in range(max_rounds):
         if _is_star_forest(edges):
             break
-        edges = _materialize(_small_star(_large_star(edges)))
+        edges = stored(_small_star(_large_star(edges)), "edges")
     else:
         if not _is_star_forest(edges):
             raise RuntimeError(f"connected groups did not converge in {max_rounds} rounds")

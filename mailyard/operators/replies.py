@@ -11,7 +11,7 @@ from pyspark.sql import functions as F
 
 from mailyard.functions.addresses import mail_address
 from mailyard.operators.order import placed
-from mailyard.session import materialize, stored
+from mailyard.session import stored
 
 # An ID runs from '<' to the next '>'; other text around it is not part of it.
 MESSAGE_ID = "<[^>]*>"
@@ -47,10 +47,12 @@ def _climb(parents: DataFrame) -> DataFrame:
 
     Every round doubles the steps taken, so the number of rounds grows with the logarithm of
     the longest chain. Nodes that are still ``open`` at the end belong to a loop or lead into one.
+    Each round reads the last one's rows from a table, whose size is known. A checkpoint would
+    keep the estimate of the join it came from, a number with twice as many digits every round.
     """
-    paths = materialize(parents.select(
+    paths = stored(parents.select(
         "node", F.coalesce("parent", "node").alias("top"), F.col("parent").isNotNull().cast("int").alias("steps"),
-        F.col("parent").isNotNull().alias("open")))
+        F.col("parent").isNotNull().alias("open")), "paths")
     waiting, before = paths.where("open").count(), None
     # Each round closes the chains up to twice as long as before; if it closes none, none is left.
     while waiting and waiting != before:
@@ -59,7 +61,7 @@ def _climb(parents: DataFrame) -> DataFrame:
         moved = paths.where("open").join(ahead, "top").select(
             "node", F.col("next_top").alias("top"), (F.col("steps") + F.col("more")).alias("steps"),
             F.col("still").alias("open"))
-        paths = materialize(paths.where("not open").unionByName(moved))
+        paths = stored(paths.where("not open").unionByName(moved), "paths")
         before, waiting = waiting, paths.where("open").count()
     return paths
 
@@ -70,12 +72,12 @@ def _loop_heads(looping: DataFrame) -> DataFrame:
     After at least as many steps as there are nodes, every path ends inside its loop, and
     every node of a loop is such an end and has passed the whole loop.
     """
-    paths = materialize(looping.select("node", "message_id", F.col("parent").alias("top"), F.col("message_id").alias("least")))
+    paths = stored(looping.select("node", "message_id", F.col("parent").alias("top"), F.col("message_id").alias("least")), "loops")
     steps, size = 1, paths.count()
     while steps < size:
         ahead = paths.select(F.col("node").alias("top"), F.col("top").alias("next_top"), F.col("least").alias("next_least"))
-        paths = materialize(paths.join(ahead, "top").select(
-            "node", "message_id", F.col("next_top").alias("top"), F.least("least", "next_least").alias("least")))
+        paths = stored(paths.join(ahead, "top").select(
+            "node", "message_id", F.col("next_top").alias("top"), F.least("least", "next_least").alias("least")), "loops")
         steps *= 2
     return paths.where("least = message_id").join(paths.select(F.col("top").alias("node")).distinct(), "node", "left_semi") \
         .select("node")
@@ -91,13 +93,13 @@ def reply_trees(messages: DataFrame) -> DataFrame:
     """
     known = stored(known_messages(messages, "in_reply_to", "reference_ids").select(
         F.monotonically_increasing_id().alias("node"), "message_id", cited_ids().alias("cited")), "known_messages")
-    parents = materialize(_parents(known))
+    parents = stored(_parents(known), "parents")
     paths = _climb(parents)
     if not paths.where("open").isEmpty():
         looping = parents.join(paths.where("open").select("node"), "node")
         heads = _loop_heads(looping.join(known.select("node", "message_id"), "node")).withColumn("head", F.lit(True))
-        parents = materialize(parents.join(heads, "node", "left").select(
-            "node", F.when(F.col("head").isNull(), F.col("parent")).alias("parent")))
+        parents = stored(parents.join(heads, "node", "left").select(
+            "node", F.when(F.col("head").isNull(), F.col("parent")).alias("parent")), "parents")
         again = _climb(parents.join(paths.where("open").select("node"), "node"))
         paths = paths.where("not open").unionByName(again)
     sizes = paths.groupBy("top").agg(F.count(F.lit(1)).alias("thread_messages"))

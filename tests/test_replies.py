@@ -68,6 +68,13 @@ def test_long_chain_loops_and_odd_headers(spark):
     assert_trees(archive(spark, [*chain, *loop, *tails, *odd]))
 
 
+def test_size_estimates_do_not_grow_with_the_rounds(spark):
+    loop = archive(spark, [(f"<l{i}>", f"<l{(i + 1) % 300}>", None, None, i) for i in range(300)])
+    plan = replies.reply_trees(loop)._jdf.queryExecution().optimizedPlan()
+    # The last joins multiply the sizes of a few stored tables.
+    assert plan.stats().sizeInBytes().bit_length() < 300
+
+
 @pytest.mark.parametrize("folder", ["sf0.01", "odd"])
 def test_given_messages(spark, folder):
     assert_trees(tables.load(spark, data_path(folder), "threaded_messages"))
