@@ -5,6 +5,8 @@ from __future__ import annotations
 
 from datetime import datetime, timezone
 
+import numpy as np
+import pyarrow as pa
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
@@ -15,6 +17,11 @@ from mailyard.operators.order import placed
 from mailyard.session import materialize, stored
 
 WEEKS_BEFORE = 20
+# Addresses are dealt into blocks of about this many contacts, and into BLOCKS at least.
+BLOCK_CONTACTS = 2_000_000
+BLOCKS = 8
+# An address with more contacts than this has them counted in slices.
+SLICE_CONTACTS = 1_000_000
 NEWS_SINCE = datetime(2001, 1, 1, tzinfo=timezone.utc)
 
 
@@ -99,6 +106,47 @@ def unusual_weeks(messages: DataFrame) -> DataFrame:
     return measured.withColumn("score", (F.col("n") - F.col("usual")) / F.greatest("spread", F.lit(1.0)))
 
 
+def _count_shared(pairs: pa.Table, contacts: pa.Table) -> pa.Table:
+    """How many contacts each two addresses of one cell share: marks one's contacts and looks up the other's."""
+    values = np.unique(contacts["contact"].to_numpy(), return_inverse=True)[1]
+    order = np.argsort(contacts["owner"].to_numpy(), kind="stable")
+    owners, values = contacts["owner"].to_numpy()[order], values[order]
+    pairs = pairs.sort_by("x")
+    low, high = ([np.searchsorted(owners, pairs[c].to_numpy(), side) for side in ("left", "right")] for c in "xy")
+    shared, own = np.zeros(pairs.num_rows, np.int64), np.zeros(len(values), bool)
+    firsts = np.flatnonzero(np.diff(pairs["x"].to_numpy(), prepend=0) | (np.arange(pairs.num_rows) == 0))
+    for first, last in zip(firsts, [*firsts[1:], pairs.num_rows]):
+        mine = values[low[0][first]:low[1][first]]
+        own[mine] = True
+        starts, sizes = high[0][first:last], (high[1] - high[0])[first:last]
+        ends = np.cumsum(sizes)
+        found = np.cumsum(own[values[np.arange(ends[-1]) + np.repeat(starts - ends + sizes, sizes)]], dtype=np.int64)
+        shared[first:last] = np.diff(np.append(0, found)[ends], prepend=0)
+        own[mine] = False
+    return pairs.select(["x", "y", "both"]).append_column("shared", pa.array(shared))
+
+
+def _shared_contacts(pairs: DataFrame, links: DataFrame) -> DataFrame:
+    """(x, y, both, shared): the number of common contacts of each of the ``pairs`` (x, y, both) of address hashes.
+
+    Addresses are dealt into blocks. Each two blocks meet in a cell, which gets their contacts
+    once, however many pairs it compares. Contacts are told apart by 64-bit hashes.
+    """
+    named = pairs.select(F.explode(F.array("x", "y")).alias("owner")).distinct()
+    contacts = stored(links.select(F.xxhash64("a").alias("owner"), F.xxhash64("b").alias("contact")).join(named, "owner"), "contacts")
+    most = contacts.groupBy("owner").count().agg(F.sum("count").alias("all"), F.max("count").alias("one")).first()
+    blocks, slices = max(BLOCKS, -(-(most["all"] or 0) // BLOCK_CONTACTS)), 1 + (most["one"] or 0) // SLICE_CONTACTS
+    block = lambda column: F.pmod(F.xxhash64(column), F.lit(blocks))
+    cell = lambda one, other: (F.least(one, other).alias("low"), F.greatest(one, other).alias("high"))
+    every = lambda count: F.explode(F.sequence(F.lit(0), F.lit(count - 1)).cast("array<long>"))
+    dealt = pairs.select("*", *cell(block("x"), block("y")), every(slices).alias("slice"))
+    spread = contacts.select("*", every(blocks).alias("other")).select(
+        "owner", "contact", *cell(block("owner"), F.col("other")), F.pmod("contact", F.lit(slices)).alias("slice"))
+    where = ("low", "high", "slice")
+    return dealt.groupBy(*where).cogroup(spread.groupBy(*where)).applyInArrow(
+        _count_shared, "x long, y long, both long, shared long").groupBy("x", "y", "both").agg(F.sum("shared").alias("shared"))
+
+
 def same_owner_addresses(messages: DataFrame, min_shared: int = 5, min_similarity: float = 0.5) -> DataFrame:
     """(address_a, address_b, shared, similarity, same_name): pairs of addresses with nearly the same contacts.
 
@@ -106,7 +154,7 @@ def same_owner_addresses(messages: DataFrame, min_shared: int = 5, min_similarit
     number of common contacts over the number that either has. Contacts are ordered from rare to
     common, and two sets that are similar enough share one in the first part of that order. Only
     that part is joined, so a contact that very many people have seldom makes pairs. Common
-    contacts are then counted row by row; no address's contacts are ever held as one value.
+    contacts are then counted block by block, see :func:`_shared_contacts`.
     """
     sent = messages.where("sender is not null").select("sender", F.explode("recipients").alias("recipient")).distinct()
     edges = sent.select(mail_address(F.col("sender")).alias("a"), mail_address(F.col("recipient")).alias("b")).where(
@@ -126,11 +174,12 @@ def same_owner_addresses(messages: DataFrame, min_shared: int = 5, min_similarit
     pairs = first.join(other, "b").where(
         (F.col("a") < F.col("other_a")) & (F.least("size", "other_size") >= together)
         & (F.least(F.col("size") - F.col("place"), F.col("other_size") - F.col("other_place")) >= together)) \
-        .select("a", F.col("other_a").alias("c"), (F.col("size") + F.col("other_size")).alias("both")).distinct()
-    counted = pairs.join(links, "a").join(links.select(F.col("a").alias("c"), "b"), ["c", "b"]) \
-        .groupBy("a", "c", "both").agg(F.count(F.lit(1)).alias("shared"))
-    alike = counted.withColumn("similarity", F.col("shared") / (F.col("both") - F.col("shared"))).where(
+        .select(F.xxhash64("a").alias("x"), F.xxhash64("other_a").alias("y"), (F.col("size") + F.col("other_size")).alias("both"))
+    counted = _shared_contacts(stored(pairs.distinct(), "pairs"), links)
+    close = counted.withColumn("similarity", F.col("shared") / (F.col("both") - F.col("shared"))).where(
         (F.col("shared") >= min_shared) & (F.col("similarity") >= min_similarity))
+    keys = links.select("a", F.xxhash64("a").alias("x")).distinct()
+    alike = stored(close.join(keys, "x").join(keys.select(F.col("a").alias("c"), F.col("x").alias("y")), "y"), "alike")
     names = materialize(address_book(messages).where("name is not null").select("address", "name"))
     return (alike.join(names.withColumnsRenamed({"address": "a", "name": "name_a"}), "a", "left")
             .join(names.withColumnsRenamed({"address": "c", "name": "name_c"}), "c", "left")

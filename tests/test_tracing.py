@@ -139,6 +139,13 @@ def test_owners_in_given_mail(spark, folder, limits):
     assert spark_rows(correspondents.same_owner_addresses(messages, *limits)) == expected
 
 
+def test_contacts_are_counted_in_blocks_and_slices(spark, monkeypatch):
+    monkeypatch.setattr(correspondents, "BLOCK_CONTACTS", 500)
+    monkeypatch.setattr(correspondents, "SLICE_CONTACTS", 20)
+    messages = tables.load(spark, data_path("sf0.01"), "parsed_messages")
+    assert spark_rows(correspondents.same_owner_addresses(messages, 2, 0.2)) == owners_by_comparing(messages, 2, 0.2)
+
+
 def test_two_addresses_of_one_person(spark):
     others = [f"o{i}@x.test" for i in range(6)]
     messages = mail(spark, [("Ann Lee <ann@work.test>", others, 1), ("Ann Lee <ann@home.test>", [*others[1:], "ann@work.test"], 2),
