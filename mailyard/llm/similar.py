@@ -13,6 +13,7 @@ comparison, so only pairs between different groups are left, and each pair is co
 from __future__ import annotations
 
 from collections.abc import Iterator
+from functools import reduce
 
 import numpy as np
 import pyarrow as pa
@@ -196,22 +197,31 @@ def _grouped(docs: DataFrame) -> DataFrame:
         "own", "size", F.col("entry.shingles").alias("shingle"), F.col("entry.places").alias("place")), "prefixes")
     # Read twice, so each set's text must not depend on the order in which rows arrive.
     chosen = stored(rows.where("size > 0 and size(shingles) > 0").groupBy("own").agg(F.min("text_key").alias("text_key")), "sets")
-    # A set meets several members of a large group, and hardly ever none that it is similar to.
-    leaders = F.array_distinct(F.array(*(F.min_by(
-        F.struct("own", "size", "place", "group"), F.struct(F.xxhash64("own", F.lit(turn)), "own")) for turn in range(LEADERS))))
-    single = entries.withColumn("group", F.col("own"))
-    leading = single.groupBy("shingle").agg(leaders.alias("leaders")).select("shingle", F.explode("leaders").alias("leader"))
-    led = stored(_pairs(single, leading.select("shingle", "leader.*")), "pairs")
-    found = stored(_verified(led, texts, chosen), "links")
-    # Connected sets need no further comparison.
-    named = connected_components(found)
-    grouped = stored(entries.join(named, entries["own"] == named["node"], "left").select(
-        *entries.columns, F.coalesce("component", "own").alias("group")), "groups")
-    unsettled = grouped.groupBy("shingle").agg(F.min("group").alias("low"), F.max("group").alias("high")) \
-        .where("low != high").select("shingle")
-    open_entries = stored(grouped.join(unsettled, "shingle"), "unsettled")
-    rest = stored(_pairs(open_entries, open_entries).join(led, ["a", "b"], "left_anti"), "pairs")
-    groups = stored(connected_components(found.unionByName(_verified(rest, texts, chosen))), "groups")
+    open_entries, compared, links = entries.withColumn("group", F.col("own")), [], []
+
+    def connect(pairs: DataFrame) -> DataFrame:
+        """(node, component) after comparing those of the ``pairs`` that weren't compared before."""
+        for before in compared:
+            pairs = pairs.join(before, ["a", "b"], "left_anti")
+        compared.append(stored(pairs, "pairs"))
+        links.append(stored(_verified(compared[-1], texts, chosen), "links"))
+        return stored(connected_components(reduce(DataFrame.unionByName, links)), "groups")
+
+    # A set meets several members of a large group, and hardly ever none that it is similar to. One
+    # leader connects most sets, and connected sets need no further comparison.
+    for turns in (range(1), range(1, LEADERS)):
+        leaders = F.array_distinct(F.array(*(F.min_by(
+            F.struct("own", "size", "place", "group"), F.struct(F.xxhash64("own", F.lit(turn)), "own")) for turn in turns)))
+        # Rows are far smaller than their leaders, so they move first.
+        leading = open_entries.repartition("shingle").groupBy("shingle").agg(leaders.alias("leaders")).select(
+            "shingle", F.explode("leaders").alias("leader"))
+        named = connect(_pairs(open_entries, leading.select("shingle", "leader.*")))
+        grouped = stored(open_entries.drop("group").join(named, F.col("own") == F.col("node"), "left").select(
+            *entries.columns, F.coalesce("component", "own").alias("group")), "groups")
+        unsettled = grouped.groupBy("shingle").agg(F.min("group").alias("low"), F.max("group").alias("high")) \
+            .where("low != high").select("shingle")
+        open_entries = stored(grouped.join(unsettled, "shingle"), "unsettled")
+    groups = connect(_pairs(open_entries, open_entries))
     return rows.select("doc_id", "text_key", "own", "size").join(groups, rows["own"] == groups["node"], "left").select(
         "doc_id", "text_key", "size", F.coalesce("component", "own").alias("group"))
 

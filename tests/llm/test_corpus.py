@@ -92,6 +92,23 @@ def test_links_do_not_depend_on_the_order_of_rows(spark, monkeypatch):
     assert {(r.doc_id, r.component_id) for r in found} == {(i, i - i % 3) for i in range(60)}
 
 
+def test_one_leader_connects_a_large_group(spark, monkeypatch):
+    verified, compared = similar._verified, []
+
+    def counted(pairs, *others):
+        compared.append(pairs.count())
+        return verified(pairs, *others)
+
+    monkeypatch.setattr(similar, "_verified", counted)
+    pick = random.Random(5)
+    # Made-up near copies: each has another word changed.
+    base = ["".join(pick.choices("abcdeghil", k=6)) for _ in range(200)]
+    rows = [(i, " ".join([*base[:3 * i], "other", *base[3 * i + 1:]])) for i in range(60)]
+    found = similar.link_documents(spark.createDataFrame(rows, "doc_id long, text string")).collect()
+    assert {r.component_id for r in found} == {0} and len(found) == 60
+    assert sum(compared) < 5 * 60
+
+
 def test_repeated_rows_and_ids_keep_one_whole_text(spark, tmp_path):
     pick = random.Random(4)
     # Made-up texts of one language.
