@@ -79,7 +79,9 @@ def message_words(mails: DataFrame) -> DataFrame:
         .select("id", subjects.decode_encoded_words(F.col("text")).alias("text"))
     texts = subject.unionByName(body_texts(mails))
     words = texts.select("id", F.explode(F.regexp_extract_all(F.lower("text"), F.lit(WORD), 0)).alias("word"))
-    return words.groupBy("word", "id").agg(F.count(F.lit(1)).alias("n"))
+    # Counted only where all rows of a word and message meet: before that few rows merge, and a
+    # task would hold the words of all its mail.
+    return words.repartition("word", "id").groupBy("word", "id").agg(F.count(F.lit(1)).alias("n"))
 
 
 def write_index(words: DataFrame, target: str) -> None:

@@ -35,6 +35,14 @@ def test_words_of_plain_and_encoded_bodies(spark):
     assert not found[4] and not found[5] and not found[6]
 
 
+def test_words_are_counted_where_they_meet(spark):
+    counted = search.message_words(mails(spark, [message(["Subject: plan"], "plan")]))
+    plan = counted._jdf.queryExecution().executedPlan().toString()
+    # Rows move before any are counted, so no task holds the words of all mail that it reads.
+    assert "partial_count" in plan and "partial_count" not in plan[plan.index("Exchange"):]
+    assert [tuple(r) for r in counted.collect()] == [("plan", "m0", 2)]
+
+
 def test_lookup_reads_one_shelf(spark, scratch):
     index = jobs.search_index(spark, data_path("sf0.01")).persist()
     search.write_index(index, f"{scratch}/index")
