@@ -2,13 +2,13 @@
 
 from __future__ import annotations
 
-from pyspark.ml.clustering import LDA
+import numpy as np
 from pyspark.ml.feature import CountVectorizerModel, StopWordsRemover
-from pyspark.ml.functions import vector_to_array
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from mailyard.functions.calendar import wall_clock
+from mailyard.operators.mixtures import learn_topics
 from mailyard.operators.search import body_texts
 from mailyard.operators.transforms import parse_messages
 from mailyard.session import stored
@@ -49,17 +49,16 @@ def mail_topics(mails: DataFrame, topics: int = 12, vocabulary: int = 20_000, ro
              .orderBy(F.col("n").desc(), "word").limit(vocabulary).collect()]
     if not known:
         return mails.sparkSession.createDataFrame([], TOPICS)
-    counts = stored(CountVectorizerModel.from_vocabulary(known, inputCol="words", outputCol="features").transform(texts).select(
-        "id", "features").where(F.size(F.filter(vector_to_array("features"), lambda n: n > 0)) > 0), "word_counts")
-    model = LDA(k=topics, maxIter=rounds, seed=seed, optimizer="online",
-                subsamplingRate=1.0, optimizeDocConcentration=True).fit(counts)
+    vectors = CountVectorizerModel.from_vocabulary(known, inputCol="words", outputCol="features").transform(texts)
+    counts = vectors.select("id", F.unwrap_udt("features").alias("v")).select(
+        "id", F.col("v.indices").alias("words"), F.col("v.values").alias("counts")).where(F.size("words") > 0)
+    weights, parts = learn_topics(counts, len(known), topics, rounds, seed)
     labels = mails.sparkSession.createDataFrame(
-        [(r.topic, [known[i] for i in r.termIndices]) for r in model.describeTopics(shown_words).collect()],
-        "topic int, words array<string>")
+        [(topic, [known[i] for i in np.argsort(-column, kind="stable")[:shown_words]])
+         for topic, column in enumerate(weights.T)], "topic int, words array<string>")
     dates = parse_messages(mails).where("sent_at is not null").select(
         "id", F.to_date(F.date_trunc("month", wall_clock(F.col("sent_at")))).alias("month"))
-    parts = model.transform(counts).select("id", vector_to_array("topicDistribution").alias("parts")).join(dates, "id")
-    monthly = parts.select("month", F.posexplode("parts").alias("topic", "part")).groupBy("topic", "month").agg(
+    monthly = parts.join(dates, "id").select("month", F.posexplode("parts").alias("topic", "part")).groupBy("topic", "month").agg(
         F.sum("part").alias("messages"))
     months = monthly.groupBy("month").agg(F.sum("messages").alias("all"))
     return monthly.join(months, "month").join(labels, "topic").select(
