@@ -107,7 +107,8 @@ class Lattice:
               trace: dict | None = None) -> dict[State, np.ndarray]:
         """Best scores from each entry state at ``start`` to each state passing ``stop``.
 
-        ``trace``, for a single entry, gets every reached place's predecessor and piece.
+        ``trace``, for a single entry, gets the pieces up to each place still open at the end, as
+        nested pairs (pieces before, piece). Places share them, and those of dead ends are let go.
         """
         waiting: dict[int, dict[str, np.ndarray]] = defaultdict(dict)
         for i, (piece, beyond) in enumerate(entries):
@@ -126,8 +127,11 @@ class Lattice:
                         known = waiting[end].get(name)
                         if known is None or (line + gain > known).any():
                             if trace is not None:
-                                trace[end, name] = (at, before, piece)
+                                trace[end, name] = (trace.get((at, before)), piece)
                             waiting[end][name] = line + gain if known is None else np.maximum(known, line + gain)
+            if trace is not None:
+                for before in reached:
+                    trace.pop((at, before), None)
         return {(name, end - stop): line for end, names in waiting.items() for name, line in names.items()}
 
 
@@ -187,11 +191,10 @@ def trace_back(lattice: Lattice, row: dict) -> list[int]:
     """Ids of the pieces that begin in a chunk, given its settled entry and exit state."""
     entry, trace = (row["in_piece"], row["in_beyond"]), {}
     lattice.cover(row["text"], row["begin"], row["stop"], [entry], trace)
-    place, found = (row["stop"] + row["out_beyond"], row["out_piece"]), []
-    while place != (row["begin"] + entry[1], entry[0]):
-        at, before, piece = trace[place]
+    pieces, found = trace.get((row["stop"] + row["out_beyond"], row["out_piece"])), []
+    while pieces:
+        pieces, piece = pieces
         found.append(piece)
-        place = (at, before)
     return [i for piece in reversed(found) for i in lattice.ids(piece)]
 
 

@@ -186,6 +186,13 @@ def test_a_second_run_encodes_nothing(spark):
     assert spark.read.parquet(token_counts.lasting_cache(spark)).count() == cached > 0
 
 
+def test_tracing_pieces_keeps_only_open_places():
+    lattice = pieces.Lattice(open(PIECES, "rb").read())
+    text, trace = pieces.SPACE + pieces.SPACE.join(["storage", "capacity", "delivery"] * 80), {}
+    lattice.cover(text, 0, len(text), [("", 0)], trace)
+    assert 0 < len(trace) <= lattice.longest
+
+
 def test_pieces_equal_the_library_whatever_the_chunk(docs):
     texts = {i: t or "" for i, t in enumerate(made_up_texts())}
     library = pieces.WordPieces(open(PIECES, "rb").read()).library
