@@ -75,12 +75,12 @@ def _frequencies(texts: DataFrame) -> Broadcast:
             for slot, counts in zip(batch.column("slot").to_pylist(), batch.column("counts").to_pylist()):
                 sums[slot] = sums.get(slot, 0) + np.frombuffer(pa.decompress(counts, 4 * size, "zstd"), np.uint32)
         for slot, counts in sums.items():
-            yield pa.RecordBatch.from_arrays([pa.array([slot]), pa.array([counts.tobytes()])], ["slot", "counts"])
+            yield pa.RecordBatch.from_arrays([pa.array([slot]), pa.array([pack(counts)])], ["slot", "counts"])
 
     table = np.zeros((_SLOTS, size), np.uint32)
     shape = "slot long, counts binary"
     for row in texts.select("text").mapInArrow(count, shape).repartition("slot").mapInArrow(add, shape).collect():
-        table[row.slot] = np.frombuffer(row.counts, np.uint32)
+        table[row.slot] = np.frombuffer(pa.decompress(row.counts, 4 * size, "zstd"), np.uint32)
     return texts.sparkSession.sparkContext.broadcast(table.tobytes())
 
 
@@ -191,7 +191,10 @@ def _grouped(docs: DataFrame) -> DataFrame:
     """(doc_id, text_key, size, group) of every row; rows without shingles (size 0) belong to no group."""
     texts = docs.select("doc_id", F.xxhash64("text").alias("text_key"), F.col("text").cast("binary").alias("text"))
     frequencies = _frequencies(texts)
-    rows = stored(_documents(texts, frequencies, _shared_shingles(texts, frequencies)), "shingles")
+    shared = _shared_shingles(texts, frequencies)
+    rows = stored(_documents(texts, frequencies, shared), "shingles")
+    for table in (frequencies, shared):  # nothing reads them any more
+        table.destroy()
     sets = rows.where("size > 0 and size(shingles) > 0").dropDuplicates(["own"])
     entries = stored(sets.select("own", "size", F.explode(F.arrays_zip("shingles", "places")).alias("entry")).select(
         "own", "size", F.col("entry.shingles").alias("shingle"), F.col("entry.places").alias("place")), "prefixes")

@@ -28,17 +28,20 @@ def mark_table(hashes: DataFrame, column: str, bits: int = 26) -> Broadcast:
             places = batch.column("_hash").to_numpy().view(np.uint64) >> np.uint64(64 - bits)
             owners = (places >> np.uint64(bits - SLOT_BITS)).astype(np.int64)
             for slot in np.unique(owners):
-                table = slots.setdefault(int(slot), np.zeros(slot_size, bool))
-                table[(places[owners == slot] & np.uint64(slot_size - 1)).astype(np.int64)] = True
+                own = (places[owners == slot] & np.uint64(slot_size - 1)).astype(np.int64)
+                marks = np.zeros(slot_size, bool)
+                marks[own] = True
+                slots[int(slot)] = slots.get(int(slot), np.uint8(0)) | np.packbits(marks)
         for slot, table in slots.items():
             yield pa.RecordBatch.from_arrays(
-                [pa.array([slot]), pa.array([np.packbits(table).tobytes()])], ["slot", "marks"])
+                [pa.array([slot]), pa.array([pa.compress(table.tobytes(), "zstd", asbytes=True)])], ["slot", "marks"])
 
     values = hashes.select(F.col(column).alias("_hash"))
+    # Slots travel compressed: most tables are nearly empty, and the driver holds all slots at once.
     table = np.zeros((1 << SLOT_BITS, slot_size >> 3), np.uint8)
     for row in values.repartition(F.shiftrightunsigned("_hash", 64 - SLOT_BITS)) \
             .mapInArrow(fill, "slot long, marks binary").collect():
-        table[row.slot] = np.frombuffer(row.marks, np.uint8)
+        table[row.slot] = np.frombuffer(pa.decompress(row.marks, slot_size >> 3, "zstd"), np.uint8)
     return hashes.sparkSession.sparkContext.broadcast((bits, table.tobytes()))
 
 
