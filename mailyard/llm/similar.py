@@ -6,8 +6,9 @@ joined. The sets' sizes and the shared shingle's place in each bound the overlap
 can have, and the pairs that remain are compared once, on their whole texts.
 
 Groups of copies would make a pair of every two members. Instead each shared shingle
-first proposes a few of its texts to all others. Texts that are then connected need no further
-comparison, so only pairs between different groups are left, and each pair is compared once.
+first proposes one of its texts to all others, then ever more of them to those still
+unconnected. Connected texts need no further comparison, so at the end only pairs between
+different groups are left, and each pair is compared once.
 """
 
 from __future__ import annotations
@@ -30,8 +31,8 @@ from mailyard.session import stored
 SHINGLE_WORDS = 5
 # Sets link when PERCENT of the size of their union is in both.
 PERCENT = 80
-# Texts that each shared shingle proposes to all others that have it.
-LEADERS = 16
+# A shared shingle proposes one of its texts to the others that have it, then this many times more each time.
+MORE_LEADERS = 64
 # Cells of the table of approximate shingle frequencies, 16 MiB whatever the input.
 FREQUENCY_BITS = 22
 _SLOTS = 64
@@ -196,11 +197,14 @@ def _grouped(docs: DataFrame) -> DataFrame:
     for table in (frequencies, shared):  # nothing reads them any more
         table.destroy()
     sets = rows.where("size > 0 and size(shingles) > 0").dropDuplicates(["own"])
-    entries = stored(sets.select("own", "size", F.explode(F.arrays_zip("shingles", "places")).alias("entry")).select(
-        "own", "size", F.col("entry.shingles").alias("shingle"), F.col("entry.places").alias("place")), "prefixes")
+    entries = stored(sets.select(
+        "own", "size", (F.size("shingles") / F.col("size")).alias("common"),
+        F.explode(F.arrays_zip("shingles", "places")).alias("entry")).select(
+        "own", "size", "common", F.col("entry.shingles").alias("shingle"), F.col("entry.places").alias("place")), "prefixes")
     # Read twice, so each set's text must not depend on the order in which rows arrive.
     chosen = stored(rows.where("size > 0 and size(shingles) > 0").groupBy("own").agg(F.min("text_key").alias("text_key")), "sets")
-    open_entries, compared, links = entries.withColumn("group", F.col("own")), [], []
+    open_entries = entries.withColumn("group", F.col("own")).withColumn("main", F.lit(None).cast("long"))
+    compared, links = [], []
 
     def connect(pairs: DataFrame) -> DataFrame:
         """(node, component) after comparing those of the ``pairs`` that weren't compared before."""
@@ -210,21 +214,26 @@ def _grouped(docs: DataFrame) -> DataFrame:
         links.append(stored(_verified(compared[-1], texts, chosen), "links"))
         return stored(connected_components(reduce(DataFrame.unionByName, links)), "groups")
 
-    # A set meets several members of a large group, and hardly ever none that it is similar to. One
-    # leader connects most sets, and connected sets need no further comparison.
-    for turns in (range(1), range(1, LEADERS)):
-        leaders = F.array_distinct(F.array(*(F.min_by(
-            F.struct("own", "size", "place", "group"), F.struct(F.xxhash64("own", F.lit(turn)), "own")) for turn in turns)))
-        # Rows are far smaller than their leaders, so they move first.
-        leading = open_entries.repartition("shingle").groupBy("shingle").agg(leaders.alias("leaders")).select(
-            "shingle", F.explode("leaders").alias("leader"))
-        named = connect(_pairs(open_entries, leading.select("shingle", "leader.*")))
-        grouped = stored(open_entries.drop("group").join(named, F.col("own") == F.col("node"), "left").select(
+    leaders, last = 1, False
+    while True:
+        # The sets with the most shared shingles lead: nearest to the rest of their group, they connect most of it.
+        leading = open_entries if last else open_entries.groupBy(
+            "shingle", F.pmod(F.xxhash64("own"), F.lit(leaders)).alias("turn")).agg(F.max_by(
+                F.struct("own", "size", "place", "group"), F.struct("common", "own")).alias("leader")).select("shingle", "leader.*")
+        groups = connect(_pairs(open_entries.where("not group <=> main"), leading))
+        if last:
+            break
+        # Connected sets need no further comparison. Of two sets in different groups, one at least is not in ``main``.
+        grouped = stored(open_entries.select(*entries.columns).join(groups, F.col("own") == F.col("node"), "left").select(
             *entries.columns, F.coalesce("component", "own").alias("group")), "groups")
-        unsettled = grouped.groupBy("shingle").agg(F.min("group").alias("low"), F.max("group").alias("high")) \
-            .where("low != high").select("shingle")
+        unsettled = grouped.groupBy("shingle").agg(
+            F.min("group").alias("low"), F.max("group").alias("high"), F.count(F.lit(1)).alias("sets"),
+            F.max_by("group", "common").alias("main")).where("low != high").select("shingle", "sets", "main")
         open_entries = stored(grouped.join(unsettled, "shingle"), "unsettled")
-    groups = connect(_pairs(open_entries, open_entries))
+        most, leaders = open_entries.agg(F.max("sets")).first()[0], leaders * MORE_LEADERS
+        if most is None:
+            break
+        last = most <= leaders
     return rows.select("doc_id", "text_key", "own", "size").join(groups, rows["own"] == groups["node"], "left").select(
         "doc_id", "text_key", "size", F.coalesce("component", "own").alias("group"))
 

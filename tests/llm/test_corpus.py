@@ -109,6 +109,26 @@ def test_one_leader_connects_a_large_group(spark, monkeypatch):
     assert sum(compared) < 5 * 60
 
 
+def test_few_comparisons_connect_loosely_similar_texts(spark, monkeypatch):
+    verified, compared = similar._verified, []
+
+    def counted(pairs, *others):
+        compared.append(pairs.count())
+        return verified(pairs, *others)
+
+    monkeypatch.setattr(similar, "_verified", counted)
+    pick = random.Random(6)
+    # Made-up near copies: each has four other words changed, so they are similar to the first text only.
+    base = ["".join(pick.choices("abcdeghil", k=6)) for _ in range(200)]
+    rows = [(0, " ".join(base))]
+    for i in range(1, 150):
+        changed = {at + pick.randrange(40) for at in (5, 55, 105, 155)}
+        rows.append((i, " ".join(f"other{i}" if at in changed else word for at, word in enumerate(base))))
+    found = similar.link_documents(spark.createDataFrame(rows, "doc_id long, text string")).collect()
+    assert {r.component_id for r in found} == {0} and len(found) == 150
+    assert sum(compared) < 5 * 150
+
+
 def test_repeated_rows_and_ids_keep_one_whole_text(spark, tmp_path):
     pick = random.Random(4)
     # Made-up texts of one language.
